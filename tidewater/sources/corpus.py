@@ -6,12 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _after(haystack, needle: str):
-    """1-based position just after the first ``needle``, or 0 when absent."""
-    p = F.instr(haystack, needle)
-    return F.when(p > 0, p + F.lit(len(needle))).otherwise(F.lit(0))
-
-
 def parse_doc_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse document lines and mark malformed ones.
 
@@ -20,22 +14,33 @@ def parse_doc_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``">`` less its last six characters (the closing tag); the url lies between
     ``url="`` and the next quote. Adds ``doc_id``, ``url``, ``text`` and ``is_doc``.
     """
-    line = F.col(line_col)
-    id_start = _after(line, 'id="')
-    id_end = F.locate('" url=', line, id_start)
-    url_start = _after(line, 'url="')
-    url_end = F.locate('"', line, url_start)
-    text_start = _after(line, '">')
-    is_doc = line.contains("id") & line.contains("url=") & (id_start > 0) & (id_end > 0) & (text_start > 0)
-    body = F.substring(line, text_start, F.lit(1 << 30).cast("int"))
-    return lines.withColumns(
+    line = f"`{line_col}`"
+    df = lines.withColumns(
+        {
+            "_id_s": F.expr(f"""if(instr({line}, 'id="') > 0, instr({line}, 'id="') + 4, 0)"""),
+            "_url_s": F.expr(f"""if(instr({line}, 'url="') > 0, instr({line}, 'url="') + 5, 0)"""),
+            "_txt_s": F.expr(f"""if(instr({line}, '">') > 0, instr({line}, '">') + 2, 0)"""),
+        }
+    )
+    df = df.withColumns(
+        {
+            "_id_e": F.expr(f"""if(_id_s > 0, locate('" url=', {line}, _id_s), 0)"""),
+            "_url_e": F.expr(f"""if(_url_s > 0, locate('"', {line}, _url_s), 0)"""),
+            "_body": F.expr(f"if(_txt_s > 0, substr({line}, _txt_s), NULL)"),
+        }
+    )
+    is_doc = (
+        F.col(line_col).contains("id") & F.col(line_col).contains("url=")
+        & (F.col("_id_e") > 0) & (F.col("_txt_s") > 0)
+    )
+    df = df.withColumn("is_doc", is_doc).withColumns(
         {
-            "is_doc": is_doc,
-            "doc_id": F.when(is_doc, F.substring(line, id_start, id_end - id_start)),
-            "url": F.when(is_doc & (url_start > 0) & (url_end > 0), F.substring(line, url_start, url_end - url_start)),
-            "text": F.when(is_doc, F.substring(body, F.lit(1), F.greatest(F.length(body) - 6, F.lit(0)))),
+            "doc_id": F.expr(f"if(is_doc, substr({line}, _id_s, _id_e - _id_s), NULL)"),
+            "url": F.expr(f"if(is_doc AND _url_e > 0, substr({line}, _url_s, _url_e - _url_s), NULL)"),
+            "text": F.expr("if(is_doc, substr(_body, 1, greatest(length(_body) - 6, 0)), NULL)"),
         }
     )
+    return df.drop("_id_s", "_url_s", "_txt_s", "_id_e", "_url_e", "_body")
 
 
 def corpus_documents(corpus_lines: DataFrame) -> DataFrame:
