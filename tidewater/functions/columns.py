@@ -44,13 +44,15 @@ def finite_number(text: str | Column) -> Column:
     return F.when(finite(value), value)
 
 
-def stable_uniform(seed: int, *cols: str | Column) -> Column:
+def stable_uniform(seed: int | Column, *cols: str | Column) -> Column:
     """A number in [0, 1) that depends only on the given columns and the seed.
 
     It is the same however the data is partitioned, so samples and splits drawn from
-    it are repeatable. 53 bits of a 64-bit xxhash of (seed, cols) are used.
+    it are repeatable. 53 bits of a 64-bit xxhash of (seed, cols) are used. The seed
+    may be a column, for instance a lambda variable that numbers sampling steps.
     """
-    h = F.xxhash64(F.lit(int(seed)), *[_col(c) for c in cols])
+    seed_col = seed if isinstance(seed, Column) else F.lit(int(seed))
+    h = F.xxhash64(seed_col.cast("bigint"), *[_col(c) for c in cols])
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_TWO_POW_53)
 
 

@@ -36,10 +36,10 @@ def plan_price_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
         "glm": GeneralizedLinearRegression(family="gaussian", link="identity", maxIter=50, regParam=0.0),
         "tree": DecisionTreeRegressor(maxDepth=5, maxBins=5, seed=SPLIT_SEED),
     }
-    n = train.agg(F.count("*").alias("n_train")).crossJoin(test.agg(F.count("*").alias("n_test")))
+    n = {"n_train": train.select(F.count("*")).scalar(), "n_test": test.select(F.count("*")).scalar()}
     out = None
     for name, est in models.items():
-        errs = regression_errors(est.fit(train).transform(test)).crossJoin(n)
+        errs = regression_errors(est.fit(train).transform(test)).withColumns(n)
         row = errs.select(F.lit(name).alias("model"), "n_train", "n_test", "mae", "mse")
         out = row if out is None else out.unionByName(row)
     return out

@@ -45,8 +45,9 @@ def _regression_result(model_kind: str, spark: SparkSession, data_dir: str) -> D
         est = DecisionTreeRegressor(maxDepth=5, maxBins=5, seed=SPLIT_SEED)
     model = est.fit(train)
     errors = regression_errors(model.transform(test))
-    counts = train.agg(F.count("*").alias("n_train")).crossJoin(test.agg(F.count("*").alias("n_test")))
-    out = errors.crossJoin(counts)
+    out = errors.withColumns(
+        {"n_train": train.select(F.count("*")).scalar(), "n_test": test.select(F.count("*")).scalar()}
+    )
     if model_kind == "tree":
         leaves = (model.numNodes + 1) // 2
         return out.select("mae", "mse", "n_train", "n_test", F.lit(leaves).cast("int").alias("n_leaves"))
