@@ -201,10 +201,22 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: list[str])
     return df.where(stable_uniform(seed, *key) < F.lit(float(fraction)))
 
 
-def trip_bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A repeatable Bernoulli sample of stored trips, keyed by each row's storage position."""
+SAMPLE_COLUMNS = [
+    "medallion", "hack_license", "pickup_datetime", "trip_time_in_secs", "trip_distance", "fare_amount",
+    "total_amount",
+]
+
+
+def trip_bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7,
+                          columns: list[str] | None = None) -> DataFrame:
+    """A repeatable Bernoulli sample of stored trips, keyed by each row's storage position.
+
+    Returns the identifying and money columns by default; pass ``columns=TRIP_COLUMNS``
+    for whole rows.
+    """
     trips = read_table_with_row_key(spark, data_dir, "taxi_trips")
-    return bernoulli_sample(trips, fraction, seed, ["_row_file", "_row_index"]).select(*TRIP_COLUMNS)
+    keep = SAMPLE_COLUMNS if columns is None else columns
+    return bernoulli_sample(trips, fraction, seed, ["_row_file", "_row_index"]).select(*keep)
 
 
 def split_label(weights: tuple[float, float], seed: int, key: list[str]) -> Column:
