@@ -47,6 +47,11 @@ def sf001() -> str:
     return str(data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return str(data_root() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return str(data_root() / "odd")

@@ -133,7 +133,7 @@ def route_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------- expected-result SQL
 
 LONG_HAUL_AIRLINES_SQL = """
 SELECT airline, count(*) AS n_flights FROM flights WHERE distance >= 2500

@@ -144,7 +144,7 @@ def similar_posts_top(
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------- expected-result SQL
 
 PERSON_ACTIVITY_UNION_SQL = """
 SELECT person_id, 'post' AS kind, post_id AS object_id, creation_date FROM posts

@@ -260,7 +260,7 @@ def trip_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_trip_lines(classify_trip_lines(read_table(spark, data_dir, "trip_lines")))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over the same tables (registered as views under their names), used by
 # the tests to check the jobs above.
 

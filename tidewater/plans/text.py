@@ -319,7 +319,7 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return top_k(counts, [F.desc("n_links"), F.asc("category")], k)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------- expected-result SQL
 
 CORPUS_DOCS_SQL = """
 WITH d AS (SELECT line, min(line_id) AS line_id, arg_min(corpus, line_id) AS corpus FROM corpus_lines GROUP BY line),

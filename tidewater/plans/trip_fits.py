@@ -137,7 +137,7 @@ def total_fare_bold_driver(spark: SparkSession, data_dir: str, rate: float = 1e-
     return total_fare_bold_driver_from(trips, rate, steps)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------- expected-result SQL
 
 _FIT50 = """
 SELECT trip_distance AS x, fare_amount AS y FROM taxi_trips

@@ -114,7 +114,7 @@ def wine_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                     "accuracy", "precision", "recall", "f1")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------- expected-result SQL
 
 COMPLEMENT_CLASS_WEIGHTS_SQL = """
 SELECT label, count(*) AS n_rows,

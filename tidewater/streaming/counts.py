@@ -212,7 +212,7 @@ def like_counts_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
     return latest_rows(spark, run, ["post_id"], schema)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------- expected-result SQL
 # The batch answers that the streams must reach once every file is consumed.
 
 TAXI_TRIP_COUNTS_STREAM_SQL = """
