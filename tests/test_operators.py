@@ -127,14 +127,19 @@ def test_bold_driver_matches_residual_sums(spark):
         prev = cost
 
 
-def test_jaccard_pairs_match_all_pairs(spark):
+@pytest.mark.parametrize("rare_limit", [1000, 6, 2])
+def test_jaccard_pairs_match_all_pairs(spark, rare_limit):
     rng = random.Random(8)
     sets = {p: set(rng.sample(range(30), rng.randint(2, 12))) for p in range(25)}
-    members = spark.createDataFrame([(p, m) for p, s in sets.items() for m in s] + [(0, next(iter(sets[0])))],
+    # Member 99 is in every set: a popular member that prefix filtering must skip.
+    for s in sets.values():
+        s.add(99)
+    members = spark.createDataFrame([(p, m) for p, s in sets.items() for m in s] + [(0, 99)],
                                     "item long, member long")
     for mirrored in (True, False):
         got = [(r.item_a, r.item_b, r.shared, round(r.jaccard, 12))
-               for r in top_jaccard_pairs(members, min_size=4, k=10, mirrored=mirrored).collect()]
+               for r in top_jaccard_pairs(members, min_size=4, k=10, mirrored=mirrored,
+                                          rare_limit=rare_limit).collect()]
         kept = [p for p, s in sets.items() if len(s) >= 4]
         pairs = [(a, b, len(sets[a] & sets[b]), round(len(sets[a] & sets[b]) / len(sets[a] | sets[b]), 12))
                  for a in kept for b in kept if a != b and (mirrored or a < b)]
