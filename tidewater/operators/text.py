@@ -26,16 +26,36 @@ def word_counts(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def vocabulary(tokens: DataFrame, size: int) -> DataFrame:
-    """The ``size`` most frequent words, ``(word, idx, n)`` with idx 0 the most frequent.
+def rank_vocabulary(counts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most frequent words of ``(word, n)`` counts as ``(word, idx, n)``,
+    idx 0 the most frequent.
 
     Ties on the count go to the alphabetically smaller word, so the cut-off is exact.
     A corpus with fewer distinct words gives a shorter vocabulary.
     """
-    ranked = top_k(word_counts(tokens), [F.desc("n"), F.asc("word")], size, rank_col="_r")
+    ranked = top_k(counts, [F.desc("n"), F.asc("word")], size, rank_col="_r")
     return ranked.select("word", (F.col("_r") - 1).cast("int").alias("idx"), "n")
 
 
+def vocabulary(tokens: DataFrame, size: int) -> DataFrame:
+    """The ranked vocabulary of token rows ``(..., word)``; see :func:`rank_vocabulary`."""
+    return rank_vocabulary(word_counts(tokens), size)
+
+
+def doc_word_counts(docs: DataFrame, keys: list[str], tokens: str = "tokens") -> DataFrame:
+    """``(keys..., word, count)``: occurrences of each word per document.
+
+    A document without tokens keeps one row with a null word and count 0, so every
+    document is represented. The grouping keys cannot be pruned away, so every job
+    that reads this table shares one shuffle of it.
+    """
+    return (
+        docs.select(*keys, F.explode_outer(tokens).alias("word"))
+        .groupBy(*keys, "word")
+        .agg(F.count("word").alias("count"))
+    )
+
+
 def lookup_words(words: DataFrame, vocab: DataFrame) -> DataFrame:
     """Attach each word's vocabulary index; words outside the vocabulary are dropped.
 
@@ -50,14 +70,15 @@ def doc_term_counts(tokens: DataFrame, vocab: DataFrame, key: str) -> DataFrame:
     return lookup_words(tokens, vocab).groupBy(key, "idx").agg(F.count("*").alias("count"))
 
 
-def term_frequency(counts: DataFrame, key: str) -> DataFrame:
-    """``(key, idx, tf)`` with tf = count / the document's in-vocabulary token count.
+def term_frequency(counts: DataFrame, key: str, carry: list[str] | None = None) -> DataFrame:
+    """``(key, *carry, idx, tf)`` with tf = count / the document's in-vocabulary token count.
 
     The per-document total is a window over one document's rows, bounded by its
-    number of distinct words.
+    number of distinct words. ``carry`` names columns that are constant per document
+    (such as its id or corpus) and are passed through.
     """
     total = F.sum("count").over(Window.partitionBy(key))
-    return counts.select(key, "idx", (F.col("count") / total).alias("tf"))
+    return counts.select(key, *(carry or []), "idx", (F.col("count") / total).alias("tf"))
 
 
 def document_frequency(counts: DataFrame) -> DataFrame:

@@ -17,17 +17,19 @@ from tidewater.operators.ranking import top_k, top_k_per_group
 from tidewater.operators.text import (
     cosine_scores,
     doc_term_counts,
+    doc_word_counts,
     document_frequency,
     inverse_document_frequency,
-    lookup_words,
     nearest,
     term_frequency,
     tfidf_rows,
     token_rows,
     unit_vectors,
     vocabulary,
+    rank_vocabulary,
     word_counts,
 )
+from tidewater.session import materialize
 from tidewater.sources.corpus import corpus_documents, malformed_line_count
 from tidewater.sources.sinks import write_table
 from tidewater.sources.tables import read_table
@@ -129,29 +131,33 @@ def vocabulary_word_ranks(spark: SparkSession, data_dir: str, words: list[str] |
 
 
 def vector_parts(docs: DataFrame, size: int, vocab_corpus: str | None = None):
-    """Token rows, vocabulary and per-document term counts for a document set.
-
-    The vocabulary is taken from ``vocab_corpus`` documents (all when None); counts
-    cover every document of ``docs`` and are keyed by ``line_id`` with ``doc_id`` kept.
+    """Per-document word counts, vocabulary, in-vocabulary counts and document count.
+
+    Returns ``(words, vocab, counts, n_docs)``: ``words`` is ``(line_id, doc_id, corpus,
+    word, count)`` for every parsed document, ``vocab`` is taken from ``vocab_corpus``
+    documents (all when None), ``counts`` is ``(line_id, doc_id, corpus, idx, count)``
+    and ``n_docs`` a scalar column with the number of parsed documents. Everything is
+    derived from one word-count table, written once to the checkpoint folder, so the
+    corpus is parsed and shuffled once.
     """
-    toks = token_rows(tokenized(docs), ["line_id", "doc_id", "corpus"])
-    vocab_toks = toks if vocab_corpus is None else toks.where(F.col("corpus") == vocab_corpus)
-    vocab = vocabulary(vocab_toks.select("line_id", "word"), size)
-    counts = (
-        lookup_words(toks, vocab).groupBy("line_id", "doc_id", "corpus", "idx").agg(F.count("*").alias("count"))
+    words = materialize(doc_word_counts(tokenized(docs), ["line_id", "doc_id", "corpus"]))
+    present = words.where(F.col("word").isNotNull())
+    source = present if vocab_corpus is None else present.where(F.col("corpus") == vocab_corpus)
+    vocab = rank_vocabulary(source.groupBy("word").agg(F.sum("count").alias("n")), size)
+    counts = present.join(F.broadcast(vocab.select("word", "idx")), "word").select(
+        "line_id", "doc_id", "corpus", "idx", "count"
     )
-    return toks, vocab, counts
+    n_docs = words.select(F.count_distinct("line_id")).scalar()
+    return words, vocab, counts, n_docs
 
 
 def _tf(counts: DataFrame) -> DataFrame:
-    tf = term_frequency(counts.select("line_id", "idx", "count"), "line_id")
-    keys = counts.select("line_id", "doc_id", "corpus").distinct()
-    return tf.join(keys, "line_id")
+    return term_frequency(counts, "line_id", carry=["doc_id", "corpus"])
 
 
 def doc_tf(docs: DataFrame, size: int, vocab_corpus: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``(line_id, doc_id, corpus, idx, tf)`` rows and the vocabulary."""
-    _, vocab, counts = vector_parts(docs, size, vocab_corpus)
+    _, vocab, counts, _ = vector_parts(docs, size, vocab_corpus)
     return _tf(counts), vocab
 
 
@@ -161,29 +167,27 @@ def doc_term_frequency(spark: SparkSession, data_dir: str, size: int = SEARCH_VO
     return tf.select("line_id", "doc_id", "idx", "tf")
 
 
-def _idf_table(docs: DataFrame, counts: DataFrame, vocab: DataFrame) -> DataFrame:
-    n_docs = docs.select(F.count("*")).scalar()
+def _idf_table(n_docs, counts: DataFrame, vocab: DataFrame) -> DataFrame:
     idf = inverse_document_frequency(document_frequency(counts), n_docs)
     return idf.join(F.broadcast(vocab.select("idx", "word")), "idx")
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str, size: int = SEARCH_VOCABULARY_SIZE) -> DataFrame:
     """Number of documents containing each vocabulary word."""
-    _, vocab, counts = vector_parts(documents(spark, data_dir), size)
+    _, vocab, counts, _ = vector_parts(documents(spark, data_dir), size)
     return document_frequency(counts).join(F.broadcast(vocab.select("idx", "word")), "idx").select("idx", "word", "df")
 
 
 def term_idf(spark: SparkSession, data_dir: str, size: int = SEARCH_VOCABULARY_SIZE) -> DataFrame:
     """Unsmoothed ``ln(N / df)`` of each vocabulary word, N the parsed document count."""
-    docs = documents(spark, data_dir)
-    _, vocab, counts = vector_parts(docs, size)
-    return _idf_table(docs, counts, vocab).select("idx", "word", "idf")
+    _, vocab, counts, n_docs = vector_parts(documents(spark, data_dir), size)
+    return _idf_table(n_docs, counts, vocab).select("idx", "word", "idf")
 
 
 def corpus_tfidf(docs: DataFrame, size: int = SEARCH_VOCABULARY_SIZE):
     """``(line_id, doc_id, corpus, idx, tfidf)``, the vocabulary and the IDF table."""
-    _, vocab, counts = vector_parts(docs, size)
-    idf = _idf_table(docs, counts, vocab)
+    _, vocab, counts, n_docs = vector_parts(docs, size)
+    idf = _idf_table(n_docs, counts, vocab)
     tf = _tf(counts)
     weights = tf.join(F.broadcast(idf.select("idx", "idf")), "idx").select(
         "line_id", "doc_id", "corpus", "idx", (F.col("tf") * F.col("idf")).alias("tfidf")
@@ -199,12 +203,9 @@ def doc_tfidf(spark: SparkSession, data_dir: str, size: int = SEARCH_VOCABULARY_
 
 def doc_token_lists(spark: SparkSession, data_dir: str, size: int = SEARCH_VOCABULARY_SIZE) -> DataFrame:
     """Each document's in-vocabulary word indexes, one per occurrence, sorted."""
-    toks, vocab, _ = vector_parts(documents(spark, data_dir), size)
-    return (
-        lookup_words(toks, vocab)
-        .groupBy("line_id", "doc_id")
-        .agg(F.array_sort(F.collect_list("idx")).alias("idxs"))
-    )
+    _, _, counts, _ = vector_parts(documents(spark, data_dir), size)
+    repeated = counts.select("line_id", "doc_id", F.array_repeat("idx", F.col("count").cast("int")).alias("r"))
+    return repeated.groupBy("line_id", "doc_id").agg(F.array_sort(F.flatten(F.collect_list("r"))).alias("idxs"))
 
 
 def tf_column_sums(spark: SparkSession, data_dir: str, size: int = CLASSIFY_VOCABULARY_SIZE,

@@ -24,7 +24,8 @@ from tidewater.operators.evaluation import CONFUSION_COLUMNS, binary_metrics
 from tidewater.operators.logistic import LogisticFit, fit_logistic, margins, with_intercept
 from tidewater.operators.models import classifier, complement_weights, with_weights
 from tidewater.operators.ranking import top_k
-from tidewater.operators.text import token_rows, vocabulary
+from tidewater.operators.text import doc_word_counts, rank_vocabulary
+from tidewater.session import materialize
 from tidewater.plans.text import CASE_REPORT_MARKER, CLASSIFY_VOCABULARY_SIZE, doc_tf, documents
 
 log = logging.getLogger(__name__)
@@ -50,16 +51,17 @@ def ml_token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_parts(docs: DataFrame, size: int = ML_VOCABULARY_SIZE):
     """Tokenised documents, the training vocabulary ``(word, idx, n)``, per-document
-    counts ``(line_id, corpus, idx, count)`` and smoothed IDF ``(idx, idf)``."""
+    counts ``(line_id, corpus, idx, count)`` and smoothed IDF ``(idx, idf)``.
+
+    All of them come from one per-document word-count table written once to the
+    checkpoint folder."""
     tokd = ml_tokens(docs)
-    toks = token_rows(tokd, ["line_id", "corpus"])
-    vocab = vocabulary(toks.where(F.col("corpus") == "train"), size)
-    counts = (
-        toks.join(F.broadcast(vocab.select("word", "idx")), "word")
-        .groupBy("line_id", "corpus", "idx")
-        .agg(F.count("*").alias("count"))
-    )
-    n_train = docs.where(F.col("corpus") == "train").select(F.count("*")).scalar()
+    words = materialize(doc_word_counts(tokd, ["line_id", "corpus"]))
+    present = words.where(F.col("word").isNotNull())
+    train_words = present.where(F.col("corpus") == "train")
+    vocab = rank_vocabulary(train_words.groupBy("word").agg(F.sum("count").alias("n")), size)
+    counts = present.join(F.broadcast(vocab.select("word", "idx")), "word").select("line_id", "corpus", "idx", "count")
+    n_train = words.where(F.col("corpus") == "train").select(F.count_distinct("line_id")).scalar()
     dfreq = counts.where(F.col("corpus") == "train").groupBy("idx").agg(F.count("*").alias("df"))
     idf = dfreq.select("idx", F.log((n_train + 1.0) / (F.col("df") + 1.0)).alias("idf"))
     return tokd, vocab, counts, idf

@@ -41,3 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_checkpoint(spark: SparkSession, name: str) -> str:
     """A new, unused checkpoint location for one run of a job called ``name``."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where several parts of one job read the same expensive intermediate table:
+    the table is computed a single time, its lineage is cut, and a lost executor
+    costs a re-read rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
