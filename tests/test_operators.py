@@ -180,3 +180,24 @@ def test_stable_uniform_ignores_partitioning(spark):
     b = {r.id: r.u for r in df.repartition(7).collect()}
     assert a == b and all(0 <= v < 1 for v in a.values())
     assert abs(np.mean(list(a.values())) - 0.5) < 0.05
+
+
+@pytest.mark.parametrize("rare_df", [2, 15, 60])
+def test_bounded_knn_equals_full_scoring(spark, sf001, rare_df):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.text import bounded_cosine_scores, cosine_scores, nearest
+    from tidewater.plans import text
+
+    docs = text.documents(spark, sf001)
+    unit, _, _, _ = text.unit_tfidf(docs)
+    queries = unit.join(docs.where(F.col("corpus") == "test").select("line_id"), "line_id", "left_semi")
+    queries = queries.withColumnRenamed("line_id", "query_id")
+    full = cosine_scores(queries, unit, "query_id", "line_id").where(F.col("query_id") != F.col("line_id"))
+    bounded = bounded_cosine_scores(queries, unit, "query_id", "line_id", 10, rare_df=rare_df, exclude_self=True)
+
+    def top(scores):
+        rows = nearest(scores, "query_id", 10, [F.asc("line_id")]).collect()
+        return sorted((r.query_id, r.rank, r.line_id, round(r.score, 9)) for r in rows)
+
+    assert top(bounded) == top(full)

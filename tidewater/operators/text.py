@@ -118,6 +118,52 @@ def cosine_scores(queries: DataFrame, docs: DataFrame, qkey: str, dkey: str) ->
     return q.join(d, "idx").groupBy(qkey, dkey).agg(F.sum(F.col("wq") * F.col("wd")).alias("score"))
 
 
+def exact_scores(pairs: DataFrame, queries: DataFrame, docs: DataFrame, qkey: str, dkey: str) -> DataFrame:
+    """Full cosine score of given ``(qkey, dkey)`` pairs of unit vectors."""
+    q = queries.select(F.col(qkey), "idx", F.col("w").alias("wq"))
+    d = docs.select(F.col(dkey), "idx", F.col("w").alias("wd"))
+    return (
+        pairs.join(q, qkey).join(d, [dkey, "idx"])
+        .groupBy(qkey, dkey).agg(F.sum(F.col("wq") * F.col("wd")).alias("score"))
+    )
+
+
+def bounded_cosine_scores(queries: DataFrame, docs: DataFrame, qkey: str, dkey: str, k: int,
+                          rare_df: int = 1000, exclude_self: bool = False) -> DataFrame:
+    """Cosine scores sufficient to rank each query's ``k`` best documents exactly.
+
+    Documents sharing a rare term (in at most ``rare_df`` documents) with a query are
+    scored in full; each rare term pairs at most ``rare_df`` documents with its
+    queries. Their k-th best score is a floor for the query's top k. A document
+    sharing only common terms can score at most the sum over the query's common terms
+    of its weight times the term's largest document weight; only queries where that
+    bound reaches the floor are scored against all documents. The returned scores
+    contain every document of each query's true top k.
+    """
+    stats = docs.groupBy("idx").agg(F.count("*").alias("df"), F.max("w").alias("maxw"))
+    q = queries.join(F.broadcast(stats), "idx")
+    rare_q = q.where(F.col("df") <= rare_df).select(qkey, "idx")
+    d = docs.select(dkey, "idx")
+    pairs = rare_q.join(d, "idx").select(qkey, dkey).distinct()
+    if exclude_self:
+        pairs = pairs.where(F.col(qkey) != F.col(dkey))
+    found = exact_scores(pairs, queries, docs, qkey, dkey).where(F.col("score") > 0)
+    floor = (
+        top_k_per_group(found, [qkey], [F.desc("score")], k)
+        .groupBy(qkey).agg(F.min("score").alias("floor"), F.count("*").alias("n_found"))
+    )
+    bound = q.where(F.col("df") > rare_df).groupBy(qkey).agg(F.sum(F.col("w") * F.col("maxw")).alias("bound"))
+    open_queries = (
+        bound.join(floor, qkey, "left")
+        .where(F.col("floor").isNull() | (F.col("n_found") < k) | (F.col("bound") >= F.col("floor") - 1e-12))
+        .select(qkey)
+    )
+    full = cosine_scores(queries.join(open_queries, qkey, "left_semi"), docs, qkey, dkey)
+    if exclude_self:
+        full = full.where(F.col(qkey) != F.col(dkey))
+    return found.join(open_queries, qkey, "left_anti").unionByName(full)
+
+
 def nearest(scores: DataFrame, qkey: str, k: int, tie: list[Column]) -> DataFrame:
     """The ``k`` best-scoring documents per query with score > 0, numbered from 1."""
     positive = scores.where(F.col("score") > 0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import letter_tokens
 from tidewater.operators.ranking import top_k, top_k_per_group
 from tidewater.operators.text import (
-    cosine_scores,
+    bounded_cosine_scores,
     doc_term_counts,
     doc_word_counts,
     document_frequency,
@@ -249,9 +249,9 @@ def knn_doc_search(spark: SparkSession, data_dir: str, k: int = 10, size: int =
     docs = documents(spark, data_dir)
     unit, _, _, _ = unit_tfidf(docs, size)
     queries = unit.join(docs.where(F.col("corpus") == "test").select("line_id"), "line_id", "left_semi")
-    scores = cosine_scores(
-        queries.withColumnRenamed("line_id", "query_id"), unit, "query_id", "line_id"
-    ).where(F.col("query_id") != F.col("line_id"))
+    scores = bounded_cosine_scores(
+        queries.withColumnRenamed("line_id", "query_id"), unit, "query_id", "line_id", k, exclude_self=True
+    )
     best = nearest(scores, "query_id", k, [F.asc("line_id")])
     return best.join(docs.select("line_id", "doc_id"), "line_id").select(
         "query_id", "line_id", "doc_id", "score", "rank"
@@ -274,7 +274,7 @@ def knn_page_categories_from(docs: DataFrame, links: DataFrame, queries: DataFra
     unit, _, vocab, idf = unit_tfidf(docs, size)
     q = query_vectors(queries, vocab, idf)
     ids = docs.select("line_id", "doc_id")
-    scores = cosine_scores(q, unit, "query_id", "line_id").join(ids, "line_id")
+    scores = bounded_cosine_scores(q, unit, "query_id", "line_id", k).join(ids, "line_id")
     best = nearest(scores, "query_id", k, [F.asc("doc_id"), F.asc("line_id")])
     cats = links.select(F.col("page_id").alias("doc_id"), "category").distinct()
     votes = best.join(cats, "doc_id").groupBy("query_id", "category").agg(F.count("*").alias("votes"))
