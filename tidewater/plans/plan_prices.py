@@ -42,4 +42,5 @@ def plan_price_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
         errs = regression_errors(est.fit(train).transform(test)).withColumns(n)
         row = errs.select(F.lit(name).alias("model"), "n_train", "n_test", "mae", "mse")
         out = row if out is None else out.unionByName(row)
+    train.unpersist()
     return out

@@ -244,16 +244,17 @@ def knn_doc_search(spark: SparkSession, data_dir: str, k: int = 10, size: int =
     """The ``k`` documents most similar by TF-IDF cosine to each test-corpus document.
 
     The index is built once; every query is scored in the same plan, and a document
-    is never its own neighbour.
+    is never its own neighbour. Query selection and document ids come from the
+    stored vectors, so the corpus text is parsed only once.
     """
-    docs = documents(spark, data_dir)
-    unit, _, _, _ = unit_tfidf(docs, size)
-    queries = unit.join(docs.where(F.col("corpus") == "test").select("line_id"), "line_id", "left_semi")
+    unit, weights, _, _ = unit_tfidf(documents(spark, data_dir), size)
+    ids = weights.select("line_id", "doc_id", "corpus").distinct()
+    queries = unit.join(ids.where(F.col("corpus") == "test").select("line_id"), "line_id", "left_semi")
     scores = bounded_cosine_scores(
         queries.withColumnRenamed("line_id", "query_id"), unit, "query_id", "line_id", k, exclude_self=True
     )
     best = nearest(scores, "query_id", k, [F.asc("line_id")])
-    return best.join(docs.select("line_id", "doc_id"), "line_id").select(
+    return best.join(ids.select("line_id", "doc_id"), "line_id").select(
         "query_id", "line_id", "doc_id", "score", "rank"
     )
 
@@ -271,9 +272,9 @@ def knn_page_categories_from(docs: DataFrame, links: DataFrame, queries: DataFra
 
     Each neighbour votes once for each distinct category linked to its id.
     """
-    unit, _, vocab, idf = unit_tfidf(docs, size)
+    unit, weights, vocab, idf = unit_tfidf(docs, size)
     q = query_vectors(queries, vocab, idf)
-    ids = docs.select("line_id", "doc_id")
+    ids = weights.select("line_id", "doc_id").distinct()
     scores = bounded_cosine_scores(q, unit, "query_id", "line_id", k).join(ids, "line_id")
     best = nearest(scores, "query_id", k, [F.asc("doc_id"), F.asc("line_id")])
     cats = links.select(F.col("page_id").alias("doc_id"), "category").distinct()

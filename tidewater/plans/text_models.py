@@ -137,6 +137,7 @@ def text_classifier_comparison(spark: SparkSession, data_dir: str, report: dict
             m = binary_metrics(model.transform(te), columns=CONFUSION_COLUMNS + ["precision", "recall", "f1"])
             m = m.select(F.lit(kind).alias("model"), F.lit(n_features).alias("n_features"), "*")
             out = m if out is None else out.unionByName(m)
+    train.unpersist()
     return out
 
 
@@ -148,8 +149,9 @@ def tf_training_data(docs: DataFrame, size: int = CLASSIFY_VOCABULARY_SIZE, mark
 
     The vocabulary comes from train documents; documents without a vocabulary word
     have no entries and are left out. Class c of the train set gets ``n / (2 n_c)``.
-    Returns ``(entries, train_rows, test_rows, vocab, dim)`` keyed by ``line_id``,
-    where ``dim`` counts the vocabulary plus the intercept.
+    Returns ``(entries, train_rows, test_rows, vocab, dim, tf)`` keyed by ``line_id``,
+    where ``dim`` counts the vocabulary plus the intercept and ``tf`` is the cached TF
+    table the others are built from (release it with ``unpersist`` when done).
     """
     tf, vocab = doc_tf(docs, size, vocab_corpus="train")
     tf = tf.cache()
@@ -164,16 +166,20 @@ def tf_training_data(docs: DataFrame, size: int = CLASSIFY_VOCABULARY_SIZE, mark
     train = train.join(F.broadcast(weights), "label").select("line_id", "label", "weight").cache()
     test = keyed.where(F.col("corpus") == "test").select("line_id", "label")
     dim = size + 1
-    return with_intercept(entries, keyed, "line_id", size), train, test, vocab, dim
+    return with_intercept(entries, keyed, "line_id", size), train, test, vocab, dim, tf
 
 
 def train_text_logistic(docs: DataFrame, optimizer: str = "rmsprop", lr: float = 0.05, l2: float = 0.05,
                         max_steps: int = 50, size: int = CLASSIFY_VOCABULARY_SIZE, report: dict | None = None):
     """Fit the weighted logistic model on train documents; returns the fit, the
     entries, the test rows and the vocabulary."""
-    entries, train, test, vocab, dim = tf_training_data(docs, size)
+    entries, train, test, vocab, dim, tf = tf_training_data(docs, size)
     entries = entries.cache()
-    fit = fit_logistic(entries, train, dim, optimizer=optimizer, lr=lr, l2=l2, max_steps=max_steps)
+    try:
+        fit = fit_logistic(entries, train, dim, optimizer=optimizer, lr=lr, l2=l2, max_steps=max_steps)
+    finally:
+        for cached in (entries, train, tf):
+            cached.unpersist()
     log.info("%s logistic costs per step: %s", optimizer, fit.costs)
     if report is not None:
         report["costs"] = list(fit.costs)

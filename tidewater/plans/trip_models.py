@@ -44,6 +44,7 @@ def _regression_result(model_kind: str, spark: SparkSession, data_dir: str) -> D
     else:
         est = DecisionTreeRegressor(maxDepth=5, maxBins=5, seed=SPLIT_SEED)
     model = est.fit(train)
+    train.unpersist()
     errors = regression_errors(model.transform(test))
     out = errors.withColumns(
         {"n_train": train.select(F.count("*")).scalar(), "n_test": test.select(F.count("*")).scalar()}
@@ -82,4 +83,5 @@ def trip_high_fare_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = complement_weights(train, "label")
     train = assemble(with_weights(train, weights, "label"), CLASSIFIER_FEATURES).cache()
     model = classifier("logistic", 5).fit(train)
+    train.unpersist()
     return binary_metrics(model.transform(assemble(test, CLASSIFIER_FEATURES)))

@@ -59,7 +59,11 @@ def fit_and_score(kind: str, train: DataFrame, test: DataFrame, max_iter: int |
 
 def _fit_one(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     train, test = prepared_splits(_samples(spark, data_dir))
-    return fit_and_score(kind, train, test)
+    train = train.cache()
+    try:
+        return fit_and_score(kind, train, test)
+    finally:
+        train.unpersist()
 
 
 def wine_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +95,12 @@ def wine_classifier_comparison(spark: SparkSession, data_dir: str, report: dict
     if report is not None:
         report["train_class_distribution"] = dist
     rows = None
-    for kind in ("logistic", "svm", "gbt"):
-        m = fit_and_score(kind, train, test, report=report).select(F.lit(kind).alias("model"), *METRIC_COLUMNS)
-        rows = m if rows is None else rows.unionByName(m)
+    try:
+        for kind in ("logistic", "svm", "gbt"):
+            m = fit_and_score(kind, train, test, report=report).select(F.lit(kind).alias("model"), *METRIC_COLUMNS)
+            rows = m if rows is None else rows.unionByName(m)
+    finally:
+        train.unpersist()
     return rows
 
 
