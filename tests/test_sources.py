@@ -66,3 +66,16 @@ def test_partitioned_table_sink(spark):
     df = spark.createDataFrame([("q1", "c", 1), ("q2", "d", 2)], "query string, category string, votes int")
     sinks.write_table(df, str(d / "answers"), partition_by=["query"])
     assert sorted(p.name for p in (d / "answers").iterdir() if p.is_dir()) == ["query=q1", "query=q2"]
+
+
+def test_doc_corpus_files(spark):
+    d = _scratch()
+    # Made-up pages for the test.
+    (d / "pages.txt").write_text(
+        '<doc id="7" url="http://x/7" title="A">Alpha beta</doc>\n'
+        "stray text\n"
+        '<doc id="AU8" url="http://x/8" title="B">Gamma</doc>\n'
+        '<doc id="7" url="http://x/7" title="A">Alpha beta</doc>\n'
+    )
+    docs = sorted((r.doc_id, r.url, r.text, r.corpus) for r in files.scan_doc_corpus(spark, str(d), "train").collect())
+    assert docs == [("7", "http://x/7", "Alpha beta", "train"), ("AU8", "http://x/8", "Gamma", "train")]

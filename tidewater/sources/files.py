@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.corpus import corpus_documents
+
 
 def normalize_names(df: DataFrame) -> DataFrame:
     """Replace dots and spaces in column names with underscores."""
@@ -54,3 +56,14 @@ def scan_category_links(spark: SparkSession, path: str) -> DataFrame:
     """Headerless ``(page, category)`` pairs; quoted names may contain commas."""
     schema = T.StructType([T.StructField("page_id", T.StringType()), T.StructField("category", T.StringType())])
     return spark.read.schema(schema).option("header", False).option("quote", '"').option("escape", '"').csv(path)
+
+
+def scan_doc_corpus(spark: SparkSession, path: str, corpus: str | None = None) -> DataFrame:
+    """Documents from text files with one ``<doc id=... url=...>text</doc>`` per line.
+
+    Returns ``line_id, corpus, doc_id, url, text`` with malformed lines dropped and
+    verbatim repeated lines kept once, as for stored corpus tables. ``corpus`` labels
+    every line (for instance ``train``) when the files hold a single split.
+    """
+    lines = scan_text(spark, path).withColumn("corpus", F.lit(corpus).cast("string"))
+    return corpus_documents(lines)
