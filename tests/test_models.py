@@ -90,3 +90,24 @@ def test_ml_tokens_keep_punctuation_and_drop_stop_words(spark):
     docs = spark.createDataFrame([(1, "d1", "The cat,  sat on THE mat.")], "line_id long, doc_id string, text string")
     (row,) = text_models.ml_tokens(docs).collect()
     assert row.tokens == ["cat,", "", "sat", "mat."]
+
+
+def test_top_words_lean_to_case_reports(spark, sf001):
+    from tidewater.plans.text import documents
+
+    top = {r.idx for r in text_models.text_logistic_top_words(spark, sf001).collect()}
+    tf, _ = text_models.doc_tf(documents(spark, sf001).where("corpus = 'train'"), 10_000)
+    per_class = (
+        tf.withColumn("label", F.col("doc_id").contains("AU").cast("int"))
+        .groupBy("label").agg(F.count_distinct("line_id").alias("n_docs"))
+    )
+    sizes = {r.label: r.n_docs for r in per_class.collect()}
+    counts = (
+        tf.where(F.col("idx").isin(list(top)))
+        .withColumn("label", F.col("doc_id").contains("AU").cast("int"))
+        .groupBy("idx", "label").agg(F.count("*").alias("n"))
+        .collect()
+    )
+    share = {(r.idx, r.label): r.n / sizes[r.label] for r in counts}
+    leaning = [i for i in top if share.get((i, 1), 0) > share.get((i, 0), 0)]
+    assert len(leaning) >= 3

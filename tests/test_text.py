@@ -24,6 +24,7 @@ CASES = [
     (text.tf_column_sums, text.TF_COLUMN_SUMS_SQL),
     (text.balanced_class_weights, text.BALANCED_CLASS_WEIGHTS_SQL),
     (text.knn_doc_search, text.KNN_DOC_SEARCH_SQL),
+    (text.knn_page_categories, text.KNN_PAGE_CATEGORIES_SQL),
     (text.page_category_stats, text.PAGE_CATEGORY_STATS_SQL),
     (text.top_categories, text.TOP_CATEGORIES_SQL),
 ]

@@ -391,6 +391,25 @@ r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, li
 SELECT query_id, r.line_id, d.doc_id, score, rank FROM r JOIN docs d USING (line_id) WHERE rank <= 10
 """
 
+KNN_PAGE_CATEGORIES_SQL = _VOCAB + """,
+w AS (SELECT line_id, idx, tf * idf AS x FROM tf JOIN idf USING (idx) WHERE tf * idf <> 0),
+u AS (SELECT line_id, idx, x / sqrt(sum(x * x) OVER (PARTITION BY line_id)) AS x FROM w),
+qry AS (SELECT * FROM (VALUES (0, 'Sport Basketball Volleyball Soccer'), (1, 'What is the capital city of Australia?'),
+                            (2, 'How many goals Vancouver score last year?')) t(query_id, query)),
+qw AS (SELECT query_id, unnest(list_transform(regexp_extract_all(query, '[a-zA-Z]+'), lambda t: lower(t))) AS word FROM qry),
+qc AS (SELECT query_id, idx, count(*) AS c FROM qw JOIN vocab USING (word) GROUP BY ALL),
+qt AS (SELECT query_id, idx, (c / sum(c) OVER (PARTITION BY query_id)) * idf AS x FROM qc JOIN idf USING (idx)),
+qn AS (SELECT query_id, idx, x / sqrt(sum(x * x) OVER (PARTITION BY query_id)) AS x FROM qt WHERE x <> 0),
+s AS (SELECT qn.query_id, u.line_id, sum(qn.x * u.x) AS score FROM qn JOIN u USING (idx) GROUP BY 1, 2),
+nb AS (SELECT s.query_id, d.doc_id, row_number() OVER (PARTITION BY s.query_id ORDER BY score DESC, d.doc_id, s.line_id) AS r
+       FROM s JOIN docs d USING (line_id) WHERE score > 0),
+v AS (SELECT nb.query_id, c.category, count(*) AS votes
+      FROM (SELECT * FROM nb WHERE r <= 10) nb JOIN (SELECT DISTINCT page_id, category FROM page_categories) c
+        ON c.page_id = nb.doc_id GROUP BY 1, 2),
+rk AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, category) AS rank FROM v)
+SELECT qry.query, rk.category, rk.votes, rk.rank FROM rk JOIN qry USING (query_id) WHERE rank <= 10
+"""
+
 _TRAIN_VOCAB10K = _TOKENS + """,
 tw AS (SELECT * FROM words WHERE corpus = 'train'),
 vocab AS (SELECT word, (row_number() OVER (ORDER BY count(*) DESC, word) - 1)::INT AS idx, count(*) AS n
