@@ -235,9 +235,13 @@ def balanced_class_weights(spark: SparkSession, data_dir: str, marker: str = CAS
 
 
 def unit_tfidf(docs: DataFrame, size: int = SEARCH_VOCABULARY_SIZE):
-    """Unit-length TF-IDF vectors of ``docs`` keyed by ``line_id``, with vocabulary and IDF."""
+    """Unit-length TF-IDF vectors of ``docs`` keyed by ``line_id``, with vocabulary and IDF.
+
+    The vectors are written once to the checkpoint folder, since a search reads them
+    for its queries, its documents and its term statistics."""
     weights, vocab, idf = corpus_tfidf(docs, size)
-    return unit_vectors(weights.select("line_id", "idx", "tfidf"), "line_id", "tfidf"), weights, vocab, idf
+    unit = materialize(unit_vectors(weights.select("line_id", "idx", "tfidf"), "line_id", "tfidf"))
+    return unit, weights, vocab, idf
 
 
 def knn_doc_search(spark: SparkSession, data_dir: str, k: int = 10, size: int = SEARCH_VOCABULARY_SIZE) -> DataFrame:
