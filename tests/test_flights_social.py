@@ -26,6 +26,7 @@ CASES = [
     (social.similar_posts_top, social.SIMILAR_POSTS_TOP_SQL),
     (trip_fits.fare_distance_ols, trip_fits.FARE_DISTANCE_OLS_SQL),
     (trip_fits.fare_distance_descent, trip_fits.FARE_DISTANCE_DESCENT_SQL),
+    (trip_fits.total_fare_bold_driver, trip_fits.TOTAL_FARE_BOLD_DRIVER_SQL),
 ]
 IDS = [j.__name__ for j, _ in CASES]
 

@@ -166,3 +166,46 @@ SELECT step, slope, intercept,
        syy - 2*slope*sxy - 2*intercept*sy + slope*slope*sxx + 2*slope*intercept*sx + n*intercept*intercept AS cost
 FROM g, s
 """
+
+
+def _bold_driver_sql(steps: int = 50, rate: float = 1e-6) -> str:
+    """Recursive SQL for the bold-driver descent, written out from the moment sums."""
+    xs = ["trip_time_in_secs / 60.0", "trip_distance", "fare_amount", "surcharge", "1.0"]
+    d = len(xs)
+    sums = [f"sum(({xs[i]}) * ({xs[j]})) AS s{i}{j}" for i in range(d) for j in range(i, d)]
+    sums += [f"sum(({xs[i]}) * total_amount) AS s{i}y" for i in range(d)]
+
+    def s(i, j):
+        return f"s{min(i, j)}{max(i, j)}"
+
+    def cost(w):
+        quad = " + ".join(f"{w}{i} * {w}{j} * {s(i, j)}" for i in range(d) for j in range(d))
+        lin = " + ".join(f"{w}{i} * s{i}y" for i in range(d))
+        return f"(syy - 2 * ({lin}) + {quad})"
+
+    grads = [f"s{i}y - (" + " + ".join(f"w{j} * {s(i, j)}" for j in range(d)) + ")" for i in range(d)]
+    nxt = ", ".join(f"w{i} + rate * ({grads[i]}) / n AS w{i}" for i in range(d))
+    zeros = ", ".join(f"0.0::DOUBLE AS w{i}" for i in range(d))
+    ws = ", ".join(f"w{i}" for i in range(d))
+    return f"""
+WITH RECURSIVE m AS (
+  SELECT {", ".join(sums)}, sum(total_amount * total_amount) AS syy, count(*)::DOUBLE AS n
+  FROM taxi_trips
+  WHERE trip_time_in_secs BETWEEN 120 AND 3600 AND NOT isnan(fare_amount) AND fare_amount BETWEEN 3 AND 200
+    AND NOT isnan(trip_distance) AND trip_distance BETWEEN 1 AND 100
+    AND NOT isnan(tolls_amount) AND tolls_amount >= 3
+    AND surcharge IS NOT NULL AND NOT isnan(surcharge) AND total_amount IS NOT NULL AND NOT isnan(total_amount)
+),
+g(step, {ws}, rate, cost) AS (
+  SELECT 0, {zeros}, {rate}::DOUBLE, syy FROM m
+  UNION ALL
+  SELECT t.step, {", ".join(f"t.w{i}" for i in range(d))},
+         CASE WHEN {cost("t.w")} < t.prev THEN t.rate * 1.05 ELSE t.rate * 0.5 END,
+         {cost("t.w")}
+  FROM (SELECT step + 1 AS step, {nxt}, rate, cost AS prev FROM g, m WHERE step < {steps - 1}) t, m
+)
+SELECT step, cost, rate, w0 AS w_minutes, w1 AS w_distance, w2 AS w_fare, w3 AS w_surcharge, w4 AS intercept FROM g
+"""
+
+
+TOTAL_FARE_BOLD_DRIVER_SQL = _bold_driver_sql()
