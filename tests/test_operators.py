@@ -201,3 +201,13 @@ def test_bounded_knn_equals_full_scoring(spark, sf001, rare_df):
         return sorted((r.query_id, r.rank, r.line_id, round(r.score, 9)) for r in rows)
 
     assert top(bounded) == top(full)
+
+
+def test_corpus_text_is_shuffled_once(spark, sf001):
+    from tidewater.plans import text
+
+    df = text.doc_tfidf(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The text is grouped once, while writing the word-count table; the plan that
+    # uses it reads the stored table and never re-shuffles raw lines.
+    assert "hashpartitioning(line#" not in plan

@@ -67,9 +67,12 @@ def ml_parts(docs: DataFrame, size: int = ML_VOCABULARY_SIZE):
     return tokd, vocab, counts, idf
 
 
-def ml_feature_rows(docs: DataFrame, size: int = ML_VOCABULARY_SIZE) -> tuple[DataFrame, DataFrame]:
-    """``(line_id, corpus, idx, count, weight)`` with weight = count * idf, and the vocabulary."""
-    _, vocab, counts, idf = ml_parts(docs, size)
+def ml_feature_rows(docs: DataFrame, size: int = ML_VOCABULARY_SIZE, parts=None) -> tuple[DataFrame, DataFrame]:
+    """``(line_id, corpus, idx, count, weight)`` with weight = count * idf, and the vocabulary.
+
+    ``parts`` reuses the result of :func:`ml_parts` when the caller already has it.
+    """
+    _, vocab, counts, idf = parts if parts is not None else ml_parts(docs, size)
     rows = counts.join(F.broadcast(idf), "idx").select(
         "line_id", "corpus", "idx", "count", (F.col("count") * F.col("idf")).alias("weight")
     )
@@ -87,9 +90,10 @@ def starts_label(doc_id: str = "doc_id", marker: str = CASE_REPORT_MARKER):
     return F.col(doc_id).startswith(marker).cast("int")
 
 
-def chi_square_ranking(docs: DataFrame, k: int = CHI_SQUARE_FEATURES, size: int = ML_VOCABULARY_SIZE) -> DataFrame:
+def chi_square_ranking(docs: DataFrame, k: int = CHI_SQUARE_FEATURES, size: int = ML_VOCABULARY_SIZE,
+                       parts=None) -> DataFrame:
     """The ``k`` TF-IDF features most dependent on the label, ``(idx, word, p_value, rank)``."""
-    rows, vocab = ml_feature_rows(docs, size)
+    rows, vocab = ml_feature_rows(docs, size, parts)
     train = docs.where(F.col("corpus") == "train")
     labels = train.select("line_id", starts_label().alias("label"))
     entries = rows.where(F.col("corpus") == "train").select("line_id", "idx", F.col("weight").alias("value"))
@@ -111,7 +115,8 @@ def text_classifier_comparison(spark: SparkSession, data_dir: str, report: dict
     times are logged and, with ``report``, stored as ``fit_seconds_<model>_<n>``.
     """
     docs = documents(spark, data_dir)
-    tokd, vocab, _, _ = ml_parts(docs)
+    parts = ml_parts(docs)
+    tokd, vocab, _, _ = parts
     words = [r.word for r in vocab.orderBy("idx").collect()]
     cv = CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol="counts")
     counted = cv.transform(tokd.withColumn("label", starts_label()))
@@ -120,7 +125,7 @@ def text_classifier_comparison(spark: SparkSession, data_dir: str, report: dict
     idf = IDF(inputCol="counts", outputCol="features").fit(train)
     train = with_weights(idf.transform(train), complement_weights(train, "label"), "label").cache()
     test = idf.transform(test)
-    chosen = sorted(int(r.idx) for r in chi_square_ranking(docs).collect())
+    chosen = sorted(int(r.idx) for r in chi_square_ranking(docs, parts=parts).collect())
     slicer = VectorSlicer(inputCol="features", outputCol="selected", indices=chosen)
     out = None
     for n_features, (tr, te, col) in {
