@@ -95,3 +95,17 @@ def test_line_parser_edges(spark):
     assert set(acc) == {1, 7}
     assert acc[1].tolls_amount is None and acc[1].trip_time_in_secs == 600
     assert rej == {2: "not_numeric", 3: "field_count", 4: "out_of_range", 5: "not_numeric", 6: "field_count"}
+
+
+def test_sample_keeps_each_taxi_share(spark, sf01):
+    f = 0.01
+    trips = spark.read.parquet(f"{sf01}/taxi_trips.parquet")
+    n = trips.count()
+    sample = taxi.trip_bernoulli_sample(spark, sf01, f, seed=11)
+    k = sample.count()
+    assert abs(k - n * f) <= 4 * math.sqrt(n * f * (1 - f))
+    full = {r.medallion: r["count"] for r in trips.groupBy("medallion").count().collect()}
+    got = {r.medallion: r["count"] for r in sample.groupBy("medallion").count().collect()}
+    # The extra 1 allows a taxi with only a handful of trips to be drawn once.
+    for taxi_id, m in full.items():
+        assert abs(got.get(taxi_id, 0) - m * f) <= 4 * math.sqrt(m * f * (1 - f)) + 1

@@ -106,3 +106,10 @@ def test_categories_match_brute_force(spark, sf001):
     for q in queries:
         mine = sorted((r.rank, r.category, r.votes) for r in got if r.query == q)
         assert [(c, v) for _, c, v in mine] == want[q]
+
+
+def test_search_with_given_queries_finds_the_source_document(spark, sf001):
+    docs = text.documents(spark, sf001).orderBy("line_id").limit(3).collect()
+    queries = spark.createDataFrame([(d.line_id, d.text) for d in docs], "query_id bigint, text string")
+    best = {r.query_id: r.line_id for r in text.knn_doc_search(spark, sf001, queries=queries).where("rank = 1").collect()}
+    assert best == {d.line_id: d.line_id for d in docs if any(c.isalpha() for c in d.text)}

@@ -244,19 +244,26 @@ def unit_tfidf(docs: DataFrame, size: int = SEARCH_VOCABULARY_SIZE):
     return unit, weights, vocab, idf
 
 
-def knn_doc_search(spark: SparkSession, data_dir: str, k: int = 10, size: int = SEARCH_VOCABULARY_SIZE) -> DataFrame:
-    """The ``k`` documents most similar by TF-IDF cosine to each test-corpus document.
-
-    The index is built once; every query is scored in the same plan, and a document
-    is never its own neighbour. Query selection and document ids come from the
-    stored vectors, so the corpus text is parsed only once.
+def knn_doc_search(spark: SparkSession, data_dir: str, k: int = 10, size: int = SEARCH_VOCABULARY_SIZE,
+                   queries: DataFrame | None = None) -> DataFrame:
+    """The ``k`` documents most similar by TF-IDF cosine to each query.
+
+    ``queries`` is a table of ``(query_id, text)`` vectorised with the corpus IDF; by
+    default the queries are the test-corpus documents (``query_id`` their
+    ``line_id``), and a document is never its own neighbour. The index is built once
+    and every query is scored in the same plan; query selection and document ids come
+    from the stored vectors, so the corpus text is parsed only once.
     """
-    unit, weights, _, _ = unit_tfidf(documents(spark, data_dir), size)
+    unit, weights, vocab, idf = unit_tfidf(documents(spark, data_dir), size)
     ids = weights.select("line_id", "doc_id", "corpus").distinct()
-    queries = unit.join(ids.where(F.col("corpus") == "test").select("line_id"), "line_id", "left_semi")
-    scores = bounded_cosine_scores(
-        queries.withColumnRenamed("line_id", "query_id"), unit, "query_id", "line_id", k, exclude_self=True
-    )
+    if queries is None:
+        q = unit.join(ids.where(F.col("corpus") == "test").select("line_id"), "line_id", "left_semi")
+        q = q.withColumnRenamed("line_id", "query_id")
+        exclude_self = True
+    else:
+        q = query_vectors(queries, vocab, idf)
+        exclude_self = False
+    scores = bounded_cosine_scores(q, unit, "query_id", "line_id", k, exclude_self=exclude_self)
     best = nearest(scores, "query_id", k, [F.asc("line_id")])
     return best.join(ids.select("line_id", "doc_id"), "line_id").select(
         "query_id", "line_id", "doc_id", "score", "rank"
