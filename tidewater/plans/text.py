@@ -21,12 +21,12 @@ from tidewater.operators.text import (
     document_frequency,
     inverse_document_frequency,
     nearest,
+    rank_vocabulary,
     term_frequency,
     tfidf_rows,
     token_rows,
     unit_vectors,
     vocabulary,
-    rank_vocabulary,
     word_counts,
 )
 from tidewater.session import materialize
