@@ -211,3 +211,17 @@ def test_corpus_text_is_shuffled_once(spark, sf001):
     # The text is grouped once, while writing the word-count table; the plan that
     # uses it reads the stored table and never re-shuffles raw lines.
     assert "hashpartitioning(line#" not in plan
+
+
+def test_adam_second_moment_start(spark):
+    rows = [(k, k % 2, 1.0) for k in range(20)]
+    entries = [(k, j, float((k + j) % 3)) for k in range(20) for j in range(3)] + [(k, 3, 1.0) for k in range(20)]
+    e = spark.createDataFrame(entries, "line_id long, idx int, value double")
+    r = spark.createDataFrame(rows, "line_id long, label int, weight double")
+    batches = collections.defaultdict(list)
+    for b in logistic.draw_batches(r, "line_id", 20, 8, 3).collect():
+        batches[b.step].append(b.line_id)
+    fit = logistic.fit_logistic(e, r, 4, optimizer="adam", batch=8, max_steps=3, adam_v0=4.0)
+    plain = logistic.fit_logistic(e, r, 4, optimizer="adam", batch=8, max_steps=3)
+    assert not np.allclose(fit.weights, plain.weights)
+    np.testing.assert_allclose(plain.weights, numpy_logistic(entries, rows, 4, batches, "adam", 3), rtol=1e-9)

@@ -175,13 +175,16 @@ def tf_training_data(docs: DataFrame, size: int = CLASSIFY_VOCABULARY_SIZE, mark
 
 
 def train_text_logistic(docs: DataFrame, optimizer: str = "rmsprop", lr: float = 0.05, l2: float = 0.05,
-                        max_steps: int = 50, size: int = CLASSIFY_VOCABULARY_SIZE, report: dict | None = None):
+                        max_steps: int = 50, size: int = CLASSIFY_VOCABULARY_SIZE, report: dict | None = None,
+                        adam_v0: float = 0.0):
     """Fit the weighted logistic model on train documents; returns the fit, the
-    entries, the test rows and the vocabulary."""
+    entries, the test rows and the vocabulary. ``adam_v0`` is Adam's starting second
+    moment (0, or the feature count for the variant that starts it there)."""
     entries, train, test, vocab, dim, tf = tf_training_data(docs, size)
     entries = entries.cache()
     try:
-        fit = fit_logistic(entries, train, dim, optimizer=optimizer, lr=lr, l2=l2, max_steps=max_steps)
+        fit = fit_logistic(entries, train, dim, optimizer=optimizer, lr=lr, l2=l2, max_steps=max_steps,
+                           adam_v0=adam_v0)
     finally:
         for cached in (entries, train, tf):
             cached.unpersist()
@@ -198,39 +201,46 @@ def coefficient_table(spark: SparkSession, fit: LogisticFit, vocab: DataFrame) -
     return vocab.select("word", "idx").join(coefs, "idx").select("word", "idx", "coefficient")
 
 
-def _coefficients(spark: SparkSession, data_dir: str, optimizer: str) -> DataFrame:
-    fit, _, _, vocab = train_text_logistic(documents(spark, data_dir), optimizer)
+def _coefficients(spark: SparkSession, data_dir: str, optimizer: str, **options) -> DataFrame:
+    fit, _, _, vocab = train_text_logistic(documents(spark, data_dir), optimizer, **options)
     return coefficient_table(spark, fit, vocab)
 
 
-def text_logistic_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_logistic_sgd(spark: SparkSession, data_dir: str, lr: float = 0.05, l2: float = 0.05,
+                       max_steps: int = 50) -> DataFrame:
     """Word coefficients after plain mini-batch gradient descent."""
-    return _coefficients(spark, data_dir, "sgd")
+    return _coefficients(spark, data_dir, "sgd", lr=lr, l2=l2, max_steps=max_steps)
 
 
-def text_logistic_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_logistic_momentum(spark: SparkSession, data_dir: str, lr: float = 0.05, l2: float = 0.05,
+                       max_steps: int = 50) -> DataFrame:
     """Word coefficients after momentum mini-batch descent."""
-    return _coefficients(spark, data_dir, "momentum")
+    return _coefficients(spark, data_dir, "momentum", lr=lr, l2=l2, max_steps=max_steps)
 
 
-def text_logistic_nesterov(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_logistic_nesterov(spark: SparkSession, data_dir: str, lr: float = 0.05, l2: float = 0.05,
+                       max_steps: int = 50) -> DataFrame:
     """Word coefficients after the lagged Nesterov-style momentum update."""
-    return _coefficients(spark, data_dir, "nesterov")
+    return _coefficients(spark, data_dir, "nesterov", lr=lr, l2=l2, max_steps=max_steps)
 
 
-def text_logistic_adam(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word coefficients after bias-corrected Adam updates."""
-    return _coefficients(spark, data_dir, "adam")
+def text_logistic_adam(spark: SparkSession, data_dir: str, lr: float = 0.05, l2: float = 0.05,
+                       max_steps: int = 50, adam_v0: float = 0.0) -> DataFrame:
+    """Word coefficients after bias-corrected Adam updates; ``adam_v0`` sets the
+    starting second moment."""
+    return _coefficients(spark, data_dir, "adam", lr=lr, l2=l2, max_steps=max_steps, adam_v0=adam_v0)
 
 
-def text_logistic_adagrad(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_logistic_adagrad(spark: SparkSession, data_dir: str, lr: float = 0.05, l2: float = 0.05,
+                       max_steps: int = 50) -> DataFrame:
     """Word coefficients after Adagrad updates."""
-    return _coefficients(spark, data_dir, "adagrad")
+    return _coefficients(spark, data_dir, "adagrad", lr=lr, l2=l2, max_steps=max_steps)
 
 
-def text_logistic_rmsprop(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_logistic_rmsprop(spark: SparkSession, data_dir: str, lr: float = 0.05, l2: float = 0.05,
+                       max_steps: int = 50) -> DataFrame:
     """Word coefficients after RMSprop updates (running mean of squared gradients)."""
-    return _coefficients(spark, data_dir, "rmsprop")
+    return _coefficients(spark, data_dir, "rmsprop", lr=lr, l2=l2, max_steps=max_steps)
 
 
 def text_logistic_top_words(spark: SparkSession, data_dir: str, k: int = 5, report: dict | None = None) -> DataFrame:
