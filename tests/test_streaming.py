@@ -44,3 +44,9 @@ def test_restart_does_not_double_count(spark, sf001, job, sql):
     result = job(spark, feed, run=run, max_files_per_trigger=1)
     # After the restart the answer equals the batch answer over all four files.
     assert_same_rows(result, duck_for(feed), sql)
+
+
+def test_hourly_stream_with_wide_watermark_equals_batch(spark, sf001, duck):
+    # The data spans one year, so a two-year delay closes no hour early.
+    result = counts.hourly_trip_counts_stream(spark, sf001, watermark="730 days")
+    assert_same_rows(result, duck, counts.HOURLY_TRIP_COUNTS_STREAM_SQL)

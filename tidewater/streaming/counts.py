@@ -142,14 +142,18 @@ def hourly_trip_counts(trips: DataFrame, watermark: str | None = None) -> DataFr
 
     Without ``watermark`` every hour stays open, so a late trip is always counted in
     its own hour; the state holds one entry per hour seen. A watermark such as
-    ``"7 days"`` bounds that state by closing older hours.
+    ``"7 days"`` bounds that state by closing older hours. Watermarks need a
+    time-zone-aware event time, so the pickup time is then read in the session time
+    zone (use UTC, or any zone with whole-hour offsets, to keep wall-clock hours).
     """
     clean = trips.where(clean_trip_condition() & F.col("pickup_datetime").isNotNull())
+    event = "pickup_datetime"
     if watermark:
-        clean = clean.withWatermark("pickup_datetime", watermark)
-    return clean.groupBy(F.window("pickup_datetime", "1 hour").alias("w")).agg(
+        event = "_event_time"
+        clean = clean.withColumn(event, F.col("pickup_datetime").cast("timestamp")).withWatermark(event, watermark)
+    return clean.groupBy(F.window(event, "1 hour").alias("w")).agg(
         F.count("*").alias("n_trips"), F.sum("total_amount").alias("total_amount_sum")
-    ).select(F.col("w.start").alias("hour_start"), "n_trips", "total_amount_sum")
+    ).select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "n_trips", "total_amount_sum")
 
 
 def hourly_trip_counts_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
