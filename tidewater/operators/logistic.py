@@ -66,6 +66,7 @@ class _Optimizer:
         self.g2 = np.zeros(d)
 
     def step(self, w: np.ndarray, g: np.ndarray, i: int) -> np.ndarray:
+        """New weights after step ``i`` (from 0) with gradient ``g``."""
         lr, b = self.lr, self.beta
         if self.kind == "sgd":
             return w - lr * g

@@ -64,6 +64,7 @@ class StreamRun:
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "StreamRun":
+        """A new run of job ``name`` under the session's shared checkpoint folder."""
         base = fresh_checkpoint(spark, name)
         return cls(checkpoint=f"{base}/checkpoint", output=f"{base}/output")
 
