@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidewater") -> SparkSession:
@@ -23,17 +23,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidew
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster-shared folder for checkpoints and streaming state.
+    """The cluster-shared folder for intermediate tables, checkpoints and stream state.
 
     Uses ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir) when the
-    deployment sets it. Only when neither is set does it fall back to a folder under
-    the warehouse location and register it as the context's checkpoint dir.
+    deployment sets it. Only when neither is set does it fall back to a folder in the
+    user's home on Hadoop's default file system and register it as the context's
+    checkpoint dir. Off a local master that file system must be a shared one: a
+    ``file:`` fallback would scatter the data over the nodes, so it is refused.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "/_checkpoints"
+        fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        if fs.getScheme() == "file" and not (sc.master.startswith("local[") or sc.master == "local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        home = "file:/tmp/tidewater-" + uuid.uuid4().hex if fs.getScheme() == "file" else fs.getHomeDirectory().toString()
+        root = f"{home.rstrip('/')}/_checkpoints"
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -43,12 +48,41 @@ def fresh_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "tables") -> DataFrame:
+    """Write ``df`` once as Parquet to the shared checkpoint folder and read it from there.
 
     Used where several parts of one job read the same expensive intermediate table:
-    the table is computed a single time, its lineage is cut, and a lost executor
-    costs a re-read rather than a recomputation.
+    the table is computed a single time, its lineage is cut, later reads take only the
+    columns they need, and a lost executor costs a re-read rather than a recomputation.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_checkpoint(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of one job run, each removed once the job is past it.
+
+    ``keep`` writes a table to a new folder of this run and reads it back; ``drop``
+    deletes tables that ``keep`` made, and nothing else.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.root = fresh_checkpoint(spark, name)
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{len(self._paths)}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(stored)] = (stored, path)
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        jvm, conf = self.spark._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for table in tables:
+            _, path = self._paths.pop(id(table))
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
