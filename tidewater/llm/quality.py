@@ -181,8 +181,8 @@ def _prune(rule: list[tuple[int, bool, int]], cells: list[Cell]) -> list[tuple[i
     return rule[: max(range(1, len(rule) + 1), key=worth)] if rule else rule
 
 
-def learn_rules(stats: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> list[list[Condition]]:
-    """Learn rules for documents with ``quality`` 0 from ``stats`` and ``labels (doc_id, quality)``.
+def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> list[list[Condition]]:
+    """Learn rules for documents with ``quality`` 0 from ``docs`` and ``labels (doc_id, quality)``.
 
     At most ``max_labelled`` labelled documents take part, chosen by a hash of their
     id. Rows with a null id or quality are left out. A rule must be right for
@@ -193,7 +193,10 @@ def learn_rules(stats: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).select("doc_id", "quality")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     )
-    rows = stats.join(F.broadcast(chosen), "doc_id").persist()
+    labelled = doc_texts(docs).join(F.broadcast(chosen), "doc_id")
+    # The label travels with the id, so that only labelled texts are measured.
+    rows = text_statistics(labelled.select(F.struct("doc_id", "quality").alias("doc_id"), "text"))
+    rows = rows.select("doc_id.*", *TESTS).persist()
     try:
         found = rows.agg(*[F.percentile_approx(t, list(CUT_SHARES), 1000).alias(t) for t in TESTS]).first()
         cuts = [sorted(set(found[t] or [])) for t in TESTS]
@@ -240,7 +243,7 @@ def _base_failed() -> Column:
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The counts of every document, ``base_failed``, ``rule`` (the learned one that holds) and ``kept``."""
     stats = text_statistics(docs)
-    rules = learn_rules(stats, labels)
+    rules = learn_rules(docs, labels)
     return stats.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         _base_failed().alias("base_failed"), decision_list(rules).alias("rule"),
@@ -253,7 +256,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Each row emits itself or nothing, so the verdict is worked out once per row.
     """
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    rules = learn_rules(text_statistics(docs), labels)
+    rules = learn_rules(docs, labels)
     kept = ~_base_failed() & decision_list(rules).isNull()
     judged = text_statistics(rows).select(F.col("doc_id").alias("row"), kept.alias("kept"))
     return judged.select(F.inline(F.filter(F.array("row"), lambda _: F.col("kept"))))
