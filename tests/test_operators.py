@@ -182,25 +182,40 @@ def test_stable_uniform_ignores_partitioning(spark):
     assert abs(np.mean(list(a.values())) - 0.5) < 0.05
 
 
-@pytest.mark.parametrize("rare_df", [2, 15, 60])
-def test_bounded_knn_equals_full_scoring(spark, sf001, rare_df):
+def test_equal_documents_score_exactly_the_same(spark):
     from pyspark.sql import functions as F
 
-    from tidewater.operators.text import bounded_cosine_scores, cosine_scores, nearest
-    from tidewater.plans import text
+    from tidewater.operators.text import cosine_scores, nearest, unit_vectors
+
+    # Forty copies of one vector whose squares round differently in each order of adding.
+    rows = [(line, i, (i * 0.1 + 0.037) ** 3 + 1e-9) for line in range(40) for i in range(30)]
+    table = spark.createDataFrame(rows, "line_id long, idx int, v double").repartition(7, F.rand(3))
+    unit = unit_vectors(table, "line_id", "v")
+    queries = unit.where("line_id < 5").withColumnRenamed("line_id", "query_id")
+    best = nearest(cosine_scores(queries, unit, "query_id", "line_id"), "query_id", 10, [F.asc("line_id")])
+    assert sorted((r.query_id, r["rank"], r.line_id) for r in best.collect()) == [(q, k + 1, k) for q in range(5) for k in range(10)]
+
+
+def test_prefix_filter_keeps_members_with_large_frequencies(spark):
+    from tidewater.operators.similarity import candidate_pairs
+
+    shared = spark.range(13).selectExpr("id AS member")
+    kept = spark.range(2).selectExpr("id AS item").crossJoin(shared)
+    sizes = kept.groupBy("item").count().withColumnRenamed("count", "size")
+    freq = shared.selectExpr("member", "CAST(5000001 AS BIGINT) AS freq")
+    assert candidate_pairs(kept, sizes, 0.8, 13, freq).distinct().count() == 1
+
 
-    docs = text.documents(spark, sf001)
-    unit, _, _, _ = text.unit_tfidf(docs)
-    queries = unit.join(docs.where(F.col("corpus") == "test").select("line_id"), "line_id", "left_semi")
-    queries = queries.withColumnRenamed("line_id", "query_id")
-    full = cosine_scores(queries, unit, "query_id", "line_id").where(F.col("query_id") != F.col("line_id"))
-    bounded = bounded_cosine_scores(queries, unit, "query_id", "line_id", 10, rare_df=rare_df, exclude_self=True)
+def test_positional_fields_are_counted_outside_quotes(spark, tmp_path):
+    from pyspark.sql import types as T
 
-    def top(scores):
-        rows = nearest(scores, "query_id", 10, [F.asc("line_id")]).collect()
-        return sorted((r.query_id, r.rank, r.line_id, round(r.score, 9)) for r in rows)
+    from tidewater.sources.files import scan_csv_positional
 
-    assert top(bounded) == top(full)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in "abc"])
+    for sep, line, n in (("|", "a|1.5|2", 3), (",", '"a, b",1.5,2', 3), (",", "a,,", 3), (",", "a", 1)):
+        path = tmp_path / f"{len(line)}{ord(sep)}"
+        path.write_text(line + "\n")
+        assert scan_csv_positional(spark, str(path), schema, sep).first()["_field_count"] == n
 
 
 def test_corpus_text_is_shuffled_once(spark, sf001):

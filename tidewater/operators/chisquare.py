@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import sys
+from itertools import count
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,7 +27,7 @@ def upper_regularized_gamma(a: float, x: float) -> float:
     if x < a + 1.0:
         term = total = 1.0 / a
         ap = a
-        for _ in range(10_000):
+        while True:
             ap += 1.0
             term *= x / ap
             total += term
@@ -38,7 +39,7 @@ def upper_regularized_gamma(a: float, x: float) -> float:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10_000):
+    for i in count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -48,7 +49,7 @@ def upper_regularized_gamma(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
     return math.exp(-x + a * math.log(x) - gln) * h
 

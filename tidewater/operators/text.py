@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import top_k, top_k_per_group
-from tidewater.session import materialize
 
 
 def token_rows(docs: DataFrame, keys: list[str], tokens: str = "tokens") -> DataFrame:
@@ -100,6 +99,15 @@ def tfidf_rows(tf: DataFrame, idf: DataFrame, key: str) -> DataFrame:
     )
 
 
+def exact_sum(value: Column) -> Column:
+    """Sum of doubles below 10^13 in steps of 10^-24, the same in whatever order rows arrive.
+
+    Adding doubles rounds differently with each order, which would break ties between
+    equal documents at random.
+    """
+    return F.sum(value.cast("decimal(38,24)")).cast("double")
+
+
 def unit_vectors(vectors: DataFrame, key: str, value: str) -> DataFrame:
     """Scale each vector to unit L2 norm, keeping only non-zero entries.
 
@@ -107,73 +115,18 @@ def unit_vectors(vectors: DataFrame, key: str, value: str) -> DataFrame:
     matches nothing.
     """
     nz = vectors.where(F.col(value) != 0)
-    norm = F.sqrt(F.sum(F.col(value) * F.col(value)).over(Window.partitionBy(key)))
+    squares = F.sum((F.col(value) * F.col(value)).cast("decimal(38,24)")).over(Window.partitionBy(key))
+    norm = F.sqrt(squares.cast("double"))
     return nz.select(key, "idx", (F.col(value) / norm).alias("w"))
 
 
 def cosine_scores(queries: DataFrame, docs: DataFrame, qkey: str, dkey: str) -> DataFrame:
     """``(qkey, dkey, score)`` cosine similarity for every query and document that share
-    a word; both inputs are unit vectors ``(key, idx, w)``."""
+    a word; both inputs are unit vectors ``(key, idx, w)``. Equal documents score exactly
+    the same."""
     q = queries.select(F.col(qkey), "idx", F.col("w").alias("wq"))
     d = docs.select(F.col(dkey), "idx", F.col("w").alias("wd"))
-    return q.join(d, "idx").groupBy(qkey, dkey).agg(F.sum(F.col("wq") * F.col("wd")).alias("score"))
-
-
-def bounded_cosine_scores(queries: DataFrame, docs: DataFrame, qkey: str, dkey: str, k: int,
-                          rare_df: int = 1000, exclude_self: bool = False) -> DataFrame:
-    """Cosine scores sufficient to rank each query's ``k`` best documents exactly.
-
-    Weights are non-negative unit vectors. Terms in at most ``rare_df`` documents are
-    "rare": their join pairs each query with at most ``rare_df`` documents per term,
-    and the summed rare contributions are a lower bound of each score. The k-th best
-    of them is a floor for the query's top k. Common terms can add at most the sum of
-    the query's common weights times each term's largest document weight (the bound).
-    Documents whose rare part plus the bound reaches the floor get their common part
-    added exactly; a query whose bound reaches its floor, or with fewer than ``k``
-    rare matches, is scored against all documents. Queries without common terms cost
-    only the rare join, which is written once to the checkpoint folder because the
-    floor and the candidates both read it. The returned scores contain every document
-    of each query's true top k, with exact scores.
-    """
-    stats = docs.groupBy("idx").agg(F.count("*").alias("df"), F.max("w").alias("maxw"))
-    q = queries.select(qkey, "idx", "w").join(F.broadcast(stats), "idx")
-    d = docs.select(dkey, "idx", F.col("w").alias("wd"))
-    rare = (
-        q.where(F.col("df") <= rare_df).select(qkey, "idx", F.col("w").alias("wq"))
-        .join(d, "idx").groupBy(qkey, dkey).agg(F.sum(F.col("wq") * F.col("wd")).alias("rare_score"))
-    )
-    if exclude_self:
-        rare = rare.where(F.col(qkey) != F.col(dkey))
-    rare = materialize(rare)
-    common_q = q.where(F.col("df") > rare_df)
-    bound = common_q.groupBy(qkey).agg(F.sum(F.col("w") * F.col("maxw")).alias("bound"))
-    floor = (
-        top_k_per_group(rare.where(F.col("rare_score") > 0), [qkey], [F.desc("rare_score")], k)
-        .groupBy(qkey).agg(F.min("rare_score").alias("floor"), F.count("*").alias("n_found"))
-    )
-    info = (
-        queries.select(qkey).distinct().join(bound, qkey, "left").join(floor, qkey, "left")
-        .withColumn("bound", F.coalesce("bound", F.lit(0.0)))
-    )
-    is_open = (F.col("bound") > 0) & (
-        F.col("floor").isNull() | (F.col("n_found") < k) | (F.col("bound") >= F.col("floor") - 1e-12)
-    )
-    open_queries = info.where(is_open).select(qkey)
-    closed = info.where(~is_open & F.col("floor").isNotNull()).select(qkey, "bound", "floor")
-    cands = rare.join(closed, qkey).where(F.col("rare_score") + F.col("bound") >= F.col("floor") - 1e-12)
-    common_part = (
-        cands.select(qkey, dkey)
-        .join(common_q.select(qkey, "idx", F.col("w").alias("wq")), qkey)
-        .join(d, [dkey, "idx"])
-        .groupBy(qkey, dkey).agg(F.sum(F.col("wq") * F.col("wd")).alias("common_score"))
-    )
-    exact = cands.join(common_part, [qkey, dkey], "left").select(
-        qkey, dkey, (F.col("rare_score") + F.coalesce("common_score", F.lit(0.0))).alias("score")
-    )
-    full = cosine_scores(queries.join(open_queries, qkey, "left_semi"), docs, qkey, dkey)
-    if exclude_self:
-        full = full.where(F.col(qkey) != F.col(dkey))
-    return exact.unionByName(full)
+    return q.join(d, "idx").groupBy(qkey, dkey).agg(exact_sum(F.col("wq") * F.col("wd")).alias("score"))
 
 
 def nearest(scores: DataFrame, qkey: str, k: int, tie: list[Column]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import letter_tokens
 from tidewater.operators.ranking import top_k, top_k_per_group
 from tidewater.operators.text import (
-    bounded_cosine_scores,
+    cosine_scores,
     doc_term_counts,
     doc_word_counts,
     document_frequency,
@@ -263,7 +263,9 @@ def knn_doc_search(spark: SparkSession, data_dir: str, k: int = 10, size: int =
     else:
         q = query_vectors(queries, vocab, idf)
         exclude_self = False
-    scores = bounded_cosine_scores(q, unit, "query_id", "line_id", k, exclude_self=exclude_self)
+    scores = cosine_scores(q, unit, "query_id", "line_id")
+    if exclude_self:
+        scores = scores.where("query_id != line_id")
     best = nearest(scores, "query_id", k, [F.asc("line_id")])
     return best.join(ids.select("line_id", "doc_id"), "line_id").select(
         "query_id", "line_id", "doc_id", "score", "rank"
@@ -286,7 +288,7 @@ def knn_page_categories_from(docs: DataFrame, links: DataFrame, queries: DataFra
     unit, weights, vocab, idf = unit_tfidf(docs, size)
     q = query_vectors(queries, vocab, idf)
     ids = weights.select("line_id", "doc_id").distinct()
-    scores = bounded_cosine_scores(q, unit, "query_id", "line_id", k).join(ids, "line_id")
+    scores = cosine_scores(q, unit, "query_id", "line_id").join(ids, "line_id")
     best = nearest(scores, "query_id", k, [F.asc("doc_id"), F.asc("line_id")])
     cats = links.select(F.col("page_id").alias("doc_id"), "category").distinct()
     votes = best.join(cats, "doc_id").groupBy("query_id", "category").agg(F.count("*").alias("votes"))

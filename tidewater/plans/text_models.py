@@ -128,10 +128,10 @@ def text_classifier_comparison(spark: SparkSession, data_dir: str, report: dict
     chosen = sorted(int(r.idx) for r in chi_square_ranking(docs, parts=parts).collect())
     slicer = VectorSlicer(inputCol="features", outputCol="selected", indices=chosen)
     out = None
-    for n_features, (tr, te, col) in {
-        len(words): (train, test, "features"),
-        len(chosen): (slicer.transform(train), slicer.transform(test), "selected"),
-    }.items():
+    for n_features, tr, te, col in (
+        (ML_VOCABULARY_SIZE, train, test, "features"),
+        (CHI_SQUARE_FEATURES, slicer.transform(train), slicer.transform(test), "selected"),
+    ):
         for kind in ("logistic", "svm"):
             started = time.perf_counter()
             model = classifier(kind, 20, features=col).fit(tr)

@@ -47,15 +47,14 @@ def corpus_documents(corpus_lines: DataFrame) -> DataFrame:
     """Distinct document lines parsed into ``line_id, corpus, doc_id, url, text``.
 
     Verbatim repeated lines count once and keep their smallest ``line_id``. Malformed
-    lines are dropped. One shuffle groups identical lines; the text crosses it once.
+    lines are dropped. Lines are compared by their SHA-256, so only digests are grouped;
+    the text meets no more than the ids of the few repeats.
     """
-    kept = (
-        corpus_lines.select("line_id", "corpus", "line")
-        .groupBy("line")
-        .agg(F.min(F.struct("line_id", "corpus")).alias("first"))
-        .select(F.col("first.line_id").alias("line_id"), F.col("first.corpus").alias("corpus"), "line")
-    )
-    parsed = parse_doc_lines(kept)
+    lines = corpus_lines.select("line_id", "corpus", "line")
+    digests = lines.select("line_id", F.sha2("line", 256).alias("digest"))
+    twice = digests.groupBy("digest").agg(F.min("line_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeats = digests.join(twice, "digest").where("line_id > first").select("line_id")
+    parsed = parse_doc_lines(lines.join(repeats, "line_id", "left_anti"))
     return parsed.where("is_doc").select("line_id", "corpus", "doc_id", "url", "text")
 
 
