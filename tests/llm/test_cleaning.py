@@ -4,7 +4,6 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 import corpus_pipeline
 from tidewater.llm import near_duplicates, personal_data, quality, repeated_passages
@@ -46,20 +45,26 @@ def test_rules_are_learned_and_clean_documents_stay(spark):
     assert quality.judge(table, labels.limit(0)).where("kept").count() == 120
 
 
-# Made-up addresses and numbers.
-@pytest.mark.parametrize("text, spans", [
-    ("x@y.zz@q.ww", "email:0:6"), ("a@b.c_d@e.f", "email:0:5,email:5:11"), ("300.1.2.3.4 1.2.3.4.5.6.7.8", "ip:12:19,ip:20:27"),
-    ("4111 1111 1111 1111", "card:0:19"), ("4111 1111 1111 1112", ""), ("é😀 +1 (048) 555-4142.", "phone:3:20"),
-    ("to GB82WEST12345698765432.", "iban:3:25"), ("to GB83WEST12345698765432.", ""), ("DE89 3704 0044 0532 0130 00", "iban:0:27"),
-    ("555-123-4567", ""), ("call 555-123-4567", "local_phone:5:17"), ("1" * 30_000, ""), ("a." * 10_000, ""), (None, ""),
-])
-def test_personal_data(spark, text, spans):
-    table = docs(spark, [text])
-    found = personal_data.describe_personal_data(table).first()
-    assert found.spans == spans
+# Made-up addresses and numbers, with the spans that are in them.
+PERSONAL = {
+    "x@y.zz@q.ww": "email:0:6", "a@b.c_d@e.f": "email:0:5,email:5:11", "300.1.2.3.4 1.2.3.4.5.6.7.8": "ip:12:19,ip:20:27",
+    "4111 1111 1111 1111": "card:0:19", "4111 1111 1111 1112": "", "é😀 +1 (048) 555-4142.": "phone:3:20",
+    "to GB82WEST12345698765432.": "iban:3:25", "to GB83WEST12345698765432.": "", "DE89 3704 0044 0532 0130 00": "iban:0:27",
+    "555-123-4567": "", "call 555-123-4567": "local_phone:5:17", "1" * 30_000: "", "a." * 10_000: "", None: "",
+}
+
+
+def test_personal_data(spark):
+    texts = list(PERSONAL)
+    table = docs(spark, texts)
+    found = {texts[r.doc_id]: r.spans for r in personal_data.describe_personal_data(table).collect()}
+    assert found == PERSONAL
     masked = personal_data.mask_personal_data(table)
     assert masked.columns == table.columns
-    assert (masked.first().text or "").count("[") == (len(spans.split(",")) if spans else 0)
+    for r in masked.collect():
+        spans = PERSONAL[texts[r.doc_id]]
+        assert (r.text or "").count("[") == (len(spans.split(",")) if spans else 0)
+        assert spans or r.text == texts[r.doc_id]
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -84,7 +89,7 @@ def test_near_duplicates(spark):
 
 
 def test_repeated_passages(spark):
-    passage = prose(9, 70)
+    passage = prose(900, 70)
     texts = [" ".join(prose(i, 80 + i) + passage + prose(50 + i, 90)) for i in range(12)] + [" ".join(prose(99, 200)), " ".join(passage[:45]), "", None]
     table = docs(spark, texts)
     rows = repeated_passages.repeated_passages(table).collect()

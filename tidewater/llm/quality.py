@@ -199,7 +199,9 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     rows = rows.select("doc_id.*", *TESTS).persist()
     try:
         found = rows.agg(*[F.percentile_approx(t, list(CUT_SHARES), 1000).alias(t) for t in TESTS]).first()
-        cuts = [sorted(set(found[t] or [])) for t in TESTS]
+        seen = [sorted(set(found[t] or [])) for t in TESTS]
+        # Half-way between the values found, so that a cut is not itself a common value.
+        cuts = [[(a + b) / 2 for a, b in zip(own, own[1:])] for own in seen]
         bins = [sum(((F.col(t) >= c).cast("int") for c in own), F.lit(0)).alias(t) for t, own in zip(TESTS, cuts)]
         prune = (F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 1).alias("prune")
         counts = rows.select("quality", prune, *bins).groupBy("prune", *TESTS).agg(

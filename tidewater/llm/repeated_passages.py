@@ -176,7 +176,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int =
                       F.concat(F.slice(seen, 1, F.size(seen) - 1), F.array(grown))).otherwise(F.array_append(seen, x))
 
     whole = F.aggregate("spans", F.array().cast("array<struct<first:int,end:int>>"), join)
-    return spans.select("doc_id", "kept", F.inline(whole)).select("doc_id", "first", "end", "kept")
+    merged = spans.select("doc_id", "kept", whole.alias("spans"))
+    # A suffix near a passage's edge may be kept in some documents only, and then knows no
+    # earlier one; what another suffix of the same stretch has found counts.
+    gone = merged.where(~F.col("kept")).select("doc_id", F.col("spans").alias("gone"))
+    clear = F.filter("spans", lambda s: ~F.col("kept") | F.col("gone").isNull() | ~F.exists(
+        "gone", lambda g: (g["first"] < s["end"]) & (s["first"] < g["end"])))
+    return merged.join(gone, "doc_id", "left").select("doc_id", "kept", F.inline(clear)).select("doc_id", "first", "end", "kept")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
