@@ -33,6 +33,7 @@ class WordMerger:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.ids = self.tokenizer.get_vocab()
         self.names = {i: w for w, i in self.ids.items()}
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -43,18 +44,8 @@ class WordMerger:
         return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)]
 
     def merge(self, part: str) -> list[int]:
-        """Token ids of one part: merge the neighbours whose union has the lowest id, leftmost first.
-
-        Tokens are numbered in the order of their merges, so the lowest id is the first rule.
-        """
-        symbols = [*part[:-1], part[-1] + "</w>"]
-        ids = self.ids
-        while len(symbols) > 1:
-            best, at = min(((ids.get(a + b, 1 << 30), i) for i, (a, b) in enumerate(zip(symbols, symbols[1:]))))
-            if best == 1 << 30:
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return [ids[s] for s in symbols]
+        """Token ids of one part, by the tokenizer's merge rules."""
+        return [t.id for t in self.model.tokenize(part)]
 
 
 def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> dict[str, np.ndarray]:
@@ -115,7 +106,8 @@ class Lexicon:
         data = np.memmap(path, np.int64, "r")
         root, edges, states, words = map(int, data[:4])
         parts = np.split(data[4:], np.cumsum([edges, edges, edges, states, words + 1]))
-        self.keys, self.targets, self.skips, self.final, self.begins, self.ids = parts
+        # Plain views of the mapped file: slices of a memmap object cost ten times as much.
+        self.keys, self.targets, self.skips, self.final, self.begins, self.ids = map(np.asarray, parts)
         self.root = root
 
     @staticmethod
@@ -170,9 +162,11 @@ class WordEncoder:
 
     def learn(self, texts: list[str]) -> None:
         """Look up the new words of many texts at once."""
-        new = list({w for t in texts for w in self._split(t)} - self.words.keys())
+        wanted = {w for t in texts for w in self._split(t)}
+        new = list(wanted - self.words.keys())
         if len(new) + len(self.words) > self.words.limit:
             self.words.clear()
+            new = list(wanted)
         for word, ids in zip(new, self._ids(new)):
             self.words[word] = self._describe(ids)
 
