@@ -99,6 +99,19 @@ def test_repeated_passages(spark):
     assert repeated_passages.repeated_passages(table.limit(0)).count() == 0
 
 
+def test_a_passage_in_very_many_documents_has_one_owner(spark):
+    passage = " ".join(prose(7, 60))
+    table = docs(spark, [" ".join(prose(1000 + i, 5)) + " " + passage for i in range(600)])
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")  # the sorted copies then lie in several partitions
+    try:
+        rows = repeated_passages.repeated_passages(table).collect()
+    finally:
+        spark.conf.set(merge, before)
+    assert {(r.doc_id, r.first, r.end, r.kept) for r in rows} == {(i, 5, 65, i == 0) for i in range(600)}
+
+
 def test_pipeline_stages(spark, sf001):
     tables = spark.read.parquet(f"{sf001}/documents.parquet").limit(200)
     current, counts = tables, []

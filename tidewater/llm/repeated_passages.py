@@ -20,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import doc_texts
@@ -161,10 +161,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int =
     found = compared.where("edge = 0").select("doc_id", "at", "first", "end", "chain")
     if more:
         found = found.union(spark.createDataFrame(more, found.schema))
+    owner = found.groupBy("chain").agg(F.min(F.struct("doc_id", "at")).alias("owner"))
+    if more:
+        # A passage with very many copies spans several ranges. Its parts keep their own keys, so
+        # that no task gets all copies; only their owners, one for each part, are brought together.
         names = spark.createDataFrame(list(same.items()), "chain long, whole long")
-        found = found.join(F.broadcast(names), "chain", "left").withColumn("chain", F.coalesce("whole", "chain")).drop("whole")
+        whole = owner.join(F.broadcast(names), "chain", "left").withColumn("whole", F.coalesce("whole", "chain"))
+        owner = whole.select("chain", F.min("owner").over(Window.partitionBy("whole")).alias("owner"))
 
-    owner = found.groupBy("chain").agg(F.min(F.struct("doc_id", "at")).alias("owner"))
     owned = found.join(owner, "chain").select("doc_id", "first", "end", (F.struct("doc_id", "at") == F.col("owner")).alias("kept"))
     # Matches around neighbouring suffixes overlap: join them to whole passages.
     spans = owned.groupBy("doc_id", "kept").agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans"))
