@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -31,6 +32,8 @@ from tidewater.sources import read_table
 SEQUENCE = 1024
 END_ID = 2
 FIT_STEPS = 200
+LEARN_TEXTS = 500
+LEARN_WORDS = 1000
 
 
 class ByteEncoder:
@@ -44,16 +47,47 @@ class ByteEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        # The vocabulary writes a space as this letter.
+        self.begins_word = np.array([n is not None and n.startswith("\u0120") for n in names])
         self.words = WordMemo(lambda w: self._encode(" " + w))
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if "" in words or any(s in text for s in self.specials) or any(w[0].isspace() for w in words):
-            return self._encode(text)
-        return self._encode(first) + b"".join(map(self.words.__getitem__, words))
+    def _learn(self, texts: list[list[str]]) -> None:
+        """Encode the new words of many texts in a few calls, cut where a token begins with a space."""
+        wanted = set().union(*texts)
+        new = list(wanted - self.words.keys())
+        if len(new) + len(self.words) > self.words.limit:
+            self.words.clear()
+            new = list(wanted)
+        for at in range(0, len(new), LEARN_WORDS):
+            words = new[at : at + LEARN_WORDS]
+            ids = self._encode(" " + " ".join(words))
+            cuts = (4 * np.flatnonzero(self.begins_word[np.frombuffer(ids, "<u4")])).tolist() + [len(ids)]
+            for word, begin, end in zip(words, cuts[:-1], cuts[1:], strict=True):
+                self.words[word] = ids[begin:end]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self._words(t) for t in texts]
+        self._learn([words[1:] for words in split if words])
+        return [
+            self._encode(words[0]) + b"".join(map(self.words.__getitem__, words[1:])) if words else self._encode(text)
+            for text, words in zip(texts, split)
+        ]
+
+    def _words(self, text: str) -> list[str] | None:
+        """The text split at its spaces, or nothing where it has to be encoded whole."""
+        words = text.split(" ")
+        whole = "" in words[1:] or any(s in text for s in self.specials) or any(w[0].isspace() for w in words[1:])
+        return None if whole else words
+
+
+@lru_cache(maxsize=1)
+def byte_encoder(path: str) -> ByteEncoder:
+    """One encoder per worker process: later tasks find the words of earlier ones."""
+    return ByteEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
@@ -66,12 +100,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, end
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = ByteEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, task = byte_encoder(tokenizer_path), TaskContext.get().partitionId()
         seen = [0] * (size + 1)
-        for b in batches:
+        for b in (b.slice(at, LEARN_TEXTS) for b in batches for at in range(0, b.num_rows, LEARN_TEXTS)):
             rows, pieces, starts, lengths, sums, places = [], [], [], [], [], []
-            for row, text in enumerate(b.column("text").to_pylist()):
-                ids = encoder.encode(text) + end
+            for row, ids in enumerate(encoder.encode(b.column("text").to_pylist())):
+                ids += end
                 total = len(ids) // 4
                 begin = 0
                 for piece in range(-(-total // size)):
