@@ -127,8 +127,8 @@ def test_bold_driver_matches_residual_sums(spark):
         prev = cost
 
 
-@pytest.mark.parametrize("rare_limit", [1000, 6, 2])
-def test_jaccard_pairs_match_all_pairs(spark, rare_limit):
+@pytest.mark.parametrize("thresholds", [(0.9, 0.5, 0.2, 0.0), (0.35, 0.0), (0.0,)])
+def test_jaccard_pairs_match_all_pairs(spark, thresholds):
     rng = random.Random(8)
     sets = {p: set(rng.sample(range(30), rng.randint(2, 12))) for p in range(25)}
     # Member 99 is in every set: a popular member that prefix filtering must skip.
@@ -139,7 +139,7 @@ def test_jaccard_pairs_match_all_pairs(spark, rare_limit):
     for mirrored in (True, False):
         got = [(r.item_a, r.item_b, r.shared, round(r.jaccard, 12))
                for r in top_jaccard_pairs(members, min_size=4, k=10, mirrored=mirrored,
-                                          rare_limit=rare_limit).collect()]
+                                          thresholds=thresholds).collect()]
         kept = [p for p, s in sets.items() if len(s) >= 4]
         pairs = [(a, b, len(sets[a] & sets[b]), round(len(sets[a] & sets[b]) / len(sets[a] | sets[b]), 12))
                  for a in kept for b in kept if a != b and (mirrored or a < b)]

@@ -22,7 +22,7 @@ def test_jaccard_pairs_ignore_partitioning(spark, sf001):
     members = social.post_people(posts, comments, likes).select(
         F.col("post_id").alias("item"), F.col("person_id").alias("member"))
     a = top_jaccard_pairs(members, 13, 10).collect()
-    b = top_jaccard_pairs(members.repartition(5), 13, 10, rare_limit=3).collect()
+    b = top_jaccard_pairs(members.repartition(5), 13, 10, thresholds=(0.4, 0.0)).collect()
     assert a == b
 
 
