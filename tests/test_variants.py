@@ -85,6 +85,16 @@ def test_reach_counts_mutual_friend_and_dead_end(spark):
     assert hops[(1, 1)] == 2 and hops[(1, 2)] == 1 and hops[(2, 4)] == 2 and (1, 4) not in hops
 
 
+def test_reach_expands_who_can_still_win(spark):
+    # Person 1 has the highest bound, but all friends know the same people; person 2 reaches more.
+    knows = [(1, f, None) for f in range(10, 15)] + [(f, t, None) for f in range(10, 15) for t in range(20, 25)]
+    knows += [(2, 30, None)] + [(30, t, None) for t in range(40, 55)] + [(3, 60, None), (None, 1, None)]
+    d = _folder(spark, knows=(knows, "person1_id long, person2_id long, creation_date timestamp_ntz"))
+    assert [tuple(r) for r in social.friend_reach_top(spark, d, k=1).collect()] == [(2, 16)]
+    ranked = [tuple(r) for r in social.friend_reach_top(spark, d, k=3).collect()]
+    assert ranked == [(2, 16), (30, 15), (1, 10)]
+
+
 def test_post_scores_and_sets(spark):
     posts = [(10, 1, None), (11, 2, None)]
     comments = [(100, 3, 10, None, None), (101, 4, None, 100, None)]

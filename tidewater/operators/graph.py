@@ -6,19 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def two_hop_pairs(edges: DataFrame) -> DataFrame:
+def two_hop_pairs(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Distinct ``(src, dst, hops)`` reachable in one or two directed edges.
 
     ``hops`` is 1 when a direct edge exists, else 2. A mutual pair gives ``(p, p, 2)``;
     dead ends add nothing. ``edges`` should already be distinct. The two-edge paths
     meet in one join on the middle node, and the pair minimum combines map-side, so
     duplicate paths shrink before the final shuffle; a hub's fan-out is split by
-    adaptive skew handling.
+    adaptive skew handling. With ``starts (src)`` only pairs from those nodes are built.
     """
-    one = edges.select("src", "dst", F.lit(1).alias("hops"))
+    first = edges
+    if starts is not None:
+        first = edges.join(starts.toDF("start"), F.col("src").eqNullSafe(F.col("start")), "left_semi")
+    one = first.select("src", "dst", F.lit(1).alias("hops"))
     nxt = edges.select(F.col("src").alias("mid"), F.col("dst").alias("dst2"))
     two = (
-        edges.join(nxt, edges["dst"] == nxt["mid"])
-        .select(edges["src"].alias("src"), nxt["dst2"].alias("dst"), F.lit(2).alias("hops"))
+        first.join(nxt, F.col("dst") == F.col("mid"))
+        .select("src", F.col("dst2").alias("dst"), F.lit(2).alias("hops"))
     )
     return one.unionByName(two).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+
+
+def reach_bounds(edges: DataFrame) -> DataFrame:
+    """``(src, bound)``: each node's edges plus those of its neighbours, at least its two-hop reach."""
+    degrees = edges.groupBy(F.col("src").alias("dst")).agg(F.count("*").alias("degree"))
+    return edges.join(degrees, "dst", "left").groupBy("src").agg(
+        F.sum(F.lit(1) + F.coalesce("degree", F.lit(0))).alias("bound")
+    )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import pearson
-from tidewater.operators.graph import two_hop_pairs
+from tidewater.operators.graph import reach_bounds, two_hop_pairs
 from tidewater.operators.ranking import top_k
 from tidewater.operators.similarity import top_jaccard_pairs
+from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
 
@@ -91,13 +92,25 @@ def knows_two_hop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friend_reach_top(spark: SparkSession, data_dir: str, k: int = 10, include_self: bool = True) -> DataFrame:
-    """The ``k`` people reaching the most distinct people within two directed hops."""
+    """The ``k`` people reaching the most distinct people within two directed hops.
+
+    Degrees alone bound everyone's reach. The ``k`` people with the highest bounds are
+    expanded first, and then only those whose bound is no lower than the worst of them.
+    """
     (knows,) = _tables(spark, data_dir, "knows")
-    pairs = two_hop_pairs(friend_edges(knows))
-    if not include_self:
-        pairs = pairs.where(F.col("src") != F.col("dst"))
-    reach = pairs.groupBy(F.col("src").alias("person_id")).agg(F.count("*").alias("reach"))
-    return top_k(reach, [F.desc("reach"), F.asc("person_id")], k)
+    edges = friend_edges(knows)
+    bounds = materialize(reach_bounds(edges), "friend-reach")
+
+    def best(starts: DataFrame) -> DataFrame:
+        pairs = two_hop_pairs(edges, starts.select("src"))
+        if not include_self:
+            pairs = pairs.where(F.col("src") != F.col("dst"))
+        reach = pairs.groupBy(F.col("src").alias("person_id")).agg(F.count("*").alias("reach"))
+        return top_k(reach, [F.desc("reach"), F.asc("person_id")], k)
+
+    first = best(top_k(bounds, [F.desc("bound"), F.asc("src")], k)).collect()
+    floor = first[-1].reach if len(first) == k else 0
+    return best(bounds.where(F.col("bound") >= floor))
 
 
 def posts_likes_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
