@@ -109,7 +109,20 @@ def test_a_passage_in_very_many_documents_has_one_owner(spark):
         rows = repeated_passages.repeated_passages(table).collect()
     finally:
         spark.conf.set(merge, before)
-    assert {(r.doc_id, r.first, r.end, r.kept) for r in rows} == {(i, 5, 65, i == 0) for i in range(600)}
+    # By chance documents 58 and 443 have the same word before the passage too; 58 is its first place.
+    assert prose(1058, 5)[4] == prose(1443, 5)[4]
+    expected = {(i, 5, 65, i == 0) for i in range(600) if i != 443} | {(58, 4, 5, True), (443, 4, 65, False)}
+    assert {(r.doc_id, r.first, r.end, r.kept) for r in rows} == expected
+
+
+def test_every_cut_word_stays_in_an_earlier_place(spark):
+    before, passage = prose(1, 100), prose(2, 60)
+    texts = [passage, before + passage, before + passage, ["ha"] * 200]
+    table = docs(spark, [" ".join(t) for t in texts])
+    rows = {(r.doc_id, r.first, r.end, r.kept) for r in repeated_passages.repeated_passages(table).collect()}
+    assert rows == {(0, 0, 60, True), (1, 0, 100, True), (1, 100, 160, False), (2, 0, 160, False), (3, 0, 50, True), (3, 50, 200, False)}
+    cut = {r.doc_id: r.text.split() for r in repeated_passages.cut_repeats(table).collect()}
+    assert cut == {0: passage, 1: before, 2: [], 3: ["ha"] * 50}
 
 
 def test_pipeline_stages(spark, sf001):

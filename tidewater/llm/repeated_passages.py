@@ -1,15 +1,14 @@
-"""Passages that repeat across documents, by a sparse suffix array over words.
-
-Sorting every suffix of a corpus brings equal passages together but costs a row per
-word. Here a suffix is kept only where the eight words at its start have the smallest
-hash within a window, a choice that depends on the text alone: equal passages of at
-least ``MIN_WORDS`` words keep the same suffixes. The kept ones are sorted over the whole
-cluster, each is compared with its neighbour, and the match is extended to the right
-and to the left of the suffix's start.
-
-A suffix carries the hashes of the words around it, as many as a match needs, so no
-text is looked up again. Ranges of the sorted suffixes may end within a group of equal
-ones; the rows at those ends are compared afterwards.
+"""Passages that repeat across documents, by the hashes of all their windows of words.
+
+Bringing equal windows of ``MIN_WORDS`` words together would cost a row per word. Here the
+windows are sent by their anchor instead: the eight words in them with the smallest hash.
+Neighbouring windows mostly share it, so they travel as one row, and as the choice depends
+on a window's own words alone, equal windows always meet. The rows are sorted over the whole
+cluster by anchor, document and place; where an anchor occurs once, none of its windows
+repeats, and elsewhere the first of equal windows is the copy that counts.
+
+Ranges of the sorted rows may end within an anchor that very many documents have. Each
+range then names only its first copy of each window, and those are compared afterwards.
 """
 
 from __future__ import annotations
@@ -19,12 +18,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import doc_texts
-from tidewater.llm.words import blocks, word_hashes
+from tidewater.llm.words import blocks, window_hashes, word_hashes
 from tidewater.session import Scratch
 from tidewater.sources import read_table
 
@@ -48,11 +47,11 @@ def _smallest_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     return (low & ((np.uint64(1) << places) - np.uint64(1))).astype(np.int64)
 
 
-def kept_suffixes(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """``(doc_id, at, start, right, left)`` for every suffix kept.
+def anchored_windows(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+    """``(start, doc_id, at, windows)``: all windows of ``min_words`` words, a row for those with the same anchor.
 
-    ``at`` is the word the suffix starts with, ``start`` a hash of its first ``anchor``
-    words, ``right`` and ``left`` two bytes for each word from there on and before it.
+    ``start`` is the anchor's hash, ``at`` the word the first window starts with, and
+    ``windows`` has eight bytes for that window and each that follows.
     """
     reach = min_words - anchor
 
@@ -62,131 +61,137 @@ def kept_suffixes(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int = ANC
             lengths = np.diff(firsts)
             owner = np.repeat(np.arange(len(texts)), lengths)
             place = np.arange(len(hashes)) - firsts[owner]
-            left = lengths[owner] - place
             padded = np.concatenate([hashes, np.zeros(anchor, np.uint64)])
             grams = reduce(lambda total, k: total * np.uint64(0x9E3779B97F4A7C15) + padded[k : k + len(hashes)], range(anchor), np.zeros(len(hashes), np.uint64))
             grams ^= grams >> np.uint64(29)
             grams *= np.uint64(0xBF58476D1CE4E5B9)
             smallest = _smallest_in_windows(grams, reach + 1)
-            chosen = np.unique(smallest[left[: len(smallest)] >= min_words])
-            short = np.maximum(hashes.astype(np.uint16), 1)
-            short = np.concatenate([np.zeros(min_words, np.uint16), short, np.zeros(min_words, np.uint16)])
-            ahead, back = np.arange(min_words), np.arange(1, reach + 1)
-            right = np.where(ahead < left[chosen, None], short[chosen[:, None] + min_words + ahead], 0).astype(">u2")
-            before = np.where(back <= place[chosen, None], short[chosen[:, None] + min_words - back], 0).astype(">u2")
+            whole = np.flatnonzero((lengths[owner] - place)[: len(smallest)] >= min_words)
+            begins = np.flatnonzero(np.diff(smallest[whole], prepend=-1))
+            at = whole[begins]
+            ends = pa.py_buffer(np.append(begins * 8, len(whole) * 8).astype(np.int32))
+            windows = pa.py_buffer(window_hashes(hashes, min_words)[whole])
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id").take(pa.array(owner[chosen])), pa.array(place[chosen].astype(np.int32)), pa.array(grams[chosen].view(np.int64)),
-                 pa.array([r.tobytes() for r in right], pa.binary()), pa.array([r.tobytes() for r in before], pa.binary())],
-                ["doc_id", "at", "start", "right", "left"],
+                [pa.array(grams[smallest[at]].view(np.int64)), b.column("doc_id").take(pa.array(owner[at])), pa.array(place[at].astype(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), len(at), [None, ends, windows])],
+                ["start", "doc_id", "at", "windows"],
             )
 
     return doc_texts(docs).where(F.col("doc_id").isNotNull()).mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, start long, right binary, left binary"
+        run, f"start long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, windows binary"
     )
 
 
-def _common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Number of equal words at the start of each pair of rows; 0 stands for no word."""
-    differ = (one != two) | (one == 0)
-    return np.where(differ.any(1), differ.argmax(1), one.shape[1])
-
+def _find_copies(min_words: int):
+    """For sorted rows of windows: the stretches of words whose windows occur more than once.
 
-def _compare_neighbours(min_words: int, anchor: int):
-    """For sorted suffixes: the passages that each shares with its neighbours, in chains of matches.
-
-    Also returns the first and the last suffix of each range with all they carry.
+    ``kept`` tells whether they are the first copy. For an anchor that may go on in another
+    range of rows, it is null for the windows without an earlier copy in this one; each of
+    them has a row with its hash and the number of its copies here.
     """
 
-    def words(column: pa.Array, width: int) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), ">u2").reshape(-1, width)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, chain, before = TaskContext.get().partitionId(), 0, None
-
-        def out(b: pa.RecordBatch, chains: np.ndarray, l: np.ndarray, r: np.ndarray, edge: int) -> pa.RecordBatch:
-            at = b.column("at").to_numpy()
-            carried = [b.column(c) if edge else pa.nulls(b.num_rows, t) for c, t in (("start", pa.int64()), ("right", pa.binary()), ("left", pa.binary()))]
-            return pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), b.column("at"), pa.array((at - l).astype(np.int32)), pa.array((at + r).astype(np.int32)),
-                 pa.array(chains + (part << 32)), pa.array(np.full(b.num_rows, edge, np.int32)), *carried],
-                ["doc_id", "at", "first", "end", "chain", "edge", "start", "right", "left"],
+    def compare(parts: list[pa.RecordBatch], first_start: int, last: bool) -> Iterator[pa.RecordBatch]:
+        b = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        start = b.column("start").to_numpy()
+        new = np.concatenate([[True], start[1:] != start[:-1], [True]])
+        open_ended = (start == first_start) | last
+        rows = np.flatnonzero(~(new[1:] & new[:-1]) | open_ended)
+        if not len(rows):
+            return
+        b, open_ended = b.take(pa.array(rows)), open_ended[rows]
+        ids, packed = b.column("doc_id"), b.column("windows").to_pylist()
+        windows, sizes = np.frombuffer(b"".join(packed), np.uint64), np.array([len(p) // 8 for p in packed])
+        row = np.repeat(np.arange(len(rows)), sizes)
+        place = b.column("at").to_numpy()[row] + np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+        doc = np.concatenate([[0], np.cumsum(pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False))])[row]
+
+        order = np.argsort(windows, kind="stable")
+        head = np.concatenate([[True], windows[order[1:]] != windows[order[:-1]]])
+        owner = np.empty(len(row), np.int64)
+        owner[order] = order[head][np.cumsum(head) - 1]
+        copies = np.bincount(owner, minlength=len(row))
+        # A copy that overlaps the first one, as in a word said again and again, is part of it.
+        own = (doc == doc[owner]) & (place - place[owner] < min_words)
+        unsure = own & open_ended[row]
+        state = np.where(~own, 2, np.where((copies[owner] > 1) & ~unsure, 1, 0))
+
+        begins = np.flatnonzero(np.concatenate([[True], (state[1:] != state[:-1]) | (row[1:] != row[:-1])]))
+        ends = place[begins] + np.diff(np.append(begins, len(row))) - 1 + min_words
+        found, ends = begins[state[begins] > 0], ends[state[begins] > 0]
+        for at, end, kept, window in (
+            (found, ends, pa.array(state[found] == 1), pa.nulls(len(found), pa.int64())),
+            (np.flatnonzero(unsure), place[unsure] + min_words, pa.nulls(int(unsure.sum()), pa.bool_()), pa.array(windows[unsure].view(np.int64))),
+        ):
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(row[at])), pa.array(place[at].astype(np.int32)), pa.array(end.astype(np.int32)), kept, window, pa.array(copies[at])],
+                ["doc_id", "first", "end", "kept", "window", "copies"],
             )
 
-        zero = np.zeros(1, np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, first_start, held_start = [], None, None
         for b in batches:
             if not b.num_rows:
                 continue
-            if before is None:
-                yield out(b.slice(0, 1), zero, zero, zero, 1)
-            else:
-                b = pa.Table.from_batches([before, b]).combine_chunks().to_batches()[0]
-            start, right, left = b.column("start").to_numpy(), words(b.column("right"), min_words), words(b.column("left"), min_words - anchor)
-            r, l = _common(right[1:], right[:-1]), _common(left[1:], left[:-1])
-            match = (start[1:] == start[:-1]) & (r + l >= min_words)
-            chains = chain + np.concatenate([[0], np.cumsum(~match)])
-            chain = int(chains[-1])
-            for rows, side in ((np.flatnonzero(match), 0), (np.flatnonzero(match) + 1, 1)):
-                if len(rows):
-                    yield out(b.take(pa.array(rows)), chains[rows], l[rows - side], r[rows - side], 0)
-            before = b.slice(b.num_rows - 1)
-        if before is not None:
-            yield out(before, np.array([chain]), zero, zero, 2)
+            start = b.column("start").to_numpy()
+            first_start = start[0] if first_start is None else first_start
+            # The last anchor's rows may go on in the next batch.
+            done = int(np.searchsorted(start, start[-1]))
+            if done or (held and held_start != start[-1]):
+                yield from compare([*held, b.slice(0, done)], first_start, False)
+                held = []
+            held.append(b.slice(done))
+            held_start = start[-1]
+        if held:
+            yield from compare(held, first_start, True)
 
     return run
 
 
+def _join_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlapping stretches of each document as disjoint ones; words with an earlier copy are not ``kept``."""
+    for b in batches:
+        spans = b.column("spans")
+        doc, flat = np.repeat(np.arange(b.num_rows), spans.value_lengths().to_numpy()), spans.flatten()
+        first, end, kept = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+        doc, at = np.concatenate([doc, doc]), np.concatenate([first, end])
+        order = np.lexsort((at, doc))
+        doc, at = doc[order], at[order]
+        repeats, keeps = (np.cumsum(np.concatenate([x, -x])[order]) for x in ((~kept).astype(np.int64), kept.astype(np.int64)))
+        state = np.where(repeats > 0, 2, np.where(keeps > 0, 1, 0))
+        last = np.append((at[1:] != at[:-1]) | (doc[1:] != doc[:-1]), True)
+        doc, at, state = doc[last], at[last], state[last]
+        change = np.flatnonzero(np.diff(state, prepend=0))
+        doc, at, state = doc[change], at[change], state[change]
+        some = np.flatnonzero(state)
+        yield pa.RecordBatch.from_arrays(
+            [b.column("doc_id").take(pa.array(doc[some])), pa.array(at[some]), pa.array(at[some + 1]), pa.array(state[some] == 1)],
+            ["doc_id", "first", "end", "kept"],
+        )
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
     """``(doc_id, first, end, kept)``: stretches of words that occur again, here or in another document.
 
-    ``first`` and ``end`` count the words of the text, ``end`` exclusive. A passage is
-    ``kept`` where it stands first, by document id and place. Null and short texts have
+    ``first`` and ``end`` count the words of the text, ``end`` exclusive. Words are ``kept``
+    where no passage around them has an earlier copy, by document id and place; so a passage
+    can be kept in part, where an earlier document has the rest. Null and short texts have
     none, and rows without an id are left out.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "repeated-passages")
-    suffixes = kept_suffixes(docs, min_words, anchor)
+    scratch = Scratch(docs.sparkSession, "repeated-passages")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, at int, first int, end int, chain long, edge int, start long, right binary, left binary"
-    ordered = suffixes.repartitionByRange("start", "right", "doc_id", "at").sortWithinPartitions("start", "right", "doc_id", "at")
-    compared = scratch.keep(ordered.mapInArrow(_compare_neighbours(min_words, anchor), schema))
-
-    # Two rows per range of suffixes: does the last one match the first of the next?
-    ends = compared.where("edge > 0").orderBy(F.shiftright("chain", 32), "edge").collect()
-    more, same = [], {}
-    for last, first in zip(ends[1::2], ends[2::2]):
-        r, l = (int(_common(*(np.frombuffer(x[side], ">u2")[None] for x in (last, first)))[0]) for side in ("right", "left"))
-        if last.start == first.start and r + l >= min_words:
-            same[first.chain] = same.get(last.chain, last.chain)
-            more += [(x.doc_id, x.at, x.at - l, x.at + r, x.chain) for x in (last, first)]
-    found = compared.where("edge = 0").select("doc_id", "at", "first", "end", "chain")
-    if more:
-        found = found.union(spark.createDataFrame(more, found.schema))
-    owner = found.groupBy("chain").agg(F.min(F.struct("doc_id", "at")).alias("owner"))
-    if more:
-        # A passage with very many copies spans several ranges. Its parts keep their own keys, so
-        # that no task gets all copies; only their owners, one for each part, are brought together.
-        names = spark.createDataFrame(list(same.items()), "chain long, whole long")
-        whole = owner.join(F.broadcast(names), "chain", "left").withColumn("whole", F.coalesce("whole", "chain"))
-        owner = whole.select("chain", F.min("owner").over(Window.partitionBy("whole")).alias("owner"))
-
-    owned = found.join(owner, "chain").select("doc_id", "first", "end", (F.struct("doc_id", "at") == F.col("owner")).alias("kept"))
-    # Matches around neighbouring suffixes overlap: join them to whole passages.
-    spans = owned.groupBy("doc_id", "kept").agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans"))
-
-    def join(seen, x):
-        last = F.element_at(seen, -1)
-        grown = F.struct(last["first"].alias("first"), F.greatest(last["end"], x["end"]).alias("end"))
-        return F.when((F.size(seen) > 0) & (F.get(seen, F.size(seen) - 1)["end"] >= x["first"]),
-                      F.concat(F.slice(seen, 1, F.size(seen) - 1), F.array(grown))).otherwise(F.array_append(seen, x))
-
-    whole = F.aggregate("spans", F.array().cast("array<struct<first:int,end:int>>"), join)
-    merged = spans.select("doc_id", "kept", whole.alias("spans"))
-    # A suffix near a passage's edge may be kept in some documents only, and then knows no
-    # earlier one; what another suffix of the same stretch has found counts.
-    gone = merged.where(~F.col("kept")).select("doc_id", F.col("spans").alias("gone"))
-    clear = F.filter("spans", lambda s: ~F.col("kept") | F.col("gone").isNull() | ~F.exists(
-        "gone", lambda g: (g["first"] < s["end"]) & (s["first"] < g["end"])))
-    return merged.join(gone, "doc_id", "left").select("doc_id", "kept", F.inline(clear)).select("doc_id", "first", "end", "kept")
+    by = ("start", "doc_id", "at")
+    ordered = anchored_windows(docs, min_words, anchor).repartitionByRange(*by).sortWithinPartitions(*by)
+    compared = scratch.keep(ordered.mapInArrow(
+        _find_copies(min_words), f"doc_id {id_type}, first int, end int, kept boolean, window long, copies long"))
+
+    # At most a few rows per range of rows have the same window.
+    same = Window.partitionBy("window")
+    unsure = compared.where("window is not null").withColumn("owner", F.min(F.struct("doc_id", "first")).over(same))
+    own = (F.col("doc_id") == F.col("owner.doc_id")) & (F.col("first") - F.col("owner.first") < min_words)
+    settled = unsure.withColumn("copies", F.sum("copies").over(same)).where("copies > 1").withColumn("kept", own)
+    found = compared.where("window is null").select("doc_id", "first", "end", "kept").union(settled.select("doc_id", "first", "end", "kept"))
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end", "kept")).alias("spans"))
+    return spans.mapInArrow(_join_stretches, f"doc_id {id_type}, first int, end int, kept boolean")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
