@@ -125,6 +125,14 @@ def test_every_cut_word_stays_in_an_earlier_place(spark):
     assert cut == {0: passage, 1: before, 2: [], 3: ["ha"] * 50}
 
 
+def test_passages_that_end_in_a_frequent_phrase_are_found(spark):
+    phrase, n = prose(5, 20), 120
+    pairs = [prose(3000 + i, 30) + prose(2000 + i % n, 35) + phrase + prose(4000 + i, 30) for i in range(2 * n)]
+    others = [prose(5000 + i, 60) + phrase + prose(6000 + i, 30) for i in range(300)]
+    rows = repeated_passages.repeated_passages(docs(spark, [" ".join(t) for t in pairs + others])).collect()
+    assert {(r.doc_id, r.first, r.end, r.kept) for r in rows} == {(i, 30, 85, i < n) for i in range(2 * n)}
+
+
 def test_pipeline_stages(spark, sf001):
     tables = spark.read.parquet(f"{sf001}/documents.parquet").limit(200)
     current, counts = tables, []

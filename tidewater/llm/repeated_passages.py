@@ -32,10 +32,14 @@ ANCHOR_WORDS = 8
 
 
 def _smallest_in_windows(values: np.ndarray, size: int) -> np.ndarray:
-    """Place of the smallest value in each window of ``size``, the leftmost of equal ones."""
+    """Place of the smallest value in each window of ``size``, the leftmost of equal ones.
+
+    Values count by their upper 32 bits, however many there are, so that equal windows
+    have the same place in any company.
+    """
     if len(values) < size:
         return np.zeros(0, np.int64)
-    places = np.uint64(len(values).bit_length())
+    places = np.uint64(32)
     low = (values >> places << places) | np.arange(len(values), dtype=np.uint64)
     width = 1
     while 2 * width <= size:
