@@ -48,6 +48,15 @@ def test_scores_of_documents(spark):
     assert language_model.score_documents(rows.limit(0)).count() == 0
 
 
+def test_the_network_learns_from_all_training_documents(spark, monkeypatch):
+    # Made-up texts in which each word tells the next; the network's start sees only two of them.
+    monkeypatch.setattr(language_model, "TRAIN_DOCUMENTS", 2)
+    begins = np.random.default_rng(2).integers(0, 200, 3000)
+    rows = spark.createDataFrame([(i, " ".join(f"w{(b + k) % 200}" for k in range(40))) for i, b in enumerate(begins.tolist())], "doc_id long, text string")
+    held_out = language_model.score_documents(rows).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held_out[0] > 0.8 * held_out[1]
+
+
 def test_a_text_scores_the_same_in_any_company():
     net = language_model.Network(np.arange(1.0, 30.0))
     texts = [np.arange(n, dtype=np.int32) % 29 for n in (1, 5, 200, 33)]

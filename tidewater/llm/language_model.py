@@ -5,6 +5,10 @@ its state from window to window, so a document is scored whole however long it i
 output is factored: first a class of words of similar frequency, then the word within
 its class, which costs far less than a softmax over the vocabulary.
 
+Training starts from a few documents in one task. Then all tasks learn from their own
+documents side by side, and their weights are averaged after each round, until every
+training document has been read.
+
 Words outside the network's vocabulary share one symbol. Given that symbol, a word's
 probability follows from its count in the whole corpus, with one more kind of word for
 those never seen; so the model is a proper distribution over the same events as the
@@ -14,10 +18,12 @@ count-based score beside it, and the two can be compared.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +35,14 @@ VOCABULARY = 12_000
 LOOKUP_WORDS = 200_000
 HIDDEN = 32
 CLASSES = 100
-#: The network learns from at most so many documents, for so many windows in all.
+#: The network starts from at most so many documents, for so many windows in all.
 TRAIN_DOCUMENTS = 4_000
 WINDOWS = 1_000
+#: All training documents are then read once, in so many rounds, and so many symbols at a time.
+ROUNDS = 2
+BLOCK_SYMBOLS = 1 << 20
+#: Weights travel to their average in pieces of so many numbers.
+PIECE = 1 << 16
 LANES, STEPS = 64, 20
 SCORE_LANES, SCORE_STEPS = 512, 32
 RATE = 0.1
@@ -112,15 +123,16 @@ class Network:
                 back[rows] += error @ w["words"][low:high]
         return score, back
 
-    def gradients(self, symbols: np.ndarray, fresh: np.ndarray, targets: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
+    def gradients(self, symbols: np.ndarray, fresh: np.ndarray, targets: np.ndarray, h: np.ndarray, there: np.ndarray | None = None) -> tuple[dict, np.ndarray]:
         """Gradients of one window by back-propagation to its start, and the state at its end.
 
-        Those of ``inputs`` are given for the symbols in ``rows`` alone.
+        Only targets that are ``there`` count, all by default. Gradients of ``inputs`` are
+        given for the symbols in ``rows`` alone.
         """
         w, n, kept, grads = self.weights, self.hidden, [], {}
         states = self.forward(symbols, fresh, h, kept)
-        _, back = self.predict(states.reshape(-1, n), targets.ravel(), grads)
-        back = back.reshape(states.shape)
+        there, back = np.ones(symbols.shape, bool) if there is None else there, np.zeros_like(states)
+        _, back[there] = self.predict(states[there], targets[there], grads)
         inputs, grads["state"], later = np.empty((*symbols.shape, 3 * n), np.float32), np.zeros_like(w["state"]), 0.0
         for t in range(len(symbols) - 1, -1, -1):
             before, gates, new, u = kept[t]
@@ -138,8 +150,8 @@ class Network:
         return grads, states[-1]
 
 
-def lanes_of(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lay texts one behind the other on lanes of about equal length, the longest first.
+def lanes_of(texts: list[np.ndarray], lanes: int, rng: np.random.Generator | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lay texts one behind the other on lanes of about equal length, the longest first or shuffled by ``rng``.
 
     Returns inputs, starts of texts, targets and each target's text (-1 where a lane has
     ended), all ``(steps, lanes)``. A text's first input is the end symbol.
@@ -153,6 +165,8 @@ def lanes_of(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarra
     shape = (int(filled.max()), len(held))
     inputs, targets, fresh, owner = np.zeros(shape, np.int32), np.zeros(shape, np.int32), np.zeros(shape, bool), np.full(shape, -1, np.int32)
     for lane, own in enumerate(held):
+        if rng is not None:
+            rng.shuffle(own)
         at = 0
         for i in own:
             end = at + len(texts[i])
@@ -162,25 +176,83 @@ def lanes_of(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarra
     return inputs, fresh, targets, owner
 
 
-def train(texts: list[np.ndarray], counts: np.ndarray, windows: int = WINDOWS) -> Network:
-    """Fit a network to texts of symbols, window by window, from the start again as often as needed."""
-    network = Network(counts)
+def train(network: Network, seen: dict[str, np.ndarray], texts: list[np.ndarray], windows: int | None = None) -> None:
+    """Fit a network to texts of symbols, window by window: once to their end, or for ``windows`` in all.
+
+    ``seen`` sums up the squares of past gradients, by which each weight's steps get smaller.
+    """
+    # A very long text is read in parts, so that no lane is much longer than the others.
+    longest = BLOCK_SYMBOLS // LANES
+    texts = [t[i : i + longest] for t in texts for i in range(0, len(t), longest)]
     if not texts:
-        return network
-    inputs, fresh, targets, owner = lanes_of(texts, LANES)
-    seen = {k: np.full_like(v, 1e-6) for k, v in network.weights.items()}
-    h, at = np.zeros((inputs.shape[1], network.hidden), np.float32), 0
-    for _ in range(windows):
+        return
+    inputs, fresh, targets, owner = lanes_of(texts, LANES, np.random.default_rng(len(texts)))
+    h, begins = np.zeros((inputs.shape[1], network.hidden), np.float32), range(0, len(inputs), STEPS)
+    for at in islice(cycle(begins), windows or len(begins)):
         part = slice(at, at + STEPS)
-        grads, h = network.gradients(inputs[part], fresh[part], targets[part], h)
+        there = owner[part] >= 0
+        going = np.flatnonzero(there.any(0))
+        grads, h[going] = network.gradients(inputs[part, going], fresh[part, going], targets[part, going], h[going], there[:, going])
         rows = grads.pop("rows")
         for name, g in grads.items():
             own = rows if name == "inputs" else slice(None)
-            g /= len(h)
+            g /= len(going)
             seen[name][own] += g * g
             network.weights[name][own] -= RATE * g / np.sqrt(seen[name][own])
-        # Lanes end within a few steps of each other; what follows the shortest is not read.
-        at = at + STEPS if at + 2 * STEPS <= len(inputs) and (owner[at + 2 * STEPS - 1] >= 0).all() else 0
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Means of equal pieces of weights, each counted by the symbols it was learned from."""
+    sums: dict[tuple, np.ndarray] = {}
+    totals: Counter = Counter()
+    for b in batches:
+        for kind, name, piece, n, data in zip(*(c.to_pylist() for c in b.columns)):
+            key = kind, name, piece
+            sums[key] = sums.get(key, 0.0) + np.frombuffer(data, np.float32) * float(n)
+            totals[key] += n
+    rows = [(*k, totals[k], (v / totals[k]).astype(np.float32).tobytes()) for k, v in sums.items()]
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["kind", "name", "piece", "n", "data"])
+
+
+def fit(training: DataFrame, symbol_counts: np.ndarray, encode: Callable[[str], np.ndarray]) -> Network:
+    """A network that has learned from the ``text`` of all rows, which ``encode`` turns into symbols."""
+    sc, schema = training.sparkSession.sparkContext, "kind long, name string, piece long, n long, data binary"
+    network = Network(symbol_counts)
+    state = network.weights, {k: np.full_like(v, 1e-6) for k, v in network.weights.items()}
+
+    def learner(shared: Broadcast, windows: int | None) -> Callable:
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, n, held, size = Network(symbol_counts), 0, [], 0
+            own.weights, seen = ({k: v.copy() for k, v in part.items()} for part in shared.value)
+            for b in batches:
+                for text in b.column("text").to_pylist():
+                    held.append(encode(text))
+                    n, size = n + len(held[-1]), size + len(held[-1])
+                    if size >= BLOCK_SYMBOLS and windows is None:
+                        train(own, seen, held)
+                        held, size = [], 0
+            train(own, seen, held, windows)
+            for kind, part in enumerate((own.weights, seen) if n else ()):
+                for name, v in part.items():
+                    pieces = [v.ravel()[i : i + PIECE].tobytes() for i in range(0, v.size, PIECE)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in ([kind] * len(pieces), [name] * len(pieces), range(len(pieces)), [n] * len(pieces), pieces)],
+                        ["kind", "name", "piece", "n", "data"],
+                    )
+
+        return learn
+
+    start = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS).select("text").coalesce(1)
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
+    for texts, windows in [(start, WINDOWS), *((training.where(turn == k).select("text"), None) for k in range(ROUNDS))]:
+        shared = sc.broadcast(state)
+        learned = texts.mapInArrow(learner(shared, windows), schema)
+        found = learned.repartition("kind", "name", "piece").mapInArrow(_average, schema).collect()
+        for kind, name in {(r.kind, r.name) for r in found}:
+            pieces = sorted((r.piece, r.data) for r in found if (r.kind, r.name) == (kind, name))
+            state[kind][name] = np.frombuffer(b"".join(data for _, data in pieces), np.float32).reshape(state[kind][name].shape)
+        shared.unpersist()
     return network
 
 
@@ -248,15 +320,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def symbols_of(words: list[bytes], table: dict[bytes, int]) -> np.ndarray:
         return np.array([*map(table.get, words, [1] * len(words)), 0], np.int32)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = [symbols_of(words_of(t), symbols) for b in batches for t in b.column("text").to_pylist()]
-        weights = train(read, symbol_counts).weights
-        yield pa.RecordBatch.from_arrays([pa.array(weights), pa.array([v.tobytes() for v in weights.values()])], ["name", "data"])
-
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS).select("text").coalesce(1)
-    network = Network(symbol_counts)
-    for r in sample.mapInArrow(learn, "name string, data binary").collect():
-        network.weights[r.name] = np.frombuffer(r.data, np.float32).reshape(network.weights[r.name].shape)
+    network = fit(training, symbol_counts, lambda text: symbols_of(words_of(text), symbols))
     shared = spark.sparkContext.broadcast((network, symbols, {w: np.log10(n + 1.0) for w, n in frequent}))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
