@@ -80,7 +80,9 @@ class Aligner:
         # All texts lie one after another, so a byte position belongs to one text.
         ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
         stops = np.append(0, ends_a)[np.cumsum(n_a)]
-        cuts, parts = np.intersect1d(ends_a, ends_b, assume_unique=True), np.union1d(ends_a, ends_b)
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        shared = np.append(ends[1:] == ends[:-1], False)
+        cuts, parts = ends[shared], ends[~shared]
         n_groups, n_links = (np.diff(np.searchsorted(at, stops, "right"), prepend=0) for at in (cuts, parts))
 
         # Both sides can only change at a part's end, so each part is one link.
