@@ -47,6 +47,18 @@ def test_counts_of_documents(spark):
     assert token_counts.count_tokens(odd_docs(spark).limit(0), path).count() == 0
 
 
+def test_long_runs_without_spaces(spark):
+    path = vocabulary_file("piece_bpe_32k.model")
+    library, runs = sentencepiece.SentencePieceProcessor(model_file=path), ["日本語の文章です。", "😀", "~!", "ab", "a)"]
+    texts = [before + run * (100_000 // len(run)) for run in runs for before in ("", "  ", "\n", "x  ")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path).collect()}
+    assert counted == {i: len(library.encode(t)) for i, t in enumerate(texts)}
+    counter, text = token_counts.PrefixCounter(path), "x  " + "日本~!" * 2000
+    counts = counter.prefix_counts(text)
+    assert [counts[i] for i in range(0, len(text) + 1, 997)] == [len(library.encode(text[:i])) for i in range(0, len(text) + 1, 997)]
+
+
 def test_word_encoding_is_the_library_s(spark):
     path = vocabulary_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -49,6 +49,7 @@ class PrefixCounter:
         #: Neighbouring characters that a piece can hold; between any others a token always ends.
         self.touching = {p[i : i + 2] for p in self.scores for i in range(len(p) - 1)}
         self._words = WordMemo(self._count_word)
+        self._alone = WordMemo(lambda word: self.word_table(word)[1][-1])
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best neighbours, leftmost first."""
@@ -69,15 +70,17 @@ class PrefixCounter:
         fits = self._apart[left, right] = self.merge("".join(parts)) == parts
         return fits
 
-    def word_counts(self, word: str) -> list[int]:
+    def word_table(self, word: str) -> tuple[list[int], list[bool]]:
         """Token counts of all prefixes of a word with the space before it, the lone space first.
 
-        A word that starts with a line break has no such space; its table starts at 0.
+        Also tells for each prefix whether that space is a token of its own. A word that
+        starts with a line break has no such space; its table starts at 0.
         """
         text = word if word[:1] == "\n" else SPACE + word
         size, begins, apart = len(text), self.begins, self._apart
         last: list = [None] * (size + 1)
         counts = [0] * (size + 1)
+        alone = [False] * (size + 1)
         for start in range(size):
             before, tokens = last[start], counts[start] + 1
             for end in range(start + 1, size + 1):
@@ -86,17 +89,23 @@ class PrefixCounter:
                 if whole is None:
                     if end == start + 1:
                         last[end], counts[end] = piece, tokens - 1 + len(piece.encode())
+                        alone[end] = alone[start]
                     break
                 if whole and last[end] is None:
                     fits = apart.get((before, piece))
                     if fits if fits is not None else self.stay_apart(before, piece):
                         last[end], counts[end] = piece, tokens
-        return counts if word[:1] == "\n" else counts[1:]
+                        alone[end] = alone[start] if start else piece == SPACE
+        skip = word[:1] != "\n"
+        return counts[skip:], alone[skip:]
 
     def _count_word(self, word: str) -> int:
-        if len(word) > 1 and word[-2:] not in self.touching and word[:-1] != "\n":
-            return self._words[word[:-1]] + (1 if word[-1] in self.scores else len(word[-1].encode()))
-        return self.word_counts(word)[-1]
+        # Trailing characters that no piece holds together with the one before are tokens of their own.
+        end, alone = len(word), 0
+        while end > 1 and word[end - 2 : end] not in self.touching and (end > 2 or word[0] != "\n"):
+            end -= 1
+            alone += 1 if word[end] in self.scores else len(word[end].encode())
+        return alone + (self._words[word[:end]] if alone else self.word_table(word)[0][-1])
 
     def space_run(self, n: int) -> int:
         """Tokens of ``n`` spaces that no word follows: merged from the left as far as pieces reach."""
@@ -117,15 +126,11 @@ class PrefixCounter:
         """The words of a text, split at its spaces and before its line breaks."""
         return text.replace(SPACE, " ").replace("\n", " \n").split(" ")
 
-    def _after_spaces(self, run: int, tokens: int, word: str) -> int:
-        """Tokens of ``run`` spaces and (a prefix of) ``word``, for which its own table says ``tokens``."""
+    def _after_spaces(self, run: int, tokens: int, alone: bool) -> int:
+        """Tokens of ``run`` spaces and (a prefix of) a word, for which its own table says ``tokens`` and ``alone``."""
         if run == 1:
             return tokens
-        if word[0] == "\n":
-            return self.space_run(run - 1) + tokens
-        if self.merge(SPACE + word)[0] != SPACE:
-            return self.space_run(run - 1) + tokens
-        return self.space_run(run) + tokens - 1
+        return self.space_run(run) + tokens - 1 if alone else self.space_run(run - 1) + tokens
 
     def count(self, text: str) -> int:
         """Tokens of the whole text."""
@@ -138,7 +143,7 @@ class PrefixCounter:
         for word in words:
             run += 1
             if word:
-                total += self._words[word] if run == 1 else self._after_spaces(run, self._words[word], word)
+                total += self._words[word] if run == 1 else self._after_spaces(run, self._words[word], self._alone[word])
                 run = 0
         return total + self.space_run(run)
 
@@ -149,8 +154,8 @@ class PrefixCounter:
             run += 1
             if i and word[:1] != "\n":
                 counts.append(done + self.space_run(run))
-            table = self.word_counts(word)
-            counts += [done + self._after_spaces(run, t, word[:n]) for n, t in enumerate(table[1:], 1)]
+            tokens, alone = self.word_table(word)
+            counts += [done + self._after_spaces(run, t, a) for t, a in zip(tokens[1:], alone[1:])]
             if word:
                 done, run = counts[-1], 0
         return counts
