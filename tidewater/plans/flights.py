@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.paths import shortest_paths
 from tidewater.operators.ranking import top_k, top_k_per_group
 from tidewater.sources.tables import read_table
 
@@ -120,6 +121,25 @@ def flight_two_hop_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.join(onward, "via", "left").select("src", "via", "dst")
 
 
+def shortest_air_routes_from(flights: DataFrame, origin: str = "LAX") -> DataFrame:
+    """The shortest route from ``origin`` to every airport that flights connect to it.
+
+    A leg is as long as the shortest positive distance given for its pair of airports.
+    Of equally long routes one with the fewest flights is returned.
+    """
+    legs = flights.where("distance > 0 AND origin_airport IS NOT NULL AND destination_airport IS NOT NULL").groupBy(
+        F.col("origin_airport").alias("src"), F.col("destination_airport").alias("dst")
+    ).agg(F.min("distance").alias("length"))
+    return shortest_paths(legs, origin).select(
+        F.col("node").alias("airport"), F.col("length").alias("miles"), F.col("hops").alias("n_flights"), F.col("path").alias("route")
+    )
+
+
+def shortest_air_routes(spark: SparkSession, data_dir: str, origin: str = "LAX") -> DataFrame:
+    """Shortest routes by air, over any number of stops and ignoring times."""
+    return shortest_air_routes_from(read_table(spark, data_dir, "flights"), origin)
+
+
 def route_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, cancellations and mean departure delay per directed route."""
     return (

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import pearson
+from tidewater.operators.forest import find_roots
 from tidewater.operators.graph import reach_bounds, two_hop_pairs
+from tidewater.operators.influence import page_rank
 from tidewater.operators.ranking import top_k
 from tidewater.operators.similarity import top_jaccard_pairs
+from tidewater.operators.suggestions import suggest_links
 from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
@@ -157,8 +160,75 @@ def similar_posts_top(
     )
 
 
+def discussion_threads_from(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Size, people, depth and latest comment of the whole discussion under each post.
+
+    A comment hangs on the post it answers, else on the comment it answers. Comments
+    whose chain of answers never reaches a post in ``posts`` belong to no discussion.
+    Comments are first summed up per post and author, so a post with very many of them
+    is combined where they are stored.
+    """
+    links = comments.select(
+        F.col("comment_id").alias("node"), F.col("reply_of_comment").alias("parent"), F.col("reply_of_post").alias("root")
+    )
+    roots = find_roots(links).select(F.col("node").alias("comment_id"), F.col("root").alias("post_id"), "depth")
+    placed = comments.select("comment_id", "person_id", "creation_date").join(roots, "comment_id")
+    by_author = placed.groupBy("post_id", "person_id").agg(
+        F.count("*").alias("n"), F.max("depth").alias("depth"), F.max("creation_date").alias("latest")
+    )
+    threads = by_author.groupBy("post_id").agg(
+        F.sum("n").alias("n_comments"), F.count("person_id").alias("n_people"),
+        F.max("depth").alias("max_depth"), F.max("latest").alias("last_comment"),
+    )
+    return posts.select("post_id").join(threads, "post_id", "left").fillna(0, ["n_comments", "n_people", "max_depth"])
+
+
+def discussion_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post with its whole discussion, replies to replies included."""
+    return discussion_threads_from(*_tables(spark, data_dir, "posts", "comments"))
+
+
+def friendships(knows: DataFrame) -> DataFrame:
+    """Distinct edges ``(src, dst)`` between different people."""
+    return friend_edges(knows).where("src != dst")
+
+
+def person_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """Everyone's PageRank in the friendship graph; the scores sum to 1."""
+    (knows,) = _tables(spark, data_dir, "knows")
+    return page_rank(friendships(knows), damping).withColumnRenamed("node", "person_id")
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each person the ``k`` people they share most friends with and don't have as friends yet."""
+    (knows,) = _tables(spark, data_dir, "knows")
+    return suggest_links(friendships(knows), k).select(
+        F.col("src").alias("person_id"), F.col("dst").alias("suggested_id"), F.col("shared").alias("shared_friends"), "rank"
+    )
+
+
 # ------------------------------------------------------------- expected-result SQL
 
+DISCUSSION_THREADS_SQL = """
+WITH RECURSIVE t AS (
+  SELECT comment_id, reply_of_post AS post_id, 1 AS depth, person_id, creation_date
+  FROM comments WHERE reply_of_post IN (SELECT post_id FROM posts)
+  UNION ALL
+  SELECT c.comment_id, t.post_id, t.depth + 1, c.person_id, c.creation_date
+  FROM comments c JOIN t ON c.reply_of_comment = t.comment_id WHERE c.reply_of_post IS NULL)
+SELECT p.post_id, count(t.comment_id) AS n_comments, count(DISTINCT t.person_id) AS n_people,
+  coalesce(max(t.depth), 0) AS max_depth, max(t.creation_date) AS last_comment
+FROM posts p LEFT JOIN t USING (post_id) GROUP BY p.post_id
+"""
+
+FRIEND_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT person1_id AS s, person2_id AS d FROM knows WHERE person1_id <> person2_id),
+c AS (SELECT a.s, b.d, count(*) AS shared FROM e a JOIN e b ON a.d = b.s WHERE a.s <> b.d GROUP BY 1, 2)
+SELECT s AS person_id, d AS suggested_id, shared AS shared_friends,
+  row_number() OVER (PARTITION BY s ORDER BY shared DESC, d) AS rank
+FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.s = c.s AND e.d = c.d) QUALIFY rank <= 10
+"""
+
 PERSON_ACTIVITY_UNION_SQL = """
 SELECT person_id, 'post' AS kind, post_id AS object_id, creation_date FROM posts
 UNION ALL SELECT person_id, 'comment', comment_id, creation_date FROM comments

@@ -7,11 +7,14 @@ suffix reads the tables from a data folder and is what a scheduler calls.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import pearson, present, stable_uniform
 from tidewater.operators.ranking import top_k
+from tidewater.operators.sessions import sessions
 from tidewater.sources.sinks import write_table, write_text_lines
 from tidewater.sources.tables import read_table, read_table_with_row_key
 from tidewater.sources.trips import (
@@ -151,6 +154,32 @@ def distinct_trip_rows(spark: SparkSession, data_dir: str, output_path: str | No
     return result
 
 
+# --------------------------------------------------------------------------- shifts
+
+SHIFT_GAP = timedelta(hours=4)
+
+
+def driver_shifts_from(trips: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
+    """Work shifts of each driver: their clean trips, cut where a pickup follows the latest dropoff by more than ``gap``.
+
+    Exact repeats of a trip count once; trips that end before they begin are left
+    out. Trips may overlap and be in any taxi.
+    """
+    driven = clean_trips(trips.select(*TRIP_COLUMNS)).where("hack_license IS NOT NULL AND dropoff_datetime >= pickup_datetime")
+    spans = driven.dropDuplicates().select(
+        "hack_license", F.col("pickup_datetime").alias("start"), F.col("dropoff_datetime").alias("end"),
+        F.lit(1).cast("bigint").alias("n_trips"), F.col("trip_time_in_secs").alias("occupied_secs"), F.col("total_amount").alias("earned"),
+    )
+    return sessions(spans, ["hack_license"], gap).select(
+        "hack_license", F.col("start").alias("shift_start"), F.col("end").alias("shift_end"), "n_trips", "occupied_secs", "earned"
+    )
+
+
+def driver_shifts(spark: SparkSession, data_dir: str, gap: timedelta = SHIFT_GAP) -> DataFrame:
+    """Each driver's shifts with their length, trips, occupied time and earnings."""
+    return driver_shifts_from(read_table(spark, data_dir, "taxi_trips"), gap)
+
+
 # ---------------------------------------------------------------------- statistics
 
 # The stand-in fare rule: a 2.50 flag drop plus 2.50 per mile.
@@ -293,6 +322,22 @@ WHERE trip_time_in_secs BETWEEN 120 AND 3600 AND NOT isnan(fare_amount) AND fare
   AND NOT isnan(tolls_amount) AND tolls_amount >= 3
 """
 
+DRIVER_SHIFTS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT * FROM taxi_trips
+  WHERE hack_license IS NOT NULL AND dropoff_datetime >= pickup_datetime AND {CLEAN_TRIPS_SQL}),
+b AS (
+  SELECT *, coalesce(pickup_datetime > max(dropoff_datetime) OVER (
+    PARTITION BY hack_license ORDER BY pickup_datetime, dropoff_datetime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  ) + INTERVAL 4 HOUR, true) AS begins, row_number() OVER () AS place FROM t),
+s AS (
+  SELECT *, sum(begins::INT) OVER (
+    PARTITION BY hack_license ORDER BY pickup_datetime, dropoff_datetime, begins DESC, place ROWS UNBOUNDED PRECEDING) AS shift FROM b)
+SELECT hack_license, min(pickup_datetime) AS shift_start, max(dropoff_datetime) AS shift_end, count(*) AS n_trips,
+  sum(trip_time_in_secs) AS occupied_secs, sum(total_amount) AS earned
+FROM s GROUP BY hack_license, shift
+"""
+
 DISTINCT_TRIP_ROWS_SQL = "SELECT DISTINCT * FROM taxi_trips"
 
 FARE_RULE_ERRORS_SQL = f"""
