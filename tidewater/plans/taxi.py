@@ -230,22 +230,10 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: list[str])
     return df.where(stable_uniform(seed, *key) < F.lit(float(fraction)))
 
 
-SAMPLE_COLUMNS = [
-    "medallion", "hack_license", "pickup_datetime", "trip_time_in_secs", "trip_distance", "fare_amount",
-    "total_amount",
-]
-
-
-def trip_bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7,
-                          columns: list[str] | None = None) -> DataFrame:
-    """A repeatable Bernoulli sample of stored trips, keyed by each row's storage position.
-
-    Returns the identifying and money columns by default; pass ``columns=TRIP_COLUMNS``
-    for whole rows.
-    """
+def trip_bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A repeatable Bernoulli sample of whole stored trips, keyed by each row's storage position."""
     trips = read_table_with_row_key(spark, data_dir, "taxi_trips")
-    keep = SAMPLE_COLUMNS if columns is None else columns
-    return bernoulli_sample(trips, fraction, seed, ["_row_file", "_row_index"]).select(*keep)
+    return bernoulli_sample(trips, fraction, seed, ["_row_file", "_row_index"]).select(*TRIP_COLUMNS)
 
 
 def split_label(weights: tuple[float, float], seed: int, key: list[str]) -> Column:
@@ -359,9 +347,9 @@ FROM taxi_trips WHERE medallion IS NOT NULL AND {CLEAN_TRIPS_SQL}
 GROUP BY medallion
 """
 
-_TRIP_FIELDS_SQL = """
+TRIP_FIELDS_SQL = """
 WITH f AS (
-  SELECT line_id, list_transform(string_split(line, ','), lambda x: trim(x, ' ' || chr(9) || chr(13) || chr(10))) AS fs
+  SELECT line_id, list_transform(string_split(line, ','), lambda x: trim(x, ' ' || chr(13))) AS fs
   FROM trip_lines
 ), n AS (
   SELECT line_id, fs, len(fs) AS nf,
@@ -382,7 +370,7 @@ WITH f AS (
 )
 """
 
-TRIP_LINE_PARSE_SQL = _TRIP_FIELDS_SQL + """
+TRIP_LINE_PARSE_SQL = TRIP_FIELDS_SQL + """
 SELECT line_id, fs[1] AS medallion, fs[2] AS hack_license, CAST(trunc(secs) AS BIGINT) AS trip_time_in_secs,
   dist AS trip_distance, fare AS fare_amount,
   CASE WHEN isfinite(surcharge) THEN surcharge END AS surcharge,
@@ -390,4 +378,4 @@ SELECT line_id, fs[1] AS medallion, fs[2] AS hack_license, CAST(trunc(secs) AS B
 FROM c WHERE reason IS NULL
 """
 
-TRIP_LINE_REJECTS_SQL = _TRIP_FIELDS_SQL + "SELECT line_id, reason FROM c WHERE reason IS NOT NULL"
+TRIP_LINE_REJECTS_SQL = TRIP_FIELDS_SQL + "SELECT line_id, reason FROM c WHERE reason IS NOT NULL"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,8 +46,9 @@ _SECS, _DIST, _FARE, _SURCHARGE, _TOLLS, _TOTAL = (
     )
 )
 
-# Characters stripped from both ends of every field: spaces, tabs and line ends.
-_PAD = " \t\r\n"
+# Characters stripped from both ends of every field: spaces and carriage returns.
+_PAD = " \r"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def classify_trip_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -90,6 +91,21 @@ def classify_trip_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+def typed_trip_columns(fields: str) -> list[Column]:
+    """All trip columns in their types from an array of trimmed fields; null where a field cannot be read."""
+    columns = []
+    for i, field in enumerate(TRIP_SCHEMA.fields, 1):
+        text = F.try_element_at(fields, F.lit(i))
+        if isinstance(field.dataType, T.TimestampNTZType):
+            value = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+        elif isinstance(field.dataType, T.StringType):
+            value = text
+        else:
+            value = finite_number(text).try_cast(field.dataType)
+        columns.append(value.alias(field.name))
+    return columns
+
+
 def accepted_trip_lines(classified: DataFrame) -> DataFrame:
     """Typed trips from the accepted lines of :func:`classify_trip_lines`."""
     f = F.col("fields")
