@@ -21,6 +21,7 @@ from tidewater.operators.text import (
     document_frequency,
     inverse_document_frequency,
     nearest,
+    nearest_documents,
     rank_vocabulary,
     term_frequency,
     tfidf_rows,
@@ -255,18 +256,14 @@ def knn_doc_search(spark: SparkSession, data_dir: str, k: int = 10, size: int =
     from the stored vectors, so the corpus text is parsed only once.
     """
     unit, weights, vocab, idf = unit_tfidf(documents(spark, data_dir), size)
-    ids = weights.select("line_id", "doc_id", "corpus").distinct()
+    ids = materialize(weights.select("line_id", "doc_id", "corpus").distinct())
     if queries is None:
         q = unit.join(ids.where(F.col("corpus") == "test").select("line_id"), "line_id", "left_semi")
         q = q.withColumnRenamed("line_id", "query_id")
-        exclude_self = True
+        best = nearest_documents(q, unit, k)
     else:
-        q = query_vectors(queries, vocab, idf)
-        exclude_self = False
-    scores = cosine_scores(q, unit, "query_id", "line_id")
-    if exclude_self:
-        scores = scores.where("query_id != line_id")
-    best = nearest(scores, "query_id", k, [F.asc("line_id")])
+        scores = cosine_scores(query_vectors(queries, vocab, idf), unit, "query_id", "line_id")
+        best = nearest(scores, "query_id", k, [F.asc("line_id")])
     return best.join(ids.select("line_id", "doc_id"), "line_id").select(
         "query_id", "line_id", "doc_id", "score", "rank"
     )
