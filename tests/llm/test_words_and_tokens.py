@@ -81,8 +81,8 @@ def test_lexicon_finds_its_words_and_shares_endings(tmp_path):
 
 
 def test_packing_places_every_token_once(spark):
-    path = vocabulary_file("byte_bpe_50k.json")
-    library, by_doc, by_sequence = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
+    path = vocabulary_file("byte_bpe_50k.tiktoken")
+    library, by_doc, by_sequence = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json")), defaultdict(list), defaultdict(list)
     rows = packing.pack(odd_docs(spark), path).collect()
     for r in rows:
         by_doc[r.doc_id].append(r)

@@ -20,92 +20,44 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tidewater.llm.texts import WordMemo, doc_texts, vocabulary_file
+from tidewater.llm.byte_tokens import END_OF_TEXT, byte_encoding, read_ranks
+from tidewater.llm.texts import doc_texts, vocabulary_file
 from tidewater.session import Scratch
 from tidewater.sources import read_table
 
 SEQUENCE = 1024
 END_ID = 2
 FIT_STEPS = 200
-LEARN_TEXTS = 500
-LEARN_WORDS = 1000
-
-
-class ByteEncoder:
-    """Ids of whole texts under a byte-level BPE tokenizer, as little-endian 32-bit numbers.
-
-    A space before a visible character always starts a new token there, so a text is
-    the sequence of its words with their leading spaces, and each distinct word is
-    encoded once. Texts with special tokens or other runs of spaces are encoded whole.
-    """
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        # The vocabulary writes a space as this letter.
-        self.begins_word = np.array([n is not None and n.startswith("\u0120") for n in names])
-        self.words = WordMemo(lambda w: self._encode(" " + w))
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, texts: list[list[str]]) -> None:
-        """Encode the new words of many texts in a few calls, cut where a token begins with a space."""
-        wanted = set().union(*texts)
-        new = list(wanted - self.words.keys())
-        if len(new) + len(self.words) > self.words.limit:
-            self.words.clear()
-            new = list(wanted)
-        for at in range(0, len(new), LEARN_WORDS):
-            words = new[at : at + LEARN_WORDS]
-            ids = self._encode(" " + " ".join(words))
-            cuts = (4 * np.flatnonzero(self.begins_word[np.frombuffer(ids, "<u4")])).tolist() + [len(ids)]
-            for word, begin, end in zip(words, cuts[:-1], cuts[1:], strict=True):
-                self.words[word] = ids[begin:end]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._words(t) for t in texts]
-        self._learn([words[1:] for words in split if words])
-        return [
-            self._encode(words[0]) + b"".join(map(self.words.__getitem__, words[1:])) if words else self._encode(text)
-            for text, words in zip(texts, split)
-        ]
-
-    def _words(self, text: str) -> list[str] | None:
-        """The text split at its spaces, or nothing where it has to be encoded whole."""
-        words = text.split(" ")
-        whole = "" in words[1:] or any(s in text for s in self.specials) or any(w[0].isspace() for w in words[1:])
-        return None if whole else words
 
 
 @lru_cache(maxsize=1)
-def byte_encoder(path: str) -> ByteEncoder:
-    """One encoder per worker process: later tasks find the words of earlier ones."""
-    return ByteEncoder(path)
+def byte_encoder(path: str) -> tiktoken.Encoding:
+    """One encoder per worker process."""
+    return byte_encoding(read_ranks(path), END_OF_TEXT)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_path: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Every document's ids and an end id, cut into pieces of at most ``size``.
 
     Returns ``(doc_id, piece, start, length, ids_crc32, task, place)``: only a
     document's first piece may be shorter than ``size`` if it has several, and ``place``
-    numbers the pieces of one length within one task. A null text is empty.
+    numbers the pieces of one length within one task. A null text is empty; the string of
+    the special token is that token.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = byte_encoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, task = byte_encoder(ranks_path), TaskContext.get().partitionId()
         seen = [0] * (size + 1)
-        for b in (b.slice(at, LEARN_TEXTS) for b in batches for at in range(0, b.num_rows, LEARN_TEXTS)):
+        for b in batches:
             rows, pieces, starts, lengths, sums, places = [], [], [], [], [], []
-            for row, ids in enumerate(encoder.encode(b.column("text").to_pylist())):
-                ids += end
+            for row, text in enumerate(b.column("text").to_pylist()):
+                ids = encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 begin = 0
                 for piece in range(-(-total // size)):
@@ -217,14 +169,14 @@ def plan(histogram: np.ndarray, size: int = SEQUENCE) -> list[tuple[tuple[int, .
     return chosen + pack_rest(left, size)
 
 
-def pack(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Each piece of each document with the sequence that holds it and its offset there.
 
     Returns ``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``. Pieces of
     a sequence lie one behind the other from offset 0. No documents, no rows.
     """
     spark = docs.sparkSession
-    pieces = Scratch(spark, "packing").keep(token_pieces(docs, tokenizer_path, size, end_id))
+    pieces = Scratch(spark, "packing").keep(token_pieces(docs, ranks_path, size, end_id))
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     histogram = np.zeros(size + 1, np.int64)
     for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect():
@@ -267,4 +219,4 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, end_id: int
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of ``SEQUENCE`` tokens."""
-    return pack(read_table(spark, sf_dir, "documents"), vocabulary_file("byte_bpe_50k.json"))
+    return pack(read_table(spark, sf_dir, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"))

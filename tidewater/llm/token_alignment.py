@@ -14,7 +14,6 @@ total is one of at most ``FREQUENT``. All others are joined by a shuffle.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -22,17 +21,15 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.byte_tokens import byte_encoding, read_ranks
 from tidewater.llm.texts import doc_texts, vocabulary_file
 from tidewater.llm.words import blocks
 from tidewater.session import Scratch
 from tidewater.sources import read_table
 
-# How the byte-level vocabulary splits a text before merging bytes.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FREQUENT = 200_000
 FREQUENT_TEXTS = 10_000
 BLOCK_BYTES = 1 << 20
@@ -43,9 +40,8 @@ class Aligner:
     """Aligns the tokens of a byte-level vocabulary (A) with those of a piece model (B)."""
 
     def __init__(self, ranks_path: str, model_path: str) -> None:
-        with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        ranks = read_ranks(ranks_path)
+        self.a = byte_encoding(ranks)
         self.b = sentencepiece.SentencePieceProcessor(model_file=model_path)
         self.bytes_a = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
