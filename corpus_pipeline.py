@@ -41,7 +41,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences."""
-    return pack(docs, vocabulary_file("byte_bpe_50k.json"))
+    return pack(docs, vocabulary_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
