@@ -93,10 +93,10 @@ def test_ml_tokens_keep_punctuation_and_drop_stop_words(spark):
 
 
 def test_top_words_lean_to_case_reports(spark, sf001):
-    from tidewater.plans.text import documents
+    from tidewater.plans.text import doc_tf, documents
 
     top = {r.idx for r in text_models.text_logistic_top_words(spark, sf001).collect()}
-    tf, _ = text_models.doc_tf(documents(spark, sf001).where("corpus = 'train'"), 10_000)
+    tf, _ = doc_tf(documents(spark, sf001).where("corpus = 'train'"), 10_000)
     per_class = (
         tf.withColumn("label", F.col("doc_id").contains("AU").cast("int"))
         .groupBy("label").agg(F.count_distinct("line_id").alias("n_docs"))

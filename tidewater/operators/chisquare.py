@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.text import exact_sum
+
 
 def upper_regularized_gamma(a: float, x: float) -> float:
     """Q(a, x) = Gamma(a, x) / Gamma(a), by series for small x, else a continued fraction."""
@@ -107,7 +109,7 @@ def chi_square_tests(entries: DataFrame, labels: DataFrame, key: str) -> DataFra
     term = F.try_divide((F.col("o0") - e0) ** 2, e0) + F.try_divide((F.col("o1") - e1) ** 2, e1)
     two_classes = (F.col("c0") > 0) & (F.col("c1") > 0)
     per_feature = cells.groupBy("idx").agg(
-        F.sum(F.when(two_classes, term).otherwise(0.0)).alias("statistic"),
+        exact_sum(F.when(two_classes, term).otherwise(0.0)).alias("statistic"),
         ((F.count("*") - 1) * F.when(F.first(two_classes), 1).otherwise(0)).alias("dof"),
     )
     stat = F.when(F.col("dof") > 0, F.col("statistic")).otherwise(0.0)

@@ -46,10 +46,13 @@ OPTIMIZERS = ("sgd", "momentum", "nesterov", "adam", "adagrad", "rmsprop")
 
 @dataclass
 class LogisticFit:
-    """Trained weights (intercept last) and the cost recorded at each step."""
+    """Trained weights (intercept last), the steps taken with the cost of each, and
+    whether training ended because the cost had settled."""
 
     weights: np.ndarray
     costs: list[float] = field(default_factory=list)
+    steps: list[int] = field(default_factory=list)
+    settled: bool = False
 
 
 class _Optimizer:
@@ -108,12 +111,12 @@ def draw_batches(rows: DataFrame, key: str, n_rows: int, batch: int, steps: int)
     return rows.select(key, F.explode(chosen).alias("step"))
 
 
-def _step_function(w: np.ndarray, key: str):
+def _step_function(models: dict[str, np.ndarray], key: str):
     """Per-partition work of one step: margins, residuals and a partial gradient.
 
     Rows of one document share a partition (the batch table is partitioned by key), so
-    each partition sees whole documents. It emits one row: the gradient sum as a dense
-    array, the loss sum and the number of documents.
+    each partition sees whole documents. It emits one row per model: the gradient sum as a
+    dense array, the loss sum and the number of documents.
     """
 
     def run(batches):
@@ -129,24 +132,31 @@ def _step_function(w: np.ndarray, key: str):
         uniq, first, inv = np.unique(keys, return_index=True, return_inverse=True)
         y = t.column("label").to_numpy().astype(np.float64)[first]
         c = t.column("weight").to_numpy().astype(np.float64)[first]
-        z = np.bincount(inv, weights=val * w[idx], minlength=len(uniq))
-        r = c * (1.0 / (1.0 + np.exp(-z)) - y)
-        loss = c * (np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z)
-        g = np.bincount(idx, weights=r[inv] * val, minlength=len(w))
+        found = {"model": list(models), "g": [], "loss": [], "n": [len(uniq)] * len(models)}
+        for w in models.values():
+            z = np.bincount(inv, weights=val * w[idx], minlength=len(uniq))
+            r = c * (1.0 / (1.0 + np.exp(-z)) - y)
+            loss = c * (np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z)
+            found["g"].append(np.bincount(idx, weights=r[inv] * val, minlength=len(w)))
+            found["loss"].append(float(loss.sum()))
         yield pa.RecordBatch.from_pydict(
-            {"g": [g.tolist()], "loss": [float(loss.sum())], "n": [int(len(uniq))]},
-            schema=pa.schema([("g", pa.list_(pa.float64())), ("loss", pa.float64()), ("n", pa.int64())]),
+            found, schema=pa.schema([("model", pa.string()), ("g", pa.list_(pa.float64())), ("loss", pa.float64()), ("n", pa.int64())]),
         )
 
     return run
 
 
-def fit_logistic(
+def fit_logistic(entries: DataFrame, rows: DataFrame, dim: int, key: str = "line_id", optimizer: str = "rmsprop", **options) -> LogisticFit:
+    """Train under one update rule; see :func:`fit_all`."""
+    return fit_all(entries, rows, dim, (optimizer,), key, **options)[optimizer]
+
+
+def fit_all(
     entries: DataFrame,
     rows: DataFrame,
     dim: int,
+    optimizers: tuple[str, ...],
     key: str = "line_id",
-    optimizer: str = "rmsprop",
     lr: float = 0.05,
     l2: float = 0.05,
     batch: int = 512,
@@ -157,9 +167,12 @@ def fit_logistic(
     eps: float = 1e-7,
     adam_v0: float = 0.0,
     init_seed: int = 0,
-) -> LogisticFit:
+) -> dict[str, LogisticFit]:
     """Train on sparse ``entries (key, idx, value)`` with ``rows (key, label, weight)``.
 
+    Each update rule in ``optimizers`` gets a model of its own. All start from the same
+    weights and see the same batches, so one pass per step serves them together.
+
     ``dim`` counts the features including the intercept, whose entries must already be
     in ``entries`` (see :func:`with_intercept`). Initial weights are Normal(0, 0.1)
     from a NumPy generator seeded with ``init_seed``.
@@ -179,30 +192,33 @@ def fit_logistic(
         .repartition(n_parts, key)
         .cache()
     )
-    w = np.random.RandomState(init_seed).normal(0.0, 0.1, dim)
-    opt = _Optimizer(optimizer, dim, lr, beta, beta2, eps, adam_v0)
-    previous = 0.0
-    costs: list[float] = []
-    out_schema = "g array<double>, loss double, n long"
+    start = np.random.RandomState(init_seed).normal(0.0, 0.1, dim)
+    rules = {name: _Optimizer(name, dim, lr, beta, beta2, eps, adam_v0) for name in optimizers}
+    fits = {name: LogisticFit(start) for name in optimizers}
+    out_schema = "model string, g array<double>, loss double, n long"
     try:
         for i in range(max_steps):
+            going = {name: fit.weights for name, fit in fits.items() if not fit.settled}
+            if not going:
+                break
             started = time.perf_counter()
             part = batch_rows.where(F.col("step") == i).select(key, "idx", "value", "label", "weight")
-            partials = part.mapInArrow(_step_function(w, key), out_schema).collect()
-            b = sum(int(p.n) for p in partials)
-            if b == 0:
-                continue
-            g = np.sum([np.asarray(p.g) for p in partials], axis=0) / b + 2.0 * l2 * w
-            cost = sum(float(p.loss) for p in partials) / b + l2 * float(w @ w)
-            costs.append(cost)
-            log.info("step %d: %d rows, cost %.6g, %.2f s", i, b, cost, time.perf_counter() - started)
-            w = opt.step(w, g, i)
-            if abs(cost - previous) < tol:
-                break
-            previous = cost
+            partials = part.mapInArrow(_step_function(going, key), out_schema).collect()
+            for name, w in going.items():
+                own, fit = [p for p in partials if p.model == name], fits[name]
+                b = sum(int(p.n) for p in own)
+                if b == 0:
+                    continue
+                g = np.sum([np.asarray(p.g) for p in own], axis=0) / b + 2.0 * l2 * w
+                cost = sum(float(p.loss) for p in own) / b + l2 * float(w @ w)
+                log.info("%s step %d: %d rows, cost %.6g, %.2f s", name, i, b, cost, time.perf_counter() - started)
+                fit.settled = abs(cost - (fit.costs[-1] if fit.costs else 0.0)) < tol
+                fit.costs.append(cost)
+                fit.steps.append(i)
+                fit.weights = rules[name].step(w, g, i)
     finally:
         batch_rows.unpersist()
-    return LogisticFit(w, costs)
+    return fits
 
 
 def margins(entries: DataFrame, weights: np.ndarray, key: str) -> DataFrame:

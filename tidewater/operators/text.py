@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.ranking import top_k, top_k_per_group
+from tidewater.operators.ranking import most_frequent, top_k_per_group
 from tidewater.session import materialize
 
 
@@ -34,7 +34,8 @@ def rank_vocabulary(counts: DataFrame, size: int) -> DataFrame:
     Ties on the count go to the alphabetically smaller word, so the cut-off is exact.
     A corpus with fewer distinct words gives a shorter vocabulary.
     """
-    ranked = top_k(counts, [F.desc("n"), F.asc("word")], size, rank_col="_r")
+    best = most_frequent(materialize(counts.select("word", "n"), "word-counts"), size)
+    ranked = best.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))))
     return ranked.select("word", (F.col("_r") - 1).cast("int").alias("idx"), "n")
 
 

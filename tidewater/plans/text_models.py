@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import time
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import IDF, CountVectorizerModel, StopWordsRemover, Tokenizer, VectorSlicer
@@ -21,12 +22,12 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.chisquare import chi_square_tests
 from tidewater.operators.evaluation import CONFUSION_COLUMNS, binary_metrics
-from tidewater.operators.logistic import LogisticFit, fit_logistic, margins, with_intercept
+from tidewater.operators.logistic import OPTIMIZERS, LogisticFit, draw_batches, fit_all, margins, with_intercept
 from tidewater.operators.models import classifier, complement_weights, with_weights
 from tidewater.operators.ranking import top_k
-from tidewater.operators.text import doc_word_counts, rank_vocabulary
+from tidewater.operators.text import doc_word_counts, rank_vocabulary, term_frequency
+from tidewater.plans.text import CASE_REPORT_MARKER, CLASSIFY_VOCABULARY_SIZE, documents, vector_parts
 from tidewater.session import materialize
-from tidewater.plans.text import CASE_REPORT_MARKER, CLASSIFY_VOCABULARY_SIZE, doc_tf, documents
 
 log = logging.getLogger(__name__)
 
@@ -51,20 +52,22 @@ def ml_token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_parts(docs: DataFrame, size: int = ML_VOCABULARY_SIZE):
     """Tokenised documents, the training vocabulary ``(word, idx, n)``, per-document
-    counts ``(line_id, corpus, idx, count)`` and smoothed IDF ``(idx, idf)``.
+    counts ``(line_id, corpus, idx, count)``, smoothed IDF ``(idx, idf)`` and the training
+    documents ``(line_id, doc_id)``.
 
     All of them come from one per-document word-count table written once to the
     checkpoint folder."""
     tokd = ml_tokens(docs)
-    words = materialize(doc_word_counts(tokd, ["line_id", "corpus"]))
+    words = materialize(doc_word_counts(tokd, ["line_id", "doc_id", "corpus"]))
     present = words.where(F.col("word").isNotNull())
     train_words = present.where(F.col("corpus") == "train")
     vocab = rank_vocabulary(train_words.groupBy("word").agg(F.sum("count").alias("n")), size)
     counts = present.join(F.broadcast(vocab.select("word", "idx")), "word").select("line_id", "corpus", "idx", "count")
-    n_train = words.where(F.col("corpus") == "train").select(F.count_distinct("line_id")).scalar()
+    train = words.where(F.col("corpus") == "train").select("line_id", "doc_id").distinct()
+    n_train = train.select(F.count("*")).scalar()
     dfreq = counts.where(F.col("corpus") == "train").groupBy("idx").agg(F.count("*").alias("df"))
     idf = dfreq.select("idx", F.log((n_train + 1.0) / (F.col("df") + 1.0)).alias("idf"))
-    return tokd, vocab, counts, idf
+    return tokd, vocab, counts, idf, train
 
 
 def ml_feature_rows(docs: DataFrame, size: int = ML_VOCABULARY_SIZE, parts=None) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +75,7 @@ def ml_feature_rows(docs: DataFrame, size: int = ML_VOCABULARY_SIZE, parts=None)
 
     ``parts`` reuses the result of :func:`ml_parts` when the caller already has it.
     """
-    _, vocab, counts, idf = parts if parts is not None else ml_parts(docs, size)
+    _, vocab, counts, idf, _ = parts if parts is not None else ml_parts(docs, size)
     rows = counts.join(F.broadcast(idf), "idx").select(
         "line_id", "corpus", "idx", "count", (F.col("count") * F.col("idf")).alias("weight")
     )
@@ -93,9 +96,9 @@ def starts_label(doc_id: str = "doc_id", marker: str = CASE_REPORT_MARKER):
 def chi_square_ranking(docs: DataFrame, k: int = CHI_SQUARE_FEATURES, size: int = ML_VOCABULARY_SIZE,
                        parts=None) -> DataFrame:
     """The ``k`` TF-IDF features most dependent on the label, ``(idx, word, p_value, rank)``."""
+    parts = parts if parts is not None else ml_parts(docs, size)
     rows, vocab = ml_feature_rows(docs, size, parts)
-    train = docs.where(F.col("corpus") == "train")
-    labels = train.select("line_id", starts_label().alias("label"))
+    labels = parts[-1].select("line_id", starts_label().alias("label"))
     entries = rows.where(F.col("corpus") == "train").select("line_id", "idx", F.col("weight").alias("value"))
     tests = chi_square_tests(entries.where(F.col("value") != 0), labels, "line_id")
     ranked = top_k(tests, [F.asc("p_value"), F.desc("statistic"), F.asc("idx")], k, rank_col="rank")
@@ -116,7 +119,7 @@ def text_classifier_comparison(spark: SparkSession, data_dir: str, report: dict
     """
     docs = documents(spark, data_dir)
     parts = ml_parts(docs)
-    tokd, vocab, _, _ = parts
+    tokd, vocab, *_ = parts
     words = [r.word for r in vocab.orderBy("idx").collect()]
     cv = CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol="counts")
     counted = cv.transform(tokd.withColumn("label", starts_label()))
@@ -149,49 +152,69 @@ def text_classifier_comparison(spark: SparkSession, data_dir: str, report: dict
 # ----------------------------------------------- mini-batch logistic on TF
 
 
-def tf_training_data(docs: DataFrame, size: int = CLASSIFY_VOCABULARY_SIZE, marker: str = CASE_REPORT_MARKER):
-    """TF entries with an intercept, labels with balanced weights, and the vocabulary.
+@dataclass
+class TextTrainingData:
+    """What the text logistic model learns from, keyed by ``line_id``.
 
-    The vocabulary comes from train documents; documents without a vocabulary word
-    have no entries and are left out. Class c of the train set gets ``n / (2 n_c)``.
-    Returns ``(entries, train_rows, test_rows, vocab, dim, tf)`` keyed by ``line_id``,
-    where ``dim`` counts the vocabulary plus the intercept and ``tf`` is the cached TF
-    table the others are built from (release it with ``unpersist`` when done).
+    ``train`` holds ``(line_id, label, weight)`` and ``test`` ``(line_id, label)`` of the
+    documents with a vocabulary word; class c of the train set weighs ``n / (2 n_c)``.
     """
-    tf, vocab = doc_tf(docs, size, vocab_corpus="train")
-    tf = tf.cache()
-    entries = tf.select("line_id", "idx", F.col("tf").alias("value"))
-    keyed = tf.select("line_id", "doc_id", "corpus").distinct().withColumn(
-        "label", F.col("doc_id").contains(marker).cast("int")
-    )
-    train = keyed.where(F.col("corpus") == "train")
+
+    counts: DataFrame
+    vocab: DataFrame
+    n_words: int
+    train: DataFrame
+    test: DataFrame
+
+    def entries(self, keys: DataFrame) -> DataFrame:
+        """Term frequencies ``(line_id, idx, value)`` of the chosen documents, with a constant 1 as last feature."""
+        chosen = self.counts.join(keys.select("line_id").distinct(), "line_id", "left_semi")
+        tf = term_frequency(chosen, "line_id").withColumnRenamed("tf", "value")
+        return with_intercept(tf, chosen.select("line_id").distinct(), "line_id", self.n_words)
+
+
+def text_training_data(docs: DataFrame, size: int = CLASSIFY_VOCABULARY_SIZE, marker: str = CASE_REPORT_MARKER) -> TextTrainingData:
+    """Word counts, labels and class weights of the documents; the vocabulary is that of the train documents."""
+    _, vocab, counts, _ = vector_parts(docs, size, vocab_corpus="train")
+    vocab = materialize(vocab)
+    label = F.col("doc_id").contains(marker).cast("int").alias("label")
+    rows = materialize(counts.select("line_id", "corpus", label).distinct())
+    train = rows.where(F.col("corpus") == "train")
     n = train.select(F.count("*")).scalar()
-    counts = train.groupBy("label").agg(F.count("*").alias("n_c"))
-    weights = counts.select("label", (n / (2.0 * F.col("n_c"))).alias("weight"))
-    train = train.join(F.broadcast(weights), "label").select("line_id", "label", "weight").cache()
-    test = keyed.where(F.col("corpus") == "test").select("line_id", "label")
-    dim = size + 1
-    return with_intercept(entries, keyed, "line_id", size), train, test, vocab, dim, tf
-
-
-def train_text_logistic(docs: DataFrame, optimizer: str = "rmsprop", lr: float = 0.05, l2: float = 0.05,
-                        max_steps: int = 50, size: int = CLASSIFY_VOCABULARY_SIZE, report: dict | None = None,
-                        adam_v0: float = 0.0):
-    """Fit the weighted logistic model on train documents; returns the fit, the
-    entries, the test rows and the vocabulary. ``adam_v0`` is Adam's starting second
-    moment (0, or the feature count for the variant that starts it there)."""
-    entries, train, test, vocab, dim, tf = tf_training_data(docs, size)
-    entries = entries.cache()
-    try:
-        fit = fit_logistic(entries, train, dim, optimizer=optimizer, lr=lr, l2=l2, max_steps=max_steps,
-                           adam_v0=adam_v0)
-    finally:
-        for cached in (entries, train, tf):
-            cached.unpersist()
+    weights = train.groupBy("label").agg((n / (2.0 * F.count("*"))).alias("weight"))
+    train = materialize(train.join(F.broadcast(weights), "label").select("line_id", "label", "weight"))
+    return TextTrainingData(counts, vocab, vocab.count(), train, rows.where(F.col("corpus") == "test").select("line_id", "label"))
+
+
+def train_all(data: TextTrainingData, optimizers: tuple[str, ...], max_steps: int = 50, batch: int = 512,
+              **options) -> dict[str, LogisticFit]:
+    """Fit the weighted logistic model on the train documents under each update rule.
+
+    Batches don't depend on the weights, so they are drawn first and features are built
+    for the drawn documents alone. ``options`` go to :func:`fit_all`.
+    """
+    drawn = draw_batches(data.train, "line_id", data.train.count(), batch, max_steps)
+    return fit_all(data.entries(drawn), data.train, data.n_words + 1, optimizers, max_steps=max_steps, batch=batch, **options)
+
+
+def train_text_logistic(data: TextTrainingData, optimizer: str = "rmsprop", report: dict | None = None, **options) -> LogisticFit:
+    """One fit of :func:`train_all`; its costs are logged and put into ``report``."""
+    fit = train_all(data, (optimizer,), **options)[optimizer]
     log.info("%s logistic costs per step: %s", optimizer, fit.costs)
     if report is not None:
         report["costs"] = list(fit.costs)
-    return fit, entries, test, vocab
+    return fit
+
+
+def text_logistic_cost_history(spark: SparkSession, data_dir: str, max_steps: int = 50) -> DataFrame:
+    """The cost of every training step under each update rule, to compare how they converge.
+
+    All rules start from the same weights and see the same batches. A rule's last step,
+    whose cost no longer changes, has no row.
+    """
+    fits = train_all(text_training_data(documents(spark, data_dir)), OPTIMIZERS, max_steps)
+    rows = [(name, step, cost) for name, fit in fits.items() for step, cost in zip(fit.steps, fit.costs[: len(fit.costs) - fit.settled])]
+    return spark.createDataFrame(rows, "optimizer string, step int, cost double")
 
 
 def coefficient_table(spark: SparkSession, fit: LogisticFit, vocab: DataFrame) -> DataFrame:
@@ -202,8 +225,8 @@ def coefficient_table(spark: SparkSession, fit: LogisticFit, vocab: DataFrame) -
 
 
 def _coefficients(spark: SparkSession, data_dir: str, optimizer: str, **options) -> DataFrame:
-    fit, _, _, vocab = train_text_logistic(documents(spark, data_dir), optimizer, **options)
-    return coefficient_table(spark, fit, vocab)
+    data = text_training_data(documents(spark, data_dir))
+    return coefficient_table(spark, train_text_logistic(data, optimizer, **options), data.vocab)
 
 
 def text_logistic_sgd(spark: SparkSession, data_dir: str, lr: float = 0.05, l2: float = 0.05,
@@ -245,14 +268,15 @@ def text_logistic_rmsprop(spark: SparkSession, data_dir: str, lr: float = 0.05,
 
 def text_logistic_top_words(spark: SparkSession, data_dir: str, k: int = 5, report: dict | None = None) -> DataFrame:
     """The ``k`` words with the largest signed RMSprop coefficients, ranked from 1."""
-    fit, _, _, vocab = train_text_logistic(documents(spark, data_dir), "rmsprop", report=report)
-    table = coefficient_table(spark, fit, vocab)
+    data = text_training_data(documents(spark, data_dir))
+    table = coefficient_table(spark, train_text_logistic(data, report=report), data.vocab)
     return top_k(table, [F.desc("coefficient"), F.asc("idx")], k, rank_col="rank")
 
 
 def text_logistic_holdout(spark: SparkSession, data_dir: str, report: dict | None = None) -> DataFrame:
     """Test-document metrics of the RMSprop model; predicts 1 when ``w.x > 0``."""
-    fit, entries, test, _ = train_text_logistic(documents(spark, data_dir), "rmsprop", report=report)
-    z = margins(entries.join(test.select("line_id"), "line_id", "left_semi"), np.asarray(fit.weights), "line_id")
-    scored = test.join(z, "line_id").select("label", (F.col("z") > 0).cast("int").alias("prediction"))
+    data = text_training_data(documents(spark, data_dir))
+    fit = train_text_logistic(data, report=report)
+    z = margins(data.entries(data.test), np.asarray(fit.weights), "line_id")
+    scored = data.test.join(z, "line_id").select("label", (F.col("z") > 0).cast("int").alias("prediction"))
     return binary_metrics(scored)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 
 def parse_doc_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse document lines and mark malformed ones.
@@ -47,14 +49,15 @@ def corpus_documents(corpus_lines: DataFrame) -> DataFrame:
     """Distinct document lines parsed into ``line_id, corpus, doc_id, url, text``.
 
     Verbatim repeated lines count once and keep their smallest ``line_id``. Malformed
-    lines are dropped. Lines are compared by their SHA-256, so only digests are grouped;
-    the text meets no more than the ids of the few repeats.
+    lines are dropped. Lines are compared by their SHA-256, so only digests are grouped.
+    The ids of the few repeats are stored first: Spark then knows how small they are and
+    sends them to the text, instead of shuffling the text to meet them.
     """
     lines = corpus_lines.select("line_id", "corpus", "line")
     digests = lines.select("line_id", F.sha2("line", 256).alias("digest"))
     twice = digests.groupBy("digest").agg(F.min("line_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = digests.join(twice, "digest").where("line_id > first").select("line_id")
-    parsed = parse_doc_lines(lines.join(repeats, "line_id", "left_anti"))
+    parsed = parse_doc_lines(lines.join(materialize(repeats, "repeated-lines"), "line_id", "left_anti"))
     return parsed.where("is_doc").select("line_id", "corpus", "doc_id", "url", "text")
 
 

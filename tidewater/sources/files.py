@@ -47,8 +47,8 @@ def scan_csv_positional(spark: SparkSession, path: str, schema: T.StructType, se
     text = spark.read.text(path)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parsed = F.from_csv(F.col("value"), ddl, {"sep": sep, "mode": "PERMISSIVE"})
-    # Fields are counted by their separators, once quoted parts are taken out.
-    unquoted = F.regexp_replace("value", r'"(?:[^"\\]|\\.|"")*+"', "")
+    # Fields are counted by their separators, once those in quoted fields are taken out.
+    unquoted = F.regexp_replace("value", rf'(^|\Q{sep}\E)"(?:[^"\\]|\\.|"")*+"', "$1")
     count = (F.char_length(unquoted) - F.char_length(F.replace(unquoted, F.lit(sep), F.lit("")))) / len(sep) + 1
     return text.select(parsed.alias("r"), count.cast("int").alias("_field_count")).select("r.*", "_field_count")
 
