@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import doc_texts
+from tidewater.operators.ranking import most_frequent
 from tidewater.session import Scratch
 from tidewater.sources import read_table
 
@@ -243,7 +244,10 @@ def fit(training: DataFrame, symbol_counts: np.ndarray, encode: Callable[[str],
 
         return learn
 
-    start = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS).select("text").coalesce(1)
+    # Only the lowest hashes are sorted, some twice as many as wanted.
+    share = min(1.0, 2 * TRAIN_DOCUMENTS / max(symbol_counts[0], 1.0))
+    low = min(int((2 * share - 1) * 2.0**63), (1 << 63) - 1)
+    start = training.where(F.xxhash64("doc_id") <= low).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS).select("text").coalesce(1)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
     for texts, windows in [(start, WINDOWS), *((training.where(turn == k).select("text"), None) for k in range(ROUNDS))]:
         shared = sc.broadcast(state)
@@ -310,7 +314,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     n_words, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_texts = training.count()
     n_tokens, n_kinds_all = n_words + n_texts, n_kinds + (n_texts > 0)
-    frequent = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(LOOKUP_WORDS).collect()]
+    frequent = [(bytes(r.word), r.n) for r in most_frequent(counts, LOOKUP_WORDS).orderBy(F.desc("n"), "word").collect()]
     known = frequent[:VOCABULARY]
     other_words = n_words - sum(n for _, n in known)
     other_kinds = n_kinds - len(known)

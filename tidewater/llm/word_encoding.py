@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewater.llm.texts import WordMemo, doc_texts, vocabulary_file
+from tidewater.operators.ranking import most_frequent
+from tidewater.session import materialize
 from tidewater.sources import read_table
 
 LEXICON_WORDS = 100_000
@@ -191,7 +193,7 @@ def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> DataFrame:
     """The ``size`` most frequent words of plain letters, in lower case, with their counts ``n``."""
     words = doc_texts(docs).select(F.explode(F.split("text", "[^A-Za-z]+")).alias("word"))
     counts = words.where(F.col("word") != "").groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n"))
-    return counts.orderBy(F.desc("n"), "word").limit(size)
+    return most_frequent(materialize(counts, "frequent-words"), size).orderBy(F.desc("n"), "word")
 
 
 def share_lexicon(spark: SparkSession, words: Iterable[str], tokenizer_path: str) -> str:
