@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows
 from tidewater.operators.text import cosine_scores, nearest, nearest_documents, unit_vectors
+from tidewater.plans import social, text
 
 
 def test_nearest_documents_equal_full_scoring(spark):
@@ -24,3 +26,15 @@ def test_nearest_documents_equal_full_scoring(spark):
     want = sorted(map(tuple, nearest(full, "query_id", 5, [F.asc("line_id")]).collect()))
     for postings in (1, 60, 10**9):
         assert sorted(map(tuple, nearest_documents(queries, docs, 5, postings).select("query_id", "line_id", "score", "rank").collect())) == want
+
+
+def test_recall_by_categories(spark, sf001, duck):
+    assert_same_rows(text.knn_doc_search_recall(spark, sf001), duck, text.KNN_DOC_SEARCH_RECALL_SQL)
+
+
+def test_all_similar_posts(spark, sf001, duck, odd_dir, duck_odd):
+    assert_same_rows(social.similar_posts_threshold(spark, odd_dir), duck_odd, social.SIMILAR_POSTS_THRESHOLD_SQL)
+    lower = social.SIMILAR_POSTS_THRESHOLD_SQL.replace("0.5", "0.1")
+    rows = social.similar_posts_threshold(spark, sf001, threshold=0.1)
+    assert_same_rows(rows, duck, lower)
+    assert rows.count() == 2 * social.similar_posts_threshold(spark, sf001, threshold=0.1, mirrored=False).count() > 0

@@ -10,7 +10,7 @@ from tidewater.operators.forest import find_roots
 from tidewater.operators.graph import reach_bounds, two_hop_pairs
 from tidewater.operators.influence import page_rank
 from tidewater.operators.ranking import top_k
-from tidewater.operators.similarity import top_jaccard_pairs
+from tidewater.operators.similarity import similar_pairs, top_jaccard_pairs
 from tidewater.operators.suggestions import suggest_links
 from tidewater.session import materialize
 from tidewater.sources.tables import read_table
@@ -160,6 +160,16 @@ def similar_posts_top(
     )
 
 
+def similar_posts_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5, min_users: int = 13,
+                            mirrored: bool = True) -> DataFrame:
+    """Every pair of posts whose sets of involved people have at least the given Jaccard similarity."""
+    members = post_people(*_tables(spark, data_dir, "posts", "comments", "likes")).select(
+        F.col("post_id").alias("item"), F.col("person_id").alias("member")
+    )
+    pairs = similar_pairs(members, min_users, threshold, mirrored)
+    return pairs.select(F.col("item_a").alias("post_a"), F.col("item_b").alias("post_b"), "shared", "jaccard")
+
+
 def discussion_threads_from(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Size, people, depth and latest comment of the whole discussion under each post.
 
@@ -280,6 +290,14 @@ POST_PEOPLE_SETS_SQL = _POST_PEOPLE + """
 SELECT post_id, list_sort(list(person_id)) AS people, count(*) AS n_people FROM m GROUP BY post_id
 """
 
+SIMILAR_POSTS_THRESHOLD_SQL = _POST_PEOPLE + """,
+n AS (SELECT post_id, count(*) AS sz FROM m GROUP BY 1 HAVING count(*) >= 13),
+o AS (SELECT a.post_id AS post_a, b.post_id AS post_b, count(*) AS shared
+      FROM m a JOIN m b ON a.person_id = b.person_id AND a.post_id <> b.post_id GROUP BY 1, 2)
+SELECT post_a, post_b, shared, shared / (na.sz + nb.sz - shared) AS jaccard
+FROM o JOIN n na ON na.post_id = post_a JOIN n nb ON nb.post_id = post_b WHERE shared / (na.sz + nb.sz - shared) >= 0.5
+"""
+
 SIMILAR_POSTS_TOP_SQL = _POST_PEOPLE + """,
 n AS (SELECT post_id, count(*) AS sz FROM m GROUP BY 1 HAVING count(*) >= 13),
 k AS (SELECT m.* FROM m JOIN n USING (post_id)),

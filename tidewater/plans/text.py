@@ -269,6 +269,26 @@ def knn_doc_search(spark: SparkSession, data_dir: str, k: int = 10, size: int =
     )
 
 
+def knn_doc_search_recall(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How well the search finds documents on the same subject, judged by their categories.
+
+    One row per test document: its number of neighbours, how many of them carry one of
+    its own categories, and their share; null without a neighbour or a category.
+    """
+    found = materialize(knn_doc_search(spark, data_dir, k).select("query_id", "line_id", F.col("doc_id").alias("neighbour")))
+    links = read_table(spark, data_dir, "page_categories").select("page_id", "category").distinct()
+    queries = documents(spark, data_dir).where(F.col("corpus") == "test").select(F.col("line_id").alias("query_id"), "doc_id")
+    own = queries.join(links.withColumnRenamed("page_id", "doc_id"), "doc_id").select("query_id", "category")
+    theirs = found.join(links.withColumnRenamed("page_id", "neighbour"), "neighbour")
+    matching = theirs.join(own, ["query_id", "category"]).select("query_id", "line_id").distinct()
+    counts = found.groupBy("query_id").agg(F.count("*").alias("n_neighbours"))
+    for part in (matching.groupBy("query_id").agg(F.count("*").alias("n_matching")), own.groupBy("query_id").agg(F.count("*").alias("n_own"))):
+        counts = counts.join(part, "query_id", "left")
+    rows = queries.join(counts, "query_id", "left").fillna(0, ["n_neighbours", "n_matching"])
+    share = F.when(F.col("n_own") > 0, F.try_divide("n_matching", "n_neighbours"))
+    return rows.select("query_id", "doc_id", "n_neighbours", "n_matching", share.alias("share"))
+
+
 def query_vectors(queries: DataFrame, vocab: DataFrame, idf: DataFrame) -> DataFrame:
     """Unit TF-IDF vectors of free-text queries ``(query_id, text)`` using corpus IDF."""
     toks = token_rows(queries.withColumn("tokens", letter_tokens("text")), ["query_id"])
@@ -401,6 +421,20 @@ r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, li
 SELECT query_id, r.line_id, d.doc_id, score, rank FROM r JOIN docs d USING (line_id) WHERE rank <= 10
 """
 
+KNN_DOC_SEARCH_RECALL_SQL = f"""
+WITH found AS ({KNN_DOC_SEARCH_SQL}),
+docs AS ({CORPUS_LINE_PARSE_SQL}),
+own AS (SELECT DISTINCT d.line_id AS query_id, c.category FROM docs d JOIN page_categories c ON c.page_id = d.doc_id),
+hits AS (
+  SELECT query_id, count(*) AS n_neighbours, count(*) FILTER (EXISTS (
+    SELECT 1 FROM page_categories c JOIN own o ON o.category = c.category
+    WHERE c.page_id = found.doc_id AND o.query_id = found.query_id)) AS n_matching
+  FROM found GROUP BY 1)
+SELECT d.line_id AS query_id, d.doc_id, coalesce(n_neighbours, 0) AS n_neighbours, coalesce(n_matching, 0) AS n_matching,
+  CASE WHEN d.line_id IN (SELECT query_id FROM own) THEN n_matching / n_neighbours END AS share
+FROM docs d LEFT JOIN hits h ON h.query_id = d.line_id WHERE d.corpus = 'test'
+"""
+
 KNN_PAGE_CATEGORIES_SQL = _VOCAB + """,
 w AS (SELECT line_id, idx, tf * idf AS x FROM tf JOIN idf USING (idx) WHERE tf * idf <> 0),
 u AS (SELECT line_id, idx, x / sqrt(sum(x * x) OVER (PARTITION BY line_id)) AS x FROM w),
