@@ -16,6 +16,7 @@ are not yet in their class, until a bucket is one class or all of it was compare
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -170,7 +171,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, run_
     texts = scratch.keep(texts.select("doc_id", "text"))
     labels = scratch.keep(sketches.select("node", F.col("node").alias("label")))
 
-    compared, at_once = None, 1
+    compared, at_once = [], 1
     while True:
         named = members.join(labels, "node")
         mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
@@ -191,17 +192,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, run_
             still.join(centres, "bucket").where("label != own")
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
         )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        if compared:
+            pairs = pairs.join(reduce(DataFrame.unionByName, compared), ["a", "b"], "left_anti")
         pairs = scratch.keep(pairs)
         links = scratch.keep(_similar(_likely(pairs, sketches, similarity - ESTIMATE_SLACK), texts, run_words, similarity))
-        labels = merge_labels(labels, links, scratch)
-        members = scratch.keep(
+        merged = merge_labels(labels, links, scratch)
+        left = scratch.keep(
             still.join(centres.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti").select("node", "bucket")
         )
-        compared = pairs if compared is None else scratch.keep(compared.unionByName(pairs))
+        scratch.drop(links, still, centres, members, *([labels] if merged is not labels else []))
+        labels, members = merged, left
+        compared.append(pairs)
         at_once = min(4 * at_once, 64)
 
+    scratch.drop(still, members, sketches, texts, *compared)
     classes = copies.join(labels, "node", "left").select("words", F.coalesce("label", "node").alias("class_id"))
     return signed.select("doc_id", "words").join(classes, "words").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
