@@ -133,6 +133,35 @@ def test_passages_that_end_in_a_frequent_phrase_are_found(spark):
     assert {(r.doc_id, r.first, r.end, r.kept) for r in rows} == {(i, 30, 85, i < n) for i in range(2 * n)}
 
 
+def test_repeated_words_equal_those_of_a_plain_search(spark):
+    """Texts of few words, cut and joined at random, against a search through all passages of 12 words."""
+    rng = np.random.default_rng(4)
+    pieces = [[f"v{x}" for x in rng.integers(0, 3 + 4 * i, rng.integers(3, 40))] for i in range(25)]
+    texts = [sum((pieces[k] for k in rng.integers(0, 25, rng.integers(0, 9))), []) for _ in range(150)]
+    size, first, count = 12, {}, Counter()
+    for d, words in enumerate(texts):
+        for at in range(len(words) - size + 1):
+            first.setdefault(tuple(words[at : at + size]), (d, at))
+            count[tuple(words[at : at + size])] += 1
+    kept, extra = set(), set()
+    for d, words in enumerate(texts):
+        for at in range(len(words) - size + 1):
+            passage = tuple(words[at : at + size])
+            owner, place = first[passage]
+            if count[passage] > 1:
+                (kept if owner == d and at - place < size else extra).update((d, k) for k in range(at, at + size))
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    try:
+        for rows in (before, "7"):  # small batches part the copies of most passages
+            spark.conf.set(batch, rows)
+            found = repeated_passages.repeated_passages(docs(spark, [" ".join(t) for t in texts]), size, 3).collect()
+            assert {(r.doc_id, k) for r in found if not r.kept for k in range(r.first, r.end)} == extra
+            assert {(r.doc_id, k) for r in found if r.kept for k in range(r.first, r.end)} == kept - extra
+    finally:
+        spark.conf.set(batch, before)
+
+
 def test_pipeline_stages(spark, sf001):
     tables = spark.read.parquet(f"{sf001}/documents.parquet").limit(200)
     current, counts = tables, []

@@ -1,14 +1,18 @@
-"""Passages that repeat across documents, by the hashes of all their windows of words.
+"""Passages that repeat across documents, through a sparse suffix array.
 
-Bringing equal windows of ``MIN_WORDS`` words together would cost a row per word. Here the
-windows are sent by their anchor instead: the eight words in them with the smallest hash.
-Neighbouring windows mostly share it, so they travel as one row, and as the choice depends
-on a window's own words alone, equal windows always meet. The rows are sorted over the whole
-cluster by anchor, document and place; where an anchor occurs once, none of its windows
-repeats, and elsewhere the first of equal windows is the copy that counts.
+Of all suffixes of all texts only those are kept that start at a minimiser: the eight words
+with the smallest hash among any ``MIN_WORDS`` in a row. The choice depends on those words
+alone, so two copies of a passage keep the same suffixes. The suffixes are sorted over the
+whole cluster by the words that follow, which puts copies side by side. Comparing neighbours
+tells how far each suffix matches another one to the right; where that can make up a whole
+passage, the match is extended to the left.
 
-Ranges of the sorted rows may end within an anchor that very many documents have. Each
-range then names only its first copy of each window, and those are compared afterwards.
+Words are compared by 24 bits for every run of eight of them. A different word changes up to
+eight runs, so only a passage's outermost word can be mistaken, once in 16 million times.
+
+Sorted rows are compared one record batch at a time. A match that may go on in another batch
+leaves one row per passage and batch, and those are compared afterwards, so that a passage
+in very many documents never has to fit into one task.
 """
 
 from __future__ import annotations
@@ -23,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import doc_texts
-from tidewater.llm.words import blocks, window_hashes, word_hashes
+from tidewater.llm.words import BASE, blocks, mix, word_hashes
 from tidewater.session import Scratch
 from tidewater.sources import read_table
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 8
+SUFFIX_ROWS = 50_000
 
 
 def _smallest_in_windows(values: np.ndarray, size: int) -> np.ndarray:
@@ -51,14 +56,20 @@ def _smallest_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     return (low & ((np.uint64(1) << places) - np.uint64(1))).astype(np.int64)
 
 
-def anchored_windows(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """``(start, doc_id, at, windows)``: all windows of ``min_words`` words, a row for those with the same anchor.
+def suffixes(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+    """``(start, right, doc_id, at, left)``: the suffixes at minimisers, with the words that their passages can reach.
 
-    ``start`` is the anchor's hash, ``at`` the word the first window starts with, and
-    ``windows`` has eight bytes for that window and each that follows.
+    ``start`` is the hash of the minimiser. ``right`` and ``left`` have three bytes for each
+    further run of ``anchor`` words behind and before it, and ``at`` is the word ``left`` begins with.
     """
     reach = min_words - anchor
 
+    def slices(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
+        sizes = ends - begins
+        firsts = np.concatenate([[0], np.cumsum(sizes)])
+        taken = codes[np.arange(firsts[-1]) + np.repeat(begins - firsts[:-1], sizes)]
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((3 * firsts).astype(np.int32)), pa.py_buffer(taken)])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b, texts in blocks(batches):
             hashes, firsts, _, _ = word_hashes(texts)
@@ -66,57 +77,94 @@ def anchored_windows(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int =
             owner = np.repeat(np.arange(len(texts)), lengths)
             place = np.arange(len(hashes)) - firsts[owner]
             padded = np.concatenate([hashes, np.zeros(anchor, np.uint64)])
-            grams = reduce(lambda total, k: total * np.uint64(0x9E3779B97F4A7C15) + padded[k : k + len(hashes)], range(anchor), np.zeros(len(hashes), np.uint64))
-            grams ^= grams >> np.uint64(29)
-            grams *= np.uint64(0xBF58476D1CE4E5B9)
+            grams = mix(reduce(lambda total, k: total * BASE + padded[k : k + len(hashes)], range(anchor), np.zeros(len(hashes), np.uint64)))
+            codes = grams.view(np.uint8).reshape(-1, 8)[:, :3].copy()
             smallest = _smallest_in_windows(grams, reach + 1)
             whole = np.flatnonzero((lengths[owner] - place)[: len(smallest)] >= min_words)
-            begins = np.flatnonzero(np.diff(smallest[whole], prepend=-1))
-            at = whole[begins]
-            ends = pa.py_buffer(np.append(begins * 8, len(whole) * 8).astype(np.int32))
-            windows = pa.py_buffer(window_hashes(hashes, min_words)[whole])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[smallest[at]].view(np.int64)), b.column("doc_id").take(pa.array(owner[at])), pa.array(place[at].astype(np.int32)),
-                 pa.Array.from_buffers(pa.binary(), len(at), [None, ends, windows])],
-                ["start", "doc_id", "at", "windows"],
-            )
+            changes = np.flatnonzero(np.diff(smallest[whole], prepend=-1, append=-1))
+            for k in range(0, len(changes) - 1, SUFFIX_ROWS):
+                edges = changes[k : k + SUFFIX_ROWS + 1]
+                begin, last = whole[edges[:-1]], whole[edges[1:] - 1]
+                chosen = smallest[begin]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(grams[chosen].view(np.int64)), slices(codes, chosen + 1, last + reach + 1), b.column("doc_id").take(pa.array(owner[begin])),
+                     pa.array(place[begin].astype(np.int32)), slices(codes, begin, chosen)],
+                    ["start", "right", "doc_id", "at", "left"],
+                )
 
     return doc_texts(docs).where(F.col("doc_id").isNotNull()).mapInArrow(
-        run, f"start long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, windows binary"
+        run, f"start long, right binary, doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, left binary"
     )
 
 
-def _find_copies(min_words: int):
-    """For sorted rows of windows: the stretches of words whose windows occur more than once.
+def _codes(column: pa.Array, width: int, from_end: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of each row as a line of ``width`` numbers, counted from the minimiser outwards, and how many there are."""
+    packed = column.to_pylist()
+    sizes = np.array([len(p) // 3 for p in packed], np.int64)
+    flat = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 3).astype(np.uint64)
+    table = np.zeros((len(packed), width), np.uint64)
+    columns = np.arange(width)
+    table[columns >= width - sizes[:, None] if from_end else columns < sizes[:, None]] = flat @ np.array([1, 1 << 8, 1 << 16], np.uint64)
+    return table[:, ::-1] if from_end else table, sizes
+
 
-    ``kept`` tells whether they are the first copy. For an anchor that may go on in another
-    range of rows, it is null for the windows without an earlier copy in this one; each of
-    them has a row with its hash and the number of its copies here.
+def _extended(begin: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of each row's first 0, 1, 2, ... numbers."""
+    hashes = np.empty((len(codes), codes.shape[1] + 1), np.uint64)
+    hashes[:, 0] = begin
+    for k in range(codes.shape[1]):
+        hashes[:, k + 1] = mix(hashes[:, k] * BASE + codes[:, k])
+    return hashes
+
+
+def _compare_neighbours(min_words: int, anchor: int):
+    """For sorted suffixes: the stretches of words that are in passages which occur more than once.
+
+    ``kept`` tells whether they are the first copy. It is null for passages without an
+    earlier copy in this batch that may have one in another; each of them has a row with
+    its hash and the number of its copies here.
     """
+    reach = min_words - anchor
 
-    def compare(parts: list[pa.RecordBatch], first_start: int, last: bool) -> Iterator[pa.RecordBatch]:
-        b = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+    def compare(b: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = b.column("start").to_numpy()
-        new = np.concatenate([[True], start[1:] != start[:-1], [True]])
-        open_ended = (start == first_start) | last
-        rows = np.flatnonzero(~(new[1:] & new[:-1]) | open_ended)
+        right, after = _codes(b.column("right"), reach, False)
+        differs = np.column_stack([right[1:] != right[:-1], np.ones(len(start) - 1, bool)])
+        common = np.minimum(np.argmax(differs, axis=1), np.minimum(after[1:], after[:-1]))
+        common[start[1:] != start[:-1]] = -1
+        # Rows of other batches may match the outermost rows in full.
+        to_first = np.minimum.accumulate(np.concatenate([after[:1], common]))
+        to_last = np.minimum.accumulate(np.concatenate([common, after[-1:]])[::-1])[::-1]
+        matched = np.maximum(np.concatenate([after[:1], common]), np.concatenate([common, after[-1:]]))
+
+        before = pc.binary_length(b.column("left")).to_numpy() // 3
+        rows = np.flatnonzero(before + matched >= reach)
         if not len(rows):
             return
-        b, open_ended = b.take(pa.array(rows)), open_ended[rows]
-        ids, packed = b.column("doc_id"), b.column("windows").to_pylist()
-        windows, sizes = np.frombuffer(b"".join(packed), np.uint64), np.array([len(p) // 8 for p in packed])
+        places = pa.table([b.column("doc_id").take(pa.array(rows)), b.column("at").take(pa.array(rows))], ["doc_id", "at"])
+        rows = rows[pc.sort_indices(places, [("doc_id", "ascending"), ("at", "ascending")]).to_numpy()]
+        b, matched, before = b.take(pa.array(rows)), matched[rows], before[rows]
+        leftwards = _extended(start[rows].view(np.uint64), _codes(b.column("left"), reach, True)[0])
+        rightwards = _extended(np.zeros(len(rows), np.uint64), right[rows])
+
+        # One entry per passage of ``min_words`` words: so many runs to the left, the others to the right.
+        sizes = before + matched - reach + 1
         row = np.repeat(np.arange(len(rows)), sizes)
-        place = b.column("at").to_numpy()[row] + np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+        step = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+        left, place = before[row] - step, b.column("at").to_numpy()[row] + step
+        passage = mix(leftwards[row, left] + mix(rightwards[row, reach - left]))
+        open_ended = np.maximum(to_first, to_last)[rows][row] >= reach - left
+        ids = b.column("doc_id")
         doc = np.concatenate([[0], np.cumsum(pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False))])[row]
 
-        order = np.argsort(windows, kind="stable")
-        head = np.concatenate([[True], windows[order[1:]] != windows[order[:-1]]])
+        order = np.argsort(passage, kind="stable")
+        head = np.concatenate([[True], passage[order[1:]] != passage[order[:-1]]])
         owner = np.empty(len(row), np.int64)
         owner[order] = order[head][np.cumsum(head) - 1]
         copies = np.bincount(owner, minlength=len(row))
         # A copy that overlaps the first one, as in a word said again and again, is part of it.
         own = (doc == doc[owner]) & (place - place[owner] < min_words)
-        unsure = own & open_ended[row]
+        unsure = own & open_ended
         state = np.where(~own, 2, np.where((copies[owner] > 1) & ~unsure, 1, 0))
 
         begins = np.flatnonzero(np.concatenate([[True], (state[1:] != state[:-1]) | (row[1:] != row[:-1])]))
@@ -124,7 +172,7 @@ def _find_copies(min_words: int):
         found, ends = begins[state[begins] > 0], ends[state[begins] > 0]
         for at, end, kept, window in (
             (found, ends, pa.array(state[found] == 1), pa.nulls(len(found), pa.int64())),
-            (np.flatnonzero(unsure), place[unsure] + min_words, pa.nulls(int(unsure.sum()), pa.bool_()), pa.array(windows[unsure].view(np.int64))),
+            (np.flatnonzero(unsure), place[unsure] + min_words, pa.nulls(int(unsure.sum()), pa.bool_()), pa.array(passage[unsure].view(np.int64))),
         ):
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(row[at])), pa.array(place[at].astype(np.int32)), pa.array(end.astype(np.int32)), kept, window, pa.array(copies[at])],
@@ -132,21 +180,9 @@ def _find_copies(min_words: int):
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first_start, held_start = [], None, None
         for b in batches:
-            if not b.num_rows:
-                continue
-            start = b.column("start").to_numpy()
-            first_start = start[0] if first_start is None else first_start
-            # The last anchor's rows may go on in the next batch.
-            done = int(np.searchsorted(start, start[-1]))
-            if done or (held and held_start != start[-1]):
-                yield from compare([*held, b.slice(0, done)], first_start, False)
-                held = []
-            held.append(b.slice(done))
-            held_start = start[-1]
-        if held:
-            yield from compare(held, first_start, True)
+            if b.num_rows:
+                yield from compare(b)
 
     return run
 
@@ -183,12 +219,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, anchor: int =
     """
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    by = ("start", "doc_id", "at")
-    ordered = anchored_windows(docs, min_words, anchor).repartitionByRange(*by).sortWithinPartitions(*by)
+    # Document and place only deal the copies of one passage over several ranges.
+    ordered = suffixes(docs, min_words, anchor).repartitionByRange("start", "right", "doc_id", "at").sortWithinPartitions("start", "right")
     compared = scratch.keep(ordered.mapInArrow(
-        _find_copies(min_words), f"doc_id {id_type}, first int, end int, kept boolean, window long, copies long"))
+        _compare_neighbours(min_words, anchor), f"doc_id {id_type}, first int, end int, kept boolean, window long, copies long"))
 
-    # At most a few rows per range of rows have the same window.
+    # At most a few rows per batch have the same window.
     same = Window.partitionBy("window")
     unsure = compared.where("window is not null").withColumn("owner", F.min(F.struct("doc_id", "first")).over(same))
     own = (F.col("doc_id") == F.col("owner.doc_id")) & (F.col("first") - F.col("owner.first") < min_words)
