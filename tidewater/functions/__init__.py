@@ -9,6 +9,7 @@ from tidewater.functions.columns import (
     letter_tokens,
     pearson,
     present,
+    seconds_between,
     stable_uniform,
 )
 
@@ -20,5 +21,6 @@ __all__ = [
     "letter_tokens",
     "pearson",
     "present",
+    "seconds_between",
     "stable_uniform",
 ]

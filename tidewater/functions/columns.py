@@ -99,3 +99,9 @@ def binary_counts_metrics(label: str | Column, prediction: str | Column) -> list
         F.try_divide(tp.cast("double"), tp + fn).alias("recall"),
         F.try_divide(tp.cast("double"), tp + (fp + fn) / 2.0).alias("f1"),
     ]
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Exact seconds from one timestamp to another, with their fractions."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return (end - start).cast("interval second").cast("decimal(18,6)")

@@ -3,7 +3,7 @@ counts and one- and two-stop connections."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.paths import shortest_paths
@@ -153,6 +153,26 @@ def route_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def airport_disruption_days(spark: SparkSession, data_dir: str, late_minutes: float = 15, past_days: int = 28) -> DataFrame:
+    """Disrupted departures per airport and day, beside what the airport's past days let expect.
+
+    A flight is disrupted if it is cancelled, diverted or leaves at least ``late_minutes``
+    late. ``expected`` applies the share of the ``past_days`` before to the day's flights;
+    it is null without flights on those days. Flights whose date does not exist are left out.
+    """
+    late = F.coalesce(~F.isnan("departure_delay") & (F.col("departure_delay") >= late_minutes), F.lit(False))
+    disrupted = F.coalesce(F.col("cancelled") == 1, F.lit(False)) | F.coalesce(F.col("diverted") == 1, F.lit(False)) | late
+    date = F.expr("try_cast(concat(lpad(year, 4, '0'), '-', month, '-', day) as date)")
+    days = (
+        read_table(spark, data_dir, "flights").select(F.col("origin_airport").alias("airport"), date.alias("flight_date"), disrupted.alias("disrupted"))
+        .where("airport is not null and flight_date is not null")
+        .groupBy("airport", "flight_date").agg(F.count("*").alias("n_flights"), F.count_if("disrupted").alias("n_disrupted"))
+    )
+    past = Window.partitionBy("airport").orderBy(F.unix_date("flight_date")).rangeBetween(-past_days, -1)
+    expected = F.col("n_flights") * F.sum("n_disrupted").over(past) / F.sum("n_flights").over(past)
+    return days.withColumn("expected", expected.cast("double"))
+
+
 # ------------------------------------------------------------- expected-result SQL
 
 LONG_HAUL_AIRLINES_SQL = """
@@ -204,3 +224,12 @@ SELECT origin_airport, destination_airport, count(*) AS n_flights,
        count(*) FILTER (WHERE cancelled = 1) AS n_cancelled, avg(departure_delay) AS mean_delay
 FROM flights GROUP BY 1, 2
 """
+
+AIRPORT_DISRUPTION_DAYS_SQL = """
+WITH f AS (SELECT origin_airport AS airport, TRY_CAST(format('{:04d}-{:02d}-{:02d}', year, month, day) AS DATE) AS flight_date,
+  coalesce(cancelled = 1, false) OR coalesce(diverted = 1, false) OR coalesce(NOT isnan(departure_delay) AND departure_delay >= 15, false) AS bad FROM flights),
+d AS (SELECT airport, flight_date, count(*) AS n, count(*) FILTER (bad) AS b FROM f WHERE flight_date IS NOT NULL GROUP BY ALL)
+SELECT airport, flight_date, n AS n_flights, b AS n_disrupted,
+  (SELECT d.n * sum(p.b) / sum(p.n) FROM d p WHERE p.airport = d.airport AND p.flight_date BETWEEN d.flight_date - 28 AND d.flight_date - 1)::DOUBLE AS expected
+FROM d
+"""

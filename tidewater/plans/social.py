@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import pearson
@@ -217,6 +217,24 @@ def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     )
 
 
+def person_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the people first active in the same month, how many are active in each month since.
+
+    Posts, comments, likes and new friendships count as activity. Each person is reduced
+    to their active months before anything is shuffled, so very active people cost no more.
+    """
+    activity = person_activity_union_from(*_tables(spark, data_dir, "posts", "comments", "likes", "knows"))
+    month = F.trunc("creation_date", "month").alias("month")
+    months = activity.select("person_id", month).where("person_id is not null and month is not null").distinct()
+    joined = F.min("month").over(Window.partitionBy("person_id"))
+    active = months.withColumn("cohort", joined).groupBy("cohort", "month").agg(F.count("*").alias("n_active"))
+    # Everyone is active in their first month; there are only as many rows as pairs of months.
+    n_people = F.max(F.when(F.col("month") == F.col("cohort"), F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("n_people", n_people).select(
+        "cohort", "month", "n_people", "n_active", (F.col("n_active") / F.col("n_people")).alias("share")
+    )
+
+
 # ------------------------------------------------------------- expected-result SQL
 
 DISCUSSION_THREADS_SQL = """
@@ -311,3 +329,14 @@ SELECT post_a, post_b, shared, shared::DOUBLE / (na.sz + nb.sz - shared) AS jacc
 FROM u JOIN n na ON na.post_id = u.post_a JOIN n nb ON nb.post_id = u.post_b
 ORDER BY jaccard DESC, post_a, post_b LIMIT 10
 """
+
+PERSON_RETENTION_SQL = """
+WITH a AS (
+  SELECT person_id, creation_date FROM posts UNION ALL SELECT person_id, creation_date FROM comments
+  UNION ALL SELECT person_id, creation_date FROM likes UNION ALL SELECT person1_id, creation_date FROM knows),
+m AS (SELECT DISTINCT person_id, date_trunc('month', creation_date)::DATE AS month FROM a WHERE person_id IS NOT NULL AND creation_date IS NOT NULL),
+c AS (SELECT person_id, min(month) AS cohort FROM m GROUP BY person_id),
+n AS (SELECT cohort, count(*) AS n_people FROM c GROUP BY cohort)
+SELECT cohort, month, n_people, count(*) AS n_active, count(*) / n_people AS share
+FROM m JOIN c USING (person_id) JOIN n USING (cohort) GROUP BY cohort, month, n_people
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import pearson, present, stable_uniform
 from tidewater.operators.ranking import top_k
 from tidewater.operators.sessions import sessions
-from tidewater.sources.sinks import write_table, write_text_lines
+from tidewater.sources.sinks import store_report, store_table
 from tidewater.sources.tables import read_table, read_table_with_row_key
 from tidewater.sources.trips import (
     TRIP_COLUMNS,
@@ -85,11 +85,8 @@ def busiest_taxis_from(trips: DataFrame, k: int = 10) -> DataFrame:
 
 
 def busiest_taxis(spark: SparkSession, data_dir: str, k: int = 10, output_path: str | None = None) -> DataFrame:
-    """The ten busiest taxis; written as one text file when ``output_path`` is given."""
-    result = busiest_taxis_from(read_table(spark, data_dir, "taxi_trips"), k)
-    if output_path:
-        write_text_lines(result, output_path)
-    return result
+    """The ten busiest taxis, also written as one text file."""
+    return store_report(busiest_taxis_from(read_table(spark, data_dir, "taxi_trips"), k), "busiest-taxis", output_path)
 
 
 def top_earning_drivers_from(trips: DataFrame, k: int = 10) -> DataFrame:
@@ -106,11 +103,8 @@ def top_earning_drivers_from(trips: DataFrame, k: int = 10) -> DataFrame:
 def top_earning_drivers(
     spark: SparkSession, data_dir: str, k: int = 10, output_path: str | None = None
 ) -> DataFrame:
-    """The ten best-earning drivers; written as one text file when ``output_path`` is given."""
-    result = top_earning_drivers_from(read_table(spark, data_dir, "taxi_trips"), k)
-    if output_path:
-        write_text_lines(result, output_path)
-    return result
+    """The ten best-earning drivers, also written as one text file."""
+    return store_report(top_earning_drivers_from(read_table(spark, data_dir, "taxi_trips"), k), "top-earning-drivers", output_path)
 
 
 # ------------------------------------------------------------------- row selections
@@ -143,15 +137,13 @@ def fit_trip_rows(spark: SparkSession, data_dir: str, max_distance: float = 50.0
 
 
 def distinct_trip_rows(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """The trip table without exact repeats (nulls and NaN compare equal).
+    """The trip table without exact repeats (nulls and NaN compare equal), written as a table.
 
     One hash aggregation over all 17 columns; copies collapse map-side before the
     shuffle, so a large group of copies shrinks to one row per partition.
     """
     result = read_table(spark, data_dir, "taxi_trips").select(*TRIP_COLUMNS).dropDuplicates()
-    if output_path:
-        write_table(result, output_path)
-    return result
+    return store_table(result, "distinct-trips", output_path)
 
 
 # --------------------------------------------------------------------------- shifts
@@ -260,16 +252,12 @@ def trip_line_parse(spark: SparkSession, data_dir: str, output_path: str | None
                     quarantine_path: str | None = None) -> DataFrame:
     """Typed trips from the raw comma-separated feed; only well-formed, valid lines.
 
-    With ``output_path`` the accepted rows are written as a table, and with
-    ``quarantine_path`` the rejected lines with their reason.
+    The accepted rows are written as a table, and the rejected lines as another with
+    the reason.
     """
     classified = classify_trip_lines(read_table(spark, data_dir, "trip_lines"))
-    accepted = accepted_trip_lines(classified)
-    if output_path:
-        write_table(accepted, output_path)
-    if quarantine_path:
-        write_table(rejected_trip_lines(classified), quarantine_path)
-    return accepted
+    store_table(rejected_trip_lines(classified), "rejected-trip-lines", quarantine_path)
+    return store_table(accepted_trip_lines(classified), "trip-lines", output_path)
 
 
 def trip_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

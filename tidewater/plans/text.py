@@ -8,6 +8,7 @@ keep their smallest ``line_id``, which is the document key throughout.
 from __future__ import annotations
 
 import logging
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ from tidewater.operators.text import (
     word_counts,
 )
 from tidewater.session import materialize
-from tidewater.sources.corpus import corpus_documents, malformed_line_count
-from tidewater.sources.sinks import write_table
+from tidewater.sources.corpus import corpus_documents, malformed_line_count, parse_doc_lines
+from tidewater.sources.sinks import store_table
 from tidewater.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -72,19 +73,16 @@ def corpus_line_parse(spark: SparkSession, data_dir: str, output_path: str | Non
                       report: dict | None = None) -> DataFrame:
     """Parsed documents; malformed lines are dropped, counted and reported.
 
-    With ``output_path`` the documents are written as a table. The number of dropped
-    lines is logged and, when ``report`` is given, stored under ``n_malformed``.
+    The documents are written as a table. The number of dropped lines is logged and,
+    when ``report`` is given, stored under ``n_malformed``.
     """
     lines = read_table(spark, data_dir, "corpus_lines")
     docs = corpus_documents(lines)
-    if report is not None or log.isEnabledFor(logging.INFO):
-        n_bad = malformed_line_count(lines).first()["n_malformed"]
-        log.info("corpus lines dropped as malformed: %d", n_bad)
-        if report is not None:
-            report["n_malformed"] = n_bad
-    if output_path:
-        write_table(docs, output_path)
-    return docs
+    n_bad = malformed_line_count(lines).first()["n_malformed"]
+    log.info("corpus lines dropped as malformed: %d", n_bad)
+    if report is not None:
+        report["n_malformed"] = n_bad
+    return store_table(docs, "documents", output_path)
 
 
 def doc_labels_from_id(spark: SparkSession, data_dir: str, marker: str = CASE_REPORT_MARKER) -> DataFrame:
@@ -311,22 +309,19 @@ def knn_page_categories_from(docs: DataFrame, links: DataFrame, queries: DataFra
     votes = best.join(cats, "doc_id").groupBy("query_id", "category").agg(F.count("*").alias("votes"))
     ranked = top_k_per_group(votes, ["query_id"], [F.desc("votes"), F.asc("category")], k)
     return ranked.join(queries.select("query_id", F.col("text").alias("query")), "query_id").select(
-        "query", "category", "votes", "rank"
+        "query_id", "query", "category", "votes", "rank"
     )
 
 
 def knn_page_categories(spark: SparkSession, data_dir: str, queries: list[str] | None = None, k: int = 10,
                         output_path: str | None = None) -> DataFrame:
-    """Predicted categories for free-text queries; with ``output_path`` each query's
-    answer is written to its own folder."""
+    """Predicted categories for free-text queries; each query's answer is written to its own folder."""
     texts = DEFAULT_CATEGORY_QUERIES if queries is None else queries
     qdf = spark.createDataFrame(list(enumerate(texts)), "query_id bigint, text string")
     result = knn_page_categories_from(
         documents(spark, data_dir), read_table(spark, data_dir, "page_categories"), qdf, k
     )
-    if output_path:
-        write_table(result, output_path, partition_by=["query"])
-    return result
+    return store_table(result, "category-answers", output_path, ["query_id"]).drop("query_id")
 
 
 # --------------------------------------------------------------- categories
@@ -351,6 +346,28 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return top_k(counts, [F.desc("n_links"), F.asc("category")], k)
 
 
+def clean_category_links(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                         unknown_path: str | None = None) -> DataFrame:
+    """Each page's categories under one name each, with the number of raw links behind them.
+
+    Spellings that differ in outer spaces or the case of A-Z are one category, named by its
+    most frequent spelling. Links to pages that the corpus lacks are written as a table of
+    their own, the others as the result.
+    """
+    spelling = F.btrim("category", F.lit(" "))
+    same = F.translate("spelling", string.ascii_uppercase, string.ascii_lowercase)
+    # Links are counted per page and spelling first, so a category with very many links is no hot key.
+    links = read_table(spark, data_dir, "page_categories").select("page_id", spelling.alias("spelling")).where("spelling is not null")
+    links = links.groupBy("page_id", "spelling").agg(F.count("*").alias("n_rows")).withColumn("same", same)
+    spellings = links.groupBy("same", "spelling").agg(F.sum("n_rows").alias("n"))
+    names = spellings.groupBy("same").agg(F.min(F.struct(-F.col("n"), "spelling")).alias("best")).select("same", F.col("best.spelling").alias("category"))
+    named = links.join(names, "same").groupBy("page_id", "category").agg(F.sum("n_rows").alias("n_rows"))
+    pages = parse_doc_lines(read_table(spark, data_dir, "corpus_lines").select("line")).where("is_doc").select(F.col("doc_id").alias("page_id"))
+    marked = materialize(named.join(pages.distinct().withColumn("known", F.lit(True)), "page_id", "left"), "named-links")
+    store_table(marked.where("known is null").drop("known"), "unknown-page-links", unknown_path)
+    return store_table(marked.where("known").drop("known"), "category-links", output_path)
+
+
 # ------------------------------------------------------------- expected-result SQL
 
 CORPUS_DOCS_SQL = """
@@ -486,3 +503,11 @@ SELECT count(*) AS n_pages, max(n) AS max_links, avg(n) AS mean_links, stddev_po
 TOP_CATEGORIES_SQL = """
 SELECT category, count(*) AS n_links FROM page_categories GROUP BY category ORDER BY n_links DESC, category LIMIT 10
 """
+
+CLEAN_CATEGORY_LINKS_SQL = CORPUS_DOCS_SQL + """,
+s AS (SELECT page_id, trim(category, ' ') AS spelling, translate(trim(category, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS same
+      FROM page_categories),
+n AS (SELECT same, spelling, row_number() OVER (PARTITION BY same ORDER BY count(*) DESC, spelling) AS place FROM s GROUP BY same, spelling)
+SELECT page_id, n.spelling AS category, count(*) AS n_rows FROM s JOIN n ON s.same = n.same AND place = 1
+WHERE page_id IN (SELECT doc_id FROM docs) GROUP BY page_id, n.spelling
+"""

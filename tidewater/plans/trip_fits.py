@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.columns import present
 from tidewater.plans.taxi import fit_trips
-from tidewater.sources.sinks import write_text_lines
+from tidewater.sources.sinks import store_report
 from tidewater.sources.tables import read_table
 
 
@@ -65,12 +65,10 @@ def ols_line_from(df: DataFrame, x: str, y: str) -> DataFrame:
 
 def fare_distance_ols(spark: SparkSession, data_dir: str, max_distance: float = 50.0,
                       output_path: str | None = None) -> DataFrame:
-    """Least-squares line of fare on distance over fit-ready trips."""
+    """Least-squares line of fare on distance over fit-ready trips, also written as one text line."""
     result = ols_line_from(fit_trips(read_table(spark, data_dir, "taxi_trips"), max_distance),
                            "trip_distance", "fare_amount")
-    if output_path:
-        write_text_lines(result, output_path)
-    return result
+    return store_report(result, "fare-distance-line", output_path)
 
 
 def linear_descent_history(xtx, xty, yty, n, rate: float, steps: int, bold_driver: bool = False):
