@@ -81,7 +81,6 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
         F.min("distance").alias("near"), F.max("distance").alias("far"), F.count("*").alias("n")
     ).orderBy("pivot", "ring").toPandas()
     blocks = np.ceil(rings.n / BLOCK_ROWS).astype(int).tolist()
-    groups = -(-n_queries // BLOCK_ROWS)
     numbers = spark.createDataFrame([(int(r.pivot), int(r.ring), i, blocks[i]) for i, r in enumerate(rings.itertuples())],
                                     "pivot int, ring int, cell int, blocks int")
     placed = index.join(F.broadcast(numbers), ["pivot", "ring"]).select(
@@ -126,10 +125,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
         return found[found.query_id != found.vec_id]
 
     def answer(visited: DataFrame) -> DataFrame:
-        group = F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int").alias("group")
-        sizes = numbers.select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        asked = visited.join(F.broadcast(sizes), "cell").select("cell", "block", group, "query_id", "query")
-        held = placed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        # One row per ring. A ring is copied once per group of its own visitors, and not at all without any.
+        visitors = visited.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("groups"))
+        met = numbers.join(visitors, "cell").select("cell", "groups", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        group = F.pmod(F.xxhash64("query_id"), "groups").cast("int").alias("group")
+        asked = visited.join(F.broadcast(met), "cell").select("cell", "block", group, "query_id", "query")
+        held = placed.join(F.broadcast(visitors), "cell").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
         keys = ["cell", "block", "group"]
         return held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, schema)
 
@@ -144,7 +145,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
     floor = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).otherwise(F.lit(float("-inf"))).alias("floor"))
     seen = near.groupBy("query_id").agg(F.collect_list("cell").alias("seen"))
     open_queries = queries.join(seen, "query_id").join(floor, "query_id", "left").fillna(float("-inf"), ["floor"])
-    rest = answer(open_queries.mapInPandas(visits(False), visit_schema))
+    rest = answer(scratch.keep(open_queries.mapInPandas(visits(False), visit_schema)))
     return top(first.unionByName(rest)).select("query_id", "rank", "vec_id", "score")
 
 

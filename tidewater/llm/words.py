@@ -48,17 +48,6 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return hashes, firsts, starts - own, ends - own
 
 
-def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of each ``n`` words in a row, whatever ``n`` is at the same cost."""
-    if len(hashes) < n:
-        return np.zeros(0, np.uint64)
-    powers = np.full((2, len(hashes)), [[BASE], [INVERSE]], np.uint64)
-    powers[:, 0] = 1
-    np.cumprod(powers, axis=1, out=powers)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[0])])
-    return mix((sums[n:] - sums[:-n]) * powers[1, : len(hashes) - n + 1])
-
-
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of record batches with their texts as bytes, about ``size`` bytes or one text each."""
     for b in batches:
