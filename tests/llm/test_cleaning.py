@@ -1,5 +1,6 @@
 """Quality rules, personal data, duplicates, repeated passages and the pipeline, on small made-up texts."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 
@@ -67,6 +68,32 @@ def test_personal_data(spark):
         assert spans or r.text == texts[r.doc_id]
 
 
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+
+
+PLAIN_PATTERNS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+}
+
+
+def test_personal_data_equals_a_plain_search_of_real_texts(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in table.select("doc_id", "text").collect()}
+    n_found = 0
+    for r in personal_data.describe_personal_data(table).collect():
+        found = [f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, valid) in PLAIN_PATTERNS.items()
+                 for m in re.finditer(pattern, texts[r.doc_id]) if valid(m[0])]
+        n_found += len(found)
+        assert r.base_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
+        assert set(found) <= set(r.spans.split(","))
+    assert n_found > 20
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     elements = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -88,6 +115,28 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
+    """Families of edited copies, some of them edits of edits, against a comparison of every pair."""
+    rng = np.random.default_rng(8)
+    texts = []
+    for family in range(12):
+        texts.append(prose(family, int(rng.integers(60, 200))))
+        for _ in range(14):
+            words = list(texts[rng.integers(15 * family, len(texts))])
+            for at in rng.integers(0, len(words), rng.integers(0, 5)):
+                words[at] = f"edit{rng.integers(10**6)}"
+            texts.append(words)
+    runs = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    label = list(range(len(texts)))
+    for j, two in enumerate(runs):
+        for i, one in enumerate(runs[:j]):
+            if len(one & two) >= 0.8 * len(one | two) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs(spark, [" ".join(t) for t in texts])).collect()}
+    assert found == dict(enumerate(label)) and 12 < len(set(label)) < 150
+
+
 def test_repeated_passages(spark):
     passage = prose(900, 70)
     texts = [" ".join(prose(i, 80 + i) + passage + prose(50 + i, 90)) for i in range(12)] + [" ".join(prose(99, 200)), " ".join(passage[:45]), "", None]
