@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 
 from tests.conftest import assert_same_rows
-from tidewater.plans import text
+from tidewater.plans import text, text_models
 
 CASES = [
     (text.corpus_line_parse, text.CORPUS_LINE_PARSE_SQL),
@@ -113,3 +114,19 @@ def test_search_with_given_queries_finds_the_source_document(spark, sf001):
     queries = spark.createDataFrame([(d.line_id, d.text) for d in docs], "query_id bigint, text string")
     best = {r.query_id: r.line_id for r in text.knn_doc_search(spark, sf001, queries=queries).where("rank = 1").collect()}
     assert best == {d.line_id: d.line_id for d in docs if any(c.isalpha() for c in d.text)}
+
+
+def test_ml_features_equal_a_plain_count(spark, sf001):
+    docs = text.documents(spark, sf001)
+    corpus = {r.line_id: r.corpus for r in docs.select("line_id", "corpus").collect()}
+    counts = {r.line_id: Counter(r.tokens) for r in text_models.ml_token_lists(spark, sf001).collect()}
+    train = [c for i, c in counts.items() if corpus[i] == "train"]
+    total, n_docs = sum(train, Counter()), Counter(w for c in train for w in c)
+    vocabulary = sorted(total, key=lambda w: (-total[w], w.encode()))[:300]
+    expected = {
+        (i, corpus[i], k, c[w]): c[w] * math.log((len(train) + 1) / (n_docs[w] + 1))
+        for i, c in counts.items() for k, w in enumerate(vocabulary) if w in c
+    }
+    rows = {(r.line_id, r.corpus, r.idx, int(r["count"])): r.weight for r in text_models.ml_text_features(spark, sf001, 300).collect()}
+    assert rows.keys() == expected.keys()
+    assert all(math.isclose(rows[k], x, abs_tol=1e-9) for k, x in expected.items())
