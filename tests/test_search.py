@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
@@ -24,8 +26,23 @@ def test_nearest_documents_equal_full_scoring(spark):
     queries = docs.where("line_id % 3 = 0").withColumnRenamed("line_id", "query_id")
     full = cosine_scores(queries, docs, "query_id", "line_id").where("query_id != line_id")
     want = sorted(map(tuple, nearest(full, "query_id", 5, [F.asc("line_id")]).collect()))
-    for postings in (1, 60, 10**9):
-        assert sorted(map(tuple, nearest_documents(queries, docs, 5, postings).select("query_id", "line_id", "score", "rank").collect())) == want
+    for block in (1, 60, 10**9):
+        assert sorted(map(tuple, nearest_documents(queries, docs, 5, block).select("query_id", "line_id", "score", "rank").collect())) == want
+
+
+def test_document_search_stores_no_table_of_pairs(spark):
+    rng = random.Random(9)
+    rows = [(doc, idx, 1.0 + rng.random()) for doc in range(400) for idx in {0, *(rng.randrange(1, 3000) for _ in range(30))}]
+    docs = unit_vectors(spark.createDataFrame(rows, "line_id long, idx int, v double"), "line_id", "v").cache()
+    queries = docs.withColumnRenamed("line_id", "query_id")
+    full = cosine_scores(queries, docs, "query_id", "line_id").where("query_id != line_id")
+    want = sorted(map(tuple, nearest(full, "query_id", 3, [F.asc("line_id")]).collect()))
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.rglob("*.parquet"))
+    found = nearest_documents(queries, docs, 3, block_docs=150, block_queries=170)
+    assert sorted(map(tuple, found.select("query_id", "line_id", "score", "rank").collect())) == want
+    # Every two documents share word 0, so a table of scored pairs has 400 * 399 rows.
+    assert sum(pq.read_metadata(f).num_rows for f in set(root.rglob("*.parquet")) - before) < 400 * 100
 
 
 def test_recall_by_categories(spark, sf001, duck):
