@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from tidewater.operators.similarity import similar_pairs
 from tidewater.operators.text import cosine_scores, nearest, nearest_documents, unit_vectors
 from tidewater.plans import social, text
 
@@ -55,3 +56,19 @@ def test_all_similar_posts(spark, sf001, duck, odd_dir, duck_odd):
     rows = social.similar_posts_threshold(spark, sf001, threshold=0.1)
     assert_same_rows(rows, duck, lower)
     assert rows.count() == 2 * social.similar_posts_threshold(spark, sf001, threshold=0.1, mirrored=False).count() > 0
+
+
+def test_similar_sets_meet_in_blocks(spark):
+    rng = random.Random(3)
+    sets = {i: {0, 1, 2, *(min(int(rng.paretovariate(0.3)), 5000) for _ in range(rng.randint(3, 25)))} for i in range(300)}
+    sets |= {i: sets[i - 300] | {6000 + i} for i in range(300, 360)}
+    want = sorted(
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for a, x in sets.items() for b, y in sets.items() if a < b and min(len(x), len(y)) >= 5 and 5 * len(x & y) >= 2 * len(x | y)
+    )
+    table = spark.createDataFrame([(i, m) for i, s in sets.items() for m in s], "item long, member long")
+    found = similar_pairs(table, 5, 0.4, mirrored=False, block=100)
+    assert sorted(map(tuple, found.collect())) == want
+    assert found.count() == len(want)
+    # Members 0 to 2 are in every set; no join pairs the sets through them.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
