@@ -12,10 +12,12 @@ import pytest
 
 from tests.conftest import assert_same_rows
 from tidewater.operators.forest import find_roots
+from tidewater.operators.graph import all_two_hop_pairs
 from tidewater.operators.influence import page_rank
 from tidewater.operators.paths import shortest_paths
 from tidewater.operators.sessions import sessions
 from tidewater.operators.suggestions import suggest_links
+from tidewater.session import Scratch
 from tidewater.plans import flights, social, taxi
 
 
@@ -115,12 +117,34 @@ def test_page_rank_is_the_linear_solution(spark):
     assert all(abs(got[x] / want[place[x]] - 1) < 0.01 for x in nodes)
 
 
+def test_page_rank_sends_no_table_through_the_driver(spark, monkeypatch):
+    plans, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda self, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(self, df))
+    page_rank(spark.createDataFrame([(i, (i * 7) % 50 + 1) for i in range(50)], "src long, dst long")).collect()
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_influence_of_stored_people(spark, sf001, duck):
     rows = social.person_influence(spark, sf001).collect()
     people = duck.execute("SELECT count(*) FROM (SELECT person1_id FROM knows UNION SELECT person2_id FROM knows)").fetchone()[0]
     assert len(rows) == people and abs(sum(r.score for r in rows) - 1) < 1e-6 and min(r.score for r in rows) > 0
 
 
+@pytest.mark.parametrize("hubs", [0, 3])
+def test_two_hop_pairs_over_hubs(spark, hubs):
+    rng = random.Random(hubs)
+    edges = {(rng.randrange(100), rng.randrange(100)) for _ in range(250)}
+    for hub in range(1000, 1000 + hubs):
+        edges |= {(hub, x) for x in range(0, 300, rng.randint(1, 3))} | {(x, hub) for x in range(150) if rng.random() < 0.7}
+    table = spark.createDataFrame(sorted(edges), "src long, dst long")
+    want = {(a, d): 2 for a, b in edges for c, d in edges if b == c} | dict.fromkeys(edges, 1)
+    for share in (5, 200):
+        found = all_two_hop_pairs(table, share, chunk_rows=40)
+        assert sorted(map(tuple, found.collect())) == sorted((*pair, n) for pair, n in want.items())
+    # The pairs are never grouped or shuffled as a whole: the union of the parts is the last step.
+    assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
 @pytest.mark.parametrize("hubs", [1, 3])
 def test_suggestions_through_hubs(spark, hubs):
     rng = random.Random(hubs)
