@@ -21,17 +21,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, error: float = 0.004) ->
     is the sum of all that passed through it. What still moves can raise no score by a
     larger share than the largest amount that arrived at one node. So the rounds end once
     that is below ``error``, and each score is then within twice ``error`` of the exact one.
+
+    The joins are merge joins: a broadcast would send all amounts to the driver in every round.
     """
     scratch = Scratch(edges.sparkSession, "page-rank")
     degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
-    passed = scratch.keep(edges.join(degrees, "src").select("src", "dst", (F.lit(damping) / F.col("degree")).alias("share")))
+    passed = scratch.keep(edges.join(degrees.hint("merge"), "src").select("src", "dst", (F.lit(damping) / F.col("degree")).alias("share")))
     ends = passed.select(F.col("src").alias("node")).unionByName(passed.select(F.col("dst").alias("node")))
     moving = scratch.keep(ends.distinct().withColumn("amount", F.lit(1.0)))
     arrived = [moving]
     largest = 1.0
     while largest > error:
         seen = Observation()
-        step = passed.join(moving.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
+        step = passed.join(moving.withColumnRenamed("node", "src").hint("merge"), "src").groupBy(F.col("dst").alias("node"))
         step = step.agg(F.sum(F.col("share") * F.col("amount")).alias("amount"))
         moving = scratch.keep(step.observe(seen, F.max("amount").alias("largest")))
         largest = seen.get["largest"] or 0.0
