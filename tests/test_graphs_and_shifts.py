@@ -12,7 +12,7 @@ import pytest
 
 from tests.conftest import assert_same_rows
 from tidewater.operators.forest import find_roots
-from tidewater.operators.graph import all_two_hop_pairs
+from tidewater.operators.graph import all_two_hop_pairs, two_hop_reach
 from tidewater.operators.influence import page_rank
 from tidewater.operators.paths import shortest_paths
 from tidewater.operators.sessions import sessions
@@ -145,6 +145,19 @@ def test_two_hop_pairs_over_hubs(spark, hubs):
     assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
 
 
+def test_reach_is_counted_without_pairs_over_hubs(spark):
+    rng = random.Random(5)
+    edges = {(rng.randrange(100), rng.randrange(100)) for _ in range(250)}
+    edges |= {(1000, x) for x in range(300)} | {(x, 1000) for x in range(150) if rng.random() < 0.7}
+    table = spark.createDataFrame(sorted(edges), "src long, dst long")
+    friends = defaultdict(set)
+    for a, b in edges:
+        friends[a].add(b)
+    want = sorted((p, len(own.union(*(friends.get(x, ()) for x in own)))) for p, own in friends.items() if p % 2 == 0)
+    found = two_hop_reach(table, table.where("src % 2 = 0").select("src").distinct())
+    assert sorted(map(tuple, found.collect())) == want
+
+
 @pytest.mark.parametrize("hubs", [1, 3])
 def test_suggestions_through_hubs(spark, hubs):
     rng = random.Random(hubs)

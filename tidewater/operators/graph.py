@@ -75,3 +75,28 @@ def all_two_hop_pairs(edges: DataFrame, hub_share: int = 200, chunk_rows: int =
     others = others.join(edges, ["src", "dst"], "left_anti").join(groups, "src", "left").join(reached, ["hubs", "dst"], "left_anti")
     two = over_hubs.unionByName(others.select("src", "dst")).withColumn("hops", F.lit(2))
     return edges.withColumn("hops", F.lit(1)).unionByName(two)
+
+
+def two_hop_reach(edges: DataFrame, starts: DataFrame, hub_share: int = 200) -> DataFrame:
+    """``(src, reach)``: how many nodes each node of ``starts (src)`` reaches in one or two edges, itself included.
+
+    Counts the rows of :func:`two_hop_pairs` without making those over hubs: what the
+    same hubs reach is counted once for all nodes that link to them.
+    """
+    scratch = Scratch(edges.sparkSession, "two-hop-reach")
+    leaving = edges.groupBy(F.col("src").alias("middle")).agg(F.count("*").alias("leaving"))
+    first = scratch.keep(edges.join(starts.select("src"), "src", "left_semi").select("src", F.col("dst").alias("middle")))
+    paths = first.groupBy("middle").agg(F.count("*").alias("arriving")).join(leaving, "middle")
+    paths = scratch.keep(paths.select("middle", (F.col("leaving") * F.col("arriving")).cast("double").alias("paths")))
+    total = paths.agg(F.sum("paths")).first()[0] or 0.0
+    hubs = F.broadcast(paths.where(F.col("paths") * hub_share >= total).select("middle"))
+    second = edges.select(F.col("src").alias("middle"), "dst")
+    groups = scratch.keep(first.join(hubs, "middle").groupBy("src").agg(F.array_sort(F.collect_list("middle")).alias("hubs")))
+    reached = groups.select("hubs").distinct().withColumn("middle", F.explode("hubs")).join(second, "middle")
+    reached = scratch.keep(reached.select("hubs", "dst").distinct())
+    over_hubs = groups.join(reached.groupBy("hubs").agg(F.count("*").alias("n")), "hubs").select("src", "n")
+    # Friends, and nodes reached over others, count unless the hubs reach them too.
+    others = first.join(hubs, "middle", "left_anti").join(second, "middle").select("src", "dst")
+    others = others.unionByName(first.withColumnRenamed("middle", "dst")).distinct()
+    others = others.join(groups, "src", "left").join(reached, ["hubs", "dst"], "left_anti").groupBy("src").agg(F.count("*").alias("n"))
+    return over_hubs.unionByName(others).groupBy("src").agg(F.sum("n").alias("reach"))
