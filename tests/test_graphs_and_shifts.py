@@ -173,8 +173,20 @@ def test_suggestions_through_hubs(spark, hubs):
         shared = Counter(c for x in own for c in friends.get(x, ()) if c != p and c not in own)
         best = sorted(shared.items(), key=lambda c: (-c[1], c[0]))[:10]
         want += [(p, c, n, i) for i, (c, n) in enumerate(best, 1)]
-    got = suggest_links(spark.createDataFrame(sorted(edges), "src long, dst long"))
+    table = spark.createDataFrame(sorted(edges), "src long, dst long")
+    got = suggest_links(table)
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    in_blocks = suggest_links(table, block_ends=70, block_edges=150)
+    assert sorted(tuple(r) for r in in_blocks.collect()) == sorted(want)
+
+
+def test_suggestions_do_not_store_a_row_per_path(spark):
+    # 60 separate groups, each around a node of its own: no node is in the middle of many of all paths.
+    edges = [(100 * g, 100 * g + x) for g in range(60) for x in range(1, 60)] + [(100 * g + x, 100 * g) for g in range(60) for x in range(1, 60)]
+    got = suggest_links(spark.createDataFrame(edges, "src long, dst long"), 1)
+    assert got.count() == 60 * 59
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
 
 
 def test_sessions_follow_the_latest_end(spark):

@@ -2,55 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.blocks import suggested_in_block
 from tidewater.operators.ranking import top_k_per_group
-from tidewater.session import Scratch
+from tidewater.session import materialize
 
-HUBS = 200
 
-
-def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
+def suggest_links(edges: DataFrame, k: int = 10, block_ends: int = 1 << 18, block_edges: int = 1 << 22) -> DataFrame:
     """``(src, dst, shared, rank)``: for each node the ``k`` it is not linked to and reaches over most neighbours.
 
-    ``edges (src, dst)`` must be distinct and free of loops. ``shared`` counts the
-    neighbours of ``src`` that have an edge to ``dst``; ties go to the smaller ``dst``.
+    ``edges (src, dst)`` must be distinct and free of loops, between nodes with whole-number
+    ids. ``shared`` counts the neighbours of ``src`` that have an edge to ``dst``; ties go to
+    the smaller ``dst``.
 
-    Two-edge paths are counted by a join on the middle node, except over hubs: a node in
-    the middle of at least one ``HUBS``-th of all such paths, of which there are at most
-    ``HUBS``. Nodes that link to the same hubs get the same counts from them, so these are
-    worked out once per such group of hubs and ranked. A node only needs the first ``k`` of
-    that ranking that are open to it, so it reads ``k`` places more than it has neighbours
-    (and itself) to skip.
+    Starts and ends are dealt into blocks of about the given sizes. Every block of starts
+    meets every block of ends in one task, which counts the two-edge paths between them, and
+    only the ``k`` best ends of each start leave it. So paths are never stored or shuffled,
+    however many run over a hub; what is shuffled are the edges, once per block of the other side.
     """
-    scratch = Scratch(edges.sparkSession, "suggestions")
-    edges = scratch.keep(edges.select("src", "dst"))
-    degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
-    incoming = edges.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("incoming"))
-    paths = scratch.keep(degrees.join(incoming, "src").select("src", (F.col("degree") * F.col("incoming")).cast("double").alias("paths")))
-    total = paths.agg(F.sum("paths")).first()[0] or 0.0
-    hubs = F.broadcast(paths.where(F.col("paths") * HUBS >= total).select(F.col("src").alias("middle")))
-
-    first = edges.withColumnRenamed("dst", "middle")
-    second = edges.withColumnRenamed("src", "middle")
-    plain = first.join(hubs, "middle", "left_anti").join(second, "middle").where("src != dst")
-    plain = scratch.keep(plain.groupBy("src", "dst").agg(F.count("*").alias("plain")))
-
-    # Which hubs a node links to, and what each such group of hubs adds to every candidate.
-    groups = first.join(hubs, "middle").groupBy("src").agg(F.array_sort(F.collect_list("middle")).alias("hubs"))
-    groups = scratch.keep(groups.join(degrees, "src"))
-    by_hub = groups.select("hubs").distinct().withColumn("middle", F.explode("hubs")).join(second, "middle")
-    ranking = Window.partitionBy("hubs").orderBy(F.desc("over_hubs"), "dst")
-    by_hub = by_hub.groupBy("hubs", "dst").agg(F.count("*").alias("over_hubs"))
-    by_hub = scratch.keep(by_hub.withColumn("place", F.row_number().over(ranking)))
-
-    # Each node reads as many places as it needs, and looks up its other candidates.
-    places = groups.withColumn("place", F.explode(F.sequence(F.lit(1), (F.col("degree") + 1 + k).cast("int"))))
-    from_hubs = places.join(by_hub, ["hubs", "place"]).select("src", "dst", "over_hubs").where("src != dst")
-    looked_up = plain.join(groups.select("src", "hubs"), "src").join(by_hub.drop("place"), ["hubs", "dst"]).select("src", "dst", "over_hubs")
-    hub_part = from_hubs.unionByName(looked_up).distinct()
-
-    counted = plain.join(hub_part, ["src", "dst"], "full").join(edges, ["src", "dst"], "left_anti")
-    shared = F.coalesce("plain", F.lit(0)) + F.coalesce("over_hubs", F.lit(0))
-    return top_k_per_group(counted.select("src", "dst", shared.alias("shared")), ["src"], [F.desc("shared"), F.asc("dst")], k)
+    edges = materialize(edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst")), "suggestions")
+    n_edges, n_starts, n_ends = edges.agg(F.count("*"), F.approx_count_distinct("src"), F.approx_count_distinct("dst")).first()
+    end_blocks = max(1, -(-n_ends // block_ends), -(-n_edges // block_edges))
+    # Enough blocks to keep all cores busy, unless they would be tiny.
+    busy = min(-(-3 * edges.sparkSession.sparkContext.defaultParallelism // end_blocks), -(-n_starts // 1024))
+    start_blocks = max(1, busy, -(-n_edges // block_edges))
+
+    def dealt(key: str, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        block = F.pmod(F.xxhash64(key), F.lit(n_own)).cast("int").alias(own)
+        return edges.select(F.col("src").alias("src"), F.col("dst").alias("dst"), block, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+
+    first = dealt("src", "a", start_blocks, "b", end_blocks).groupBy("a", "b")
+    second = dealt("dst", "b", end_blocks, "a", start_blocks).groupBy("a", "b")
+    best = first.cogroup(second).applyInArrow(lambda one, two: suggested_in_block(one, two, k), "src bigint, dst bigint, shared bigint")
+    return top_k_per_group(best, ["src"], [F.desc("shared"), F.asc("dst")], k)
