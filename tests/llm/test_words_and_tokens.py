@@ -71,6 +71,19 @@ def test_word_encoding_is_the_library_s(spark):
     assert word_encoding.encode(odd_docs(spark).limit(0), path).count() == 0
 
 
+def test_words_with_marks_are_looked_up_without_the_tokenizer_s_splitter(tmp_path, monkeypatch):
+    path = vocabulary_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    word_encoding.Lexicon.write(word_encoding.compile_lexicon([(b"the", library.encode("the").ids)]), tmp_path / "lexicon")
+    encoder, split = word_encoding.WordEncoder(path, tmp_path / "lexicon"), []
+    monkeypatch.setattr(encoder.merger, "parts", lambda w, own=encoder.merger.parts: split.append(w) or own(w))
+    texts = ["The the, THE... Über, été! Straße### ÀÉÿ?) a\"", "don't x-y İx é1 ×a ªb"]
+    for text, (n, ids, _) in zip(texts, encoder.encode_all(texts)):
+        want = library.encode(text, add_special_tokens=False).ids
+        assert (n, ids) == (len(want), " ".join(map(str, want)))
+    assert sorted(split) == sorted(texts[1].split())
+
+
 def test_lexicon_finds_its_words_and_shares_endings(tmp_path):
     words = [b"walking", b"talking", b"walk", b"walks", b"talks", b"x"]
     arrays = word_encoding.compile_lexicon((w, [i, i + 1]) for i, w in enumerate(words))

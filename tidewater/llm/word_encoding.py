@@ -13,6 +13,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from tempfile import mkdtemp
 
 import numpy as np
@@ -28,6 +29,8 @@ from tidewater.session import materialize
 from tidewater.sources import read_table
 
 LEXICON_WORDS = 100_000
+#: Letters that lower-casing leaves whole, and a run of marks: the tokenizer splits such a word there and nowhere else.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([#*$%&.,;:!?)\"]*)")
 
 
 class WordMerger:
@@ -148,45 +151,67 @@ class WordEncoder:
         self.lexicon = Lexicon(lexicon_path)
         self.words = WordMemo(lambda w: self._describe(self._ids([w])[0]))
         self.parts = WordMemo(self.merger.merge)
+        self.letters = str.maketrans({c: self.merger.parts(c)[0] for c in map(chr, range(0xDF, 0x100)) if c.isalpha()})
         self._special = re.compile("(" + "|".join(map(re.escape, self.merger.specials)) + ")") if self.merger.specials else None
 
     def _describe(self, ids: list[int]) -> tuple[int, str, str]:
+        if len(ids) == 1:
+            return 1, str(ids[0]), self.merger.names[ids[0]]
         return len(ids), " ".join(map(str, ids)), " ".join(map(self.merger.names.__getitem__, ids))
 
     def _ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of words: plain ones from the lexicon, the others part by part."""
-        found = self.lexicon.find([w.lower().encode() if w.isascii() and w.isalpha() else b"" for w in words])
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        parts = [self.merger.parts(words[i]) for i in rest]
-        for i, own in zip(rest, parts):
-            found[i] = [x for p in own for x in self.parts[p]]
+        """Ids of words: plain ones, with or without marks behind them, from the lexicon, the others part by part."""
+        split = [m and m.groups() for m in map(PLAIN_WORD.fullmatch, words)]
+        cores = [s[0].lower() if s else "" for s in split]
+        found = self.lexicon.find([c.encode() if c.isascii() else b"" for c in cores])
+        for i, (own, core, ids) in enumerate(zip(split, cores, found)):
+            if own is None:
+                found[i] = [x for p in self.merger.parts(words[i]) for x in self.parts[p]]
+                continue
+            if ids is None:
+                ids = self.parts[core if core.isascii() else core.translate(self.letters)]
+            found[i] = ids + self.parts[own[1]] if own[1] else ids
         return found
 
-    def learn(self, texts: list[str]) -> None:
+    def learn(self, split: list[list[str]]) -> None:
         """Look up the new words of many texts at once."""
-        wanted = {w for t in texts for w in self._split(t)}
+        wanted = set().union(*split)
         new = list(wanted - self.words.keys())
         if len(new) + len(self.words) > self.words.limit:
             self.words.clear()
             new = list(wanted)
-        for word, ids in zip(new, self._ids(new)):
-            self.words[word] = self._describe(ids)
+        self.words.update(zip(new, map(self._describe, self._ids(new))))
 
     @staticmethod
     def _split(text: str) -> list[str]:
         return text.replace("\n", " ").split(" ")
 
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """The number of ids, the ids and the decoded text, both joined by single spaces."""
-        if self._special and any(s in text for s in self.merger.specials):
-            pieces = [
-                self._describe([self.merger.ids[p]]) if p in self.merger.specials else self.encode(p)
-                for p in self._special.split(text)
-            ]
-        else:
-            pieces = list(map(self.words.__getitem__, self._split(text)))
+    def encode_all(self, texts: list[str]) -> list[tuple[int, str, str]]:
+        """For each text the number of ids, the ids and the decoded text, both joined by single spaces."""
+        split = list(map(self._split, texts))
+        self.learn(split)
+        return [self._special_pieces(t) if any(s in t for s in self.merger.specials) else self._joined(map(self.words.__getitem__, own))
+                for t, own in zip(texts, split)]
+
+    def _special_pieces(self, text: str) -> tuple[int, str, str]:
+        return self._joined(
+            self._describe([self.merger.ids[p]]) if p in self.merger.specials else self._joined(map(self.words.__getitem__, self._split(p)))
+            for p in self._special.split(text)
+        )
+
+    @staticmethod
+    def _joined(pieces: Iterable[tuple[int, str, str]]) -> tuple[int, str, str]:
         filled = [p for p in pieces if p[0]]
-        return sum(p[0] for p in filled), " ".join([p[1] for p in filled]), " ".join([p[2] for p in filled])
+        if not filled:
+            return 0, "", ""
+        n, ids, names = zip(*filled)
+        return sum(n), " ".join(ids), " ".join(names)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str, lexicon_path: str) -> WordEncoder:
+    """The encoder of this worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_path, lexicon_path)
 
 
 def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> DataFrame:
@@ -217,13 +242,12 @@ def encode(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_WO
     name = share_lexicon(spark, words, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path, SparkFiles.get(name))
+        encoder = _encoder(tokenizer_path, SparkFiles.get(name))
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
                 texts = part.column("text").to_pylist()
-                encoder.learn(texts)
-                n, ids, decoded = zip(*map(encoder.encode, texts))
+                n, ids, decoded = zip(*encoder.encode_all(texts))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                     ["doc_id", "n_tokens", "ids", "decoded"],
