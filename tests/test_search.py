@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tidewater.operators.similarity import similar_pairs
-from tidewater.operators.text import cosine_scores, nearest, nearest_documents, unit_vectors
+from tidewater.operators.text import cosine_scores, nearest, nearest_documents, packed_vectors, unit_vectors
 from tidewater.plans import social, text
 
 
@@ -29,6 +29,8 @@ def test_nearest_documents_equal_full_scoring(spark):
     want = sorted(map(tuple, nearest(full, "query_id", 5, [F.asc("line_id")]).collect()))
     for block in (1, 60, 10**9):
         assert sorted(map(tuple, nearest_documents(queries, docs, 5, block).select("query_id", "line_id", "score", "rank").collect())) == want
+    packed = nearest_documents(packed_vectors(queries, "query_id"), packed_vectors(docs, "line_id"), 5)
+    assert sorted(map(tuple, packed.select("query_id", "line_id", "score", "rank").collect())) == want
 
 
 def test_document_search_stores_no_table_of_pairs(spark):
