@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 from tidewater.llm import language_model, sharding, vector_search
 
 
+def test_networks_to_average_do_not_grow_with_partitions(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, f"a b c{i}") for i in range(90)], "doc_id long, text string")
+    tasks, own = [], type(rows).mapInArrow
+
+    def spy(table, function, *args, **kwargs):
+        if function.__name__ == "learn":
+            tasks.append(table.rdd.getNumPartitions())
+        return own(table, function, *args, **kwargs)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", spy)
+    assert language_model.score_documents(rows.repartition(60)).count() == 90
+    assert len(tasks) == 1 + language_model.ROUNDS and max(tasks) <= spark.sparkContext.defaultParallelism
+
+
 def test_gradients_are_those_of_the_loss():
     rng = np.random.default_rng(0)
     net = language_model.Network(np.array([5, 3, 9, 8, 2, 2, 1, 1.0]), 4, 3)

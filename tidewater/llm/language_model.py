@@ -251,7 +251,8 @@ def fit(training: DataFrame, symbol_counts: np.ndarray, encode: Callable[[str],
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
     for texts, windows in [(start, WINDOWS), *((training.where(turn == k).select("text"), None) for k in range(ROUNDS))]:
         shared = sc.broadcast(state)
-        learned = texts.mapInArrow(learner(shared, windows), schema)
+        # Each task sends a whole network to the average, so there are no more of them than cores.
+        learned = texts.coalesce(sc.defaultParallelism).mapInArrow(learner(shared, windows), schema)
         found = learned.repartition("kind", "name", "piece").mapInArrow(_average, schema).collect()
         for kind, name in {(r.kind, r.name) for r in found}:
             pieces = sorted((r.piece, r.data) for r in found if (r.kind, r.name) == (kind, name))
