@@ -137,6 +137,42 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     assert found == dict(enumerate(label)) and 12 < len(set(label)) < 150
 
 
+def edited(base, seed, n):
+    words = list(base)
+    for at in np.random.default_rng(seed).choice(len(base), n, replace=False):
+        words[at] = f"edit{seed}x{at}"
+    return " ".join(words)
+
+
+def test_texts_just_short_of_each_other_are_not_all_paired(spark, monkeypatch):
+    compared, own = [], near_duplicates._similar
+
+    def spy(pairs, *args):
+        compared.append(pairs.count())
+        return own(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "_similar", spy)
+    base = prose(70, 300)
+    table = docs(spark, [edited(base, i, 8) for i in range(250)])
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table).collect()} == {i: i for i in range(250)}
+    assert sum(compared) < 250
+
+
+def test_large_buckets_compared_in_parts_give_the_same_classes(spark, monkeypatch):
+    base = prose(71, 300)
+    table = docs(spark, [edited(base, i, 3 + i % 3) for i in range(120)])
+    whole = {tuple(r) for r in near_duplicates.near_duplicate_classes(table).collect()}
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", 10)
+    assert {tuple(r) for r in near_duplicates.near_duplicate_classes(table).collect()} == whole
+    assert 1 < len({c for _, c in whole}) < 120
+
+
+def test_an_id_with_several_texts(spark):
+    one, two = prose(72, 100), prose(73, 100)
+    table = docs(spark, [" ".join(one), " ".join(two), edited(one, 1, 1), edited(two, 2, 1)], [5, 5, 6, 7])
+    assert {tuple(r) for r in near_duplicates.near_duplicate_classes(table).collect()} == {(5, 5), (6, 5), (7, 5)}
+
+
 def test_repeated_passages(spark):
     passage = prose(900, 70)
     texts = [" ".join(prose(i, 80 + i) + passage + prose(50 + i, 90)) for i in range(12)] + [" ".join(prose(99, 200)), " ".join(passage[:45]), "", None]

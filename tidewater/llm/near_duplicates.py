@@ -8,15 +8,15 @@ documents agree in a coordinate with probability equal to their weighted Jaccard
 similarity, and a signature costs time in proportion to the document's length plus the
 signature's, not their product.
 
-Documents that agree in a whole band of coordinates are candidates. They are not paired
-with each other: a few members of each bucket at a time are compared with those that
-are not yet in their class, until a bucket is one class or all of it was compared.
+Documents that agree in a whole band of coordinates share a bucket. The sketches of a
+bucket's texts are compared on whole arrays, and only pairs that would join two classes
+leave the task: first one for each class that a text can join, later those few that the
+sketches alone cannot decide. Their texts are then compared run by run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,10 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
 ESTIMATE_SLACK = 0.2
+#: 64-bit words of a text's parity sketch.
+PARITY_WORDS = 32
+#: Larger buckets are compared in parts of about so many texts, two parts at a time.
+PART_TEXTS = 1024
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
@@ -89,8 +93,24 @@ def _distinct_runs(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray,
     return elements[new], np.searchsorted(owner[new], np.arange(len(texts) + 1)), mixed[firsts[1:]] - mixed[firsts[:-1]]
 
 
+def parity_sketches(elements: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """One bit for each bin of hashes, set where it holds an odd number of the set's elements.
+
+    Two sets differ in at least as many elements as their sketches in bits.
+    """
+    sketch = np.zeros((len(firsts) - 1) * PARITY_WORDS, np.uint64)
+    owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    word = (elements >> np.uint64(32)).astype(np.int64) % PARITY_WORDS
+    np.bitwise_xor.at(sketch, owner * PARITY_WORDS + word, np.uint64(1) << (elements & np.uint64(63)))
+    return sketch.reshape(-1, PARITY_WORDS)
+
+
 def signatures(docs: DataFrame, run_words: int = RUN_WORDS, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
-    """``(doc_id, words, bands, sketch)``: a digest of the words, one hash per band and a byte per coordinate."""
+    """``(doc_id, words, bands, size, sketch)`` of each document.
+
+    ``words`` is a digest of the words, ``bands`` has one hash per band, ``size`` counts the
+    distinct runs, and ``sketch`` is their parity sketch and a byte per coordinate.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b, texts in blocks(batches):
@@ -100,32 +120,102 @@ def signatures(docs: DataFrame, run_words: int = RUN_WORDS, bands: int = BANDS,
             for k in range(rows):
                 keys = mix(keys + found.reshape(len(texts), bands, rows)[:, :, k])
             keys = mix(keys + np.arange(bands, dtype=np.uint64))
-            offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * bands)
-            filled = np.diff(firsts) > 0
-            band_keys = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel()))
+            sizes = np.diff(firsts)
+            offsets = np.concatenate([[0], np.cumsum((sizes > 0) * bands)]).astype(np.int32)
+            sketches = np.column_stack([parity_sketches(elements, firsts).view(np.uint8), found.astype(np.uint8)])
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(digests.view(np.int64)),
-                 pa.array([k if f else [] for k, f in zip(band_keys.to_pylist(), filled)], pa.list_(pa.int64())),
-                 pa.array([s.tobytes() for s in found.astype(np.uint8)], pa.binary())],
-                ["doc_id", "words", "bands", "sketch"],
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[sizes > 0].view(np.int64).ravel())),
+                 pa.array(sizes.astype(np.int32)), pa.array([s.tobytes() for s in sketches], pa.binary())],
+                ["doc_id", "words", "bands", "size", "sketch"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return doc_texts(docs).mapInArrow(run, f"doc_id {id_type}, words long, bands array<long>, sketch binary")
+    return doc_texts(docs).mapInArrow(run, f"doc_id {id_type}, words long, bands array<long>, size int, sketch binary")
+
 
+def _likely(similarity: float, every: bool) -> Callable:
+    """For texts sorted by bucket: pairs ``(a, b)`` of different labels that can be similar.
+
+    Either every such pair, or only as many as it takes to connect the labels.
+    """
 
-def _likely(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose sketches agree in a share of ``least`` or more."""
+    def compare(t: pa.Table) -> pa.RecordBatch:
+        bucket, node, size = (t[c].to_numpy() for c in ("bucket", "node", "size"))
+        sketch = np.frombuffer(b"".join(t["sketch"].to_pylist()), np.uint8).reshape(len(node), -1)
+        parity, coordinates = sketch[:, : 8 * PARITY_WORDS].copy().view(np.uint64), sketch[:, 8 * PARITY_WORDS :]
+        names, own = np.unique(t["label"].to_numpy(), return_inverse=True)
+        parent = np.arange(len(names))
+        first = np.searchsorted(bucket, bucket)
+        place = np.arange(len(node)) - first
+        found, step, rest = [], 0, np.flatnonzero(place > 0)
+        while len(rest):
+            # Each bucket's next text against all behind it.
+            one = first[rest] + step
+            apart = own[one] != own[rest]
+            one, two = one[apart], rest[apart]
+            differ = np.bitwise_count(parity[one] ^ parity[two]).sum(1, dtype=np.int64)
+            near = differ * (1 + similarity) <= (size[one] + size[two]) * (1 - similarity) + 1e-6
+            one, two = one[near], two[near]
+            near = (coordinates[one] == coordinates[two]).mean(1) >= similarity - ESTIMATE_SLACK
+            one, two = one[near], two[near]
+            if not every and len(one):
+                joins = np.zeros(len(one), bool)
+                for i, (x, y) in enumerate(zip(own[one].tolist(), own[two].tolist())):
+                    while parent[x] != x:
+                        x = parent[x]
+                    while parent[y] != y:
+                        y = parent[y]
+                    joins[i] = x != y
+                    parent[max(x, y)] = min(x, y)
+                one, two = one[joins], two[joins]
+                while (parent[parent] != parent).any():
+                    parent = parent[parent]
+                own = parent[own]
+            found.append(np.column_stack([node[one], node[two]]))
+            step += 1
+            rest = rest[place[rest] > step]
+        pairs = np.unique(np.sort(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=1), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for b in batches:
             if b.num_rows:
-                one, two = (np.frombuffer(b"".join(b.column(c).to_pylist()), np.uint8).reshape(b.num_rows, -1) for c in ("sa", "sb"))
-                yield b.select(["a", "b"]).filter(pa.array((one == two).mean(1) >= least))
+                # The last bucket may go on in the next batch.
+                held = pa.Table.from_batches([b]) if held is None else pa.concat_tables([held, pa.Table.from_batches([b])])
+                bucket = held["bucket"].to_numpy()
+                whole = int(np.searchsorted(bucket, bucket[-1]))
+                if whole:
+                    yield compare(held.slice(0, whole))
+                    held = held.slice(whole)
+        if held is not None:
+            yield compare(held)
 
-    known = sketches.select("node", "sketch")
-    both = pairs.join(known.toDF("a", "sa"), "a").join(known.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
-    return both.mapInArrow(run, pairs.select("a", "b").schema)
+    return run
+
+
+def _texts_of(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, run_words: int) -> DataFrame:
+    """``(node, text)`` of the texts in ``pairs``, where ``nodes`` tells a document that has them."""
+
+    def own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # An id may have several texts.
+        for b, texts in blocks(batches):
+            yield b.filter(pa.array(_distinct_runs(texts, run_words)[2].view(np.int64) == b.column("node").to_numpy()))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+    found = doc_texts(docs).join(wanted.hint("merge"), "doc_id").select("doc_id", "node", "text")
+    return found.dropDuplicates(["doc_id", "node", "text"]).mapInArrow(own_text, found.schema).select("node", "text")
+
+
+def _in_parts(members: DataFrame) -> DataFrame:
+    """``members (bucket, n, ...)`` with buckets of very many texts cut into parts; each two parts meet in a bucket of their own."""
+    parts = F.ceil(F.col("n") / PART_TEXTS).cast("int")
+    cut = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    others = F.when(F.col("parts") <= 2, F.array(F.lit(-1))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
+    met = cut.withColumn("other", F.explode(others))
+    name = F.when(F.col("other") < 0, F.col("bucket")).otherwise(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")))
+    return met.withColumn("bucket", name).drop("n", "parts", "part", "other")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, run_words: int, least: float) -> DataFrame:
@@ -142,7 +232,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, run_words: int, least: float) -
                 keep.append(shared >= least * (len(one) + len(two) - shared))
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(texts.toDF("b", "tb"), "b").join(texts.toDF("a", "ta"), "a").select("a", "b", "ta", "tb")
+    both = pairs.join(texts.toDF("b", "tb").hint("merge"), "b").join(texts.toDF("a", "ta").hint("merge"), "a").select("a", "b", "ta", "tb")
     return both.mapInArrow(run, pairs.select("a", "b").schema)
 
 
@@ -154,60 +244,37 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, run_
     always one class, those without any word (null, empty, blank) among them. Each id
     is listed once; rows without an id are left out.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "near-duplicates")
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.where(F.col("doc_id").isNotNull())
     signed = scratch.keep(signatures(docs, run_words))
-    # Of texts with the same words only the first goes on.
-    copies = scratch.keep(signed.groupBy("words").agg(F.min("doc_id").alias("node")))
-    first = signed.join(copies.select(F.col("node").alias("doc_id"), "words"), ["doc_id", "words"], "left_semi")
-    in_bands = first.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
-    shared = in_bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = scratch.keep(in_bands.join(shared, "bucket").distinct())
-    sketches = scratch.keep(
-        first.select(F.col("doc_id").alias("node"), "sketch").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
-    )
-    texts = doc_texts(docs).join(sketches.select(F.col("node").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    texts = scratch.keep(texts.select("doc_id", "text"))
-    labels = scratch.keep(sketches.select("node", F.col("node").alias("label")))
-
-    compared, at_once = [], 1
-    while True:
-        named = members.join(labels, "node")
-        mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-        still = scratch.keep(named.join(mixed.select("bucket"), "bucket"))
-        if still.isEmpty():
-            break
-        # Members of the bucket's smallest classes are compared first: the fewest can settle it.
-        in_class = still.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        order = F.struct("n", "node", "label")
-        chosen = in_class.groupBy("bucket").agg(F.min(order).alias("c")) if at_once == 1 else None
-        if chosen is not None:
-            centres = chosen.select("bucket", F.col("c.node").alias("centre"), F.col("c.label").alias("own"))
-        else:
-            heap = in_class.groupBy("bucket").agg(F.slice(F.array_sort(F.collect_set(order)), 1, at_once).alias("c"))
-            centres = heap.select("bucket", F.explode("c").alias("c")).select("bucket", F.col("c.node").alias("centre"), F.col("c.label").alias("own"))
-        centres = scratch.keep(centres)
-        pairs = (
-            still.join(centres, "bucket").where("label != own")
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        )
-        if compared:
-            pairs = pairs.join(reduce(DataFrame.unionByName, compared), ["a", "b"], "left_anti")
-        pairs = scratch.keep(pairs)
-        links = scratch.keep(_similar(_likely(pairs, sketches, similarity - ESTIMATE_SLACK), texts, run_words, similarity))
-        merged = merge_labels(labels, links, scratch)
-        left = scratch.keep(
-            still.join(centres.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti").select("node", "bucket")
-        )
-        scratch.drop(links, still, centres, members, *([labels] if merged is not labels else []))
-        labels, members = merged, left
-        compared.append(pairs)
-        at_once = min(4 * at_once, 64)
-
-    scratch.drop(still, members, sketches, texts, *compared)
-    classes = copies.join(labels, "node", "left").select("words", F.coalesce("label", "node").alias("class_id"))
-    return signed.select("doc_id", "words").join(classes, "words").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    # Texts with the same words are one node, named by the digest of the words.
+    one = F.min_by(F.struct("bands", "size", "sketch"), "doc_id")
+    nodes = scratch.keep(signed.groupBy(F.col("words").alias("node")).agg(F.min("doc_id").alias("doc_id"), one.alias("s")).select("node", "doc_id", "s.*"))
+    in_bands = nodes.select("node", F.explode("bands").alias("bucket")).repartition("bucket")
+    shared = in_bands.groupBy("bucket").agg(F.count("node").alias("n")).where("n > 1")
+    members = scratch.keep(in_bands.join(shared.hint("merge"), "bucket"))
+    sketches = nodes.select("node", "size", "sketch")
+    labels = scratch.keep(nodes.select("node", F.col("node").alias("label")))
+
+    pairs = None
+    for every in (False, True):
+        named = members.withColumn("label", F.col("node"))
+        if every:
+            named = members.join(labels.hint("merge"), "node")
+            mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+            named = named.join(mixed.select("bucket"), "bucket", "left_semi")
+        met = _in_parts(named.join(sketches.hint("merge"), "node")).select("bucket", "node", "label", "size", "sketch")
+        likely = met.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(_likely(similarity, every), "a long, b long").distinct()
+        pairs = scratch.keep(likely.join(pairs, ["a", "b"], "left_anti") if every else likely)
+        texts = scratch.keep(_texts_of(pairs, nodes, docs, run_words))
+        links = scratch.keep(_similar(pairs, texts, run_words, similarity))
+        labels = merge_labels(labels, links, scratch)
+        scratch.drop(texts)
+
+    named = scratch.keep(nodes.select("node", "doc_id").join(labels.hint("merge"), "node"))
+    scratch.drop(members, nodes)
+    classes = named.join(named.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label").select(F.col("node").alias("words"), "class_id")
+    return signed.select("doc_id", "words").join(classes.hint("merge"), "words").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
