@@ -1,6 +1,7 @@
 """The language model, sharding and vector search against plain computations."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -78,6 +79,18 @@ def test_a_text_scores_the_same_in_any_company():
     assert np.allclose(together, [language_model.score_texts(net, [t])[0] for t in texts], rtol=1e-4)
 
 
+def test_a_long_text_takes_no_room_beside_short_ones():
+    net = language_model.Network(np.arange(1.0, 30.0))
+    texts = [np.arange(n, dtype=np.int32) % 29 for n in (20_000, *[5] * 600)]
+    tracemalloc.start()
+    try:
+        scores = language_model.score_texts(net, texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(scores) == 601 and np.allclose(scores[1:], scores[1]) and peak < 40e6
+
+
 def test_sharding_is_even_and_stable():
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.slot_owners(names, 10_007), sharding.slot_owners(names[:-1], 10_007)

@@ -46,6 +46,8 @@ BLOCK_SYMBOLS = 1 << 20
 PIECE = 1 << 16
 LANES, STEPS = 64, 20
 SCORE_LANES, SCORE_STEPS = 512, 32
+#: Texts are scored together until they have so many symbols.
+SCORE_SYMBOLS = 1 << 21
 RATE = 0.1
 
 
@@ -227,8 +229,8 @@ def fit(training: DataFrame, symbol_counts: np.ndarray, encode: Callable[[str],
             own, n, held, size = Network(symbol_counts), 0, [], 0
             own.weights, seen = ({k: v.copy() for k, v in part.items()} for part in shared.value)
             for b in batches:
-                for text in b.column("text").to_pylist():
-                    held.append(encode(text))
+                for text in b.column("text"):
+                    held.append(encode(text.as_py()))
                     n, size = n + len(held[-1]), size + len(held[-1])
                     if size >= BLOCK_SYMBOLS and windows is None:
                         train(own, seen, held)
@@ -263,7 +265,9 @@ def fit(training: DataFrame, symbol_counts: np.ndarray, encode: Callable[[str],
 
 def score_texts(network: Network, texts: list[np.ndarray]) -> np.ndarray:
     """Log10 probability of each text of symbols, the state carried from window to window."""
-    inputs, fresh, targets, owner = lanes_of(texts, SCORE_LANES)
+    # All lanes are as long as the longest text, so a very long one leaves room for few of them.
+    room = 1 + sum(map(len, texts)) // max(map(len, texts))
+    inputs, fresh, targets, owner = lanes_of(texts, min(SCORE_LANES, room))
     total, h = np.zeros(len(texts)), np.zeros((inputs.shape[1], network.hidden), np.float32)
     for at in range(0, len(inputs), SCORE_STEPS):
         part = slice(at, at + SCORE_STEPS)
@@ -287,8 +291,8 @@ def _word_counts(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
 
         for b in batches:
-            for text in b.column("text").to_pylist():
-                held.update(words_of(text))
+            for text in b.column("text"):
+                held.update(words_of(text.as_py()))
                 if len(held) > 1_000_000:
                     yield out()
                     held.clear()
@@ -330,23 +334,25 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, table, logs = shared.value
-        for whole in batches:
-            for b in (whole.slice(i, 4096) for i in range(0, whole.num_rows, 4096)):
-                split = [words_of(t) for t in b.column("text").to_pylist()]
-                read = [symbols_of(words, table) for words in split]
-                sums, others, rest = [], [], []
-                for words, own in zip(split, read):
-                    found = list(map(logs.get, words))
-                    rest.append([w for w, v in zip(words, found) if v is None] if None in found else [])
-                    sums.append(sum(filter(None, found)))
-                    unnamed = np.flatnonzero(own == 1)
-                    others.append(sum(found[i] or 0.0 for i in unnamed.tolist()))
-                yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id"), b.column("held_out"), pa.array([len(w) + 1 for w in split], pa.int64()),
-                     pa.array([int((own == 1).sum()) for own in read], pa.int64()), pa.array(sums, pa.float64()), pa.array(others, pa.float64()),
-                     pa.array(score_texts(net, read)), pa.array(rest, pa.list_(pa.binary()))],
-                    ["doc_id", "held_out", "n_tokens", "n_other", "logs", "other_logs", "network", "rest"],
-                )
+        for b in batches:
+            read, found, size = [], [], 0
+            for row, text in enumerate(b.column("text"), 1):
+                words = words_of(text.as_py())
+                own, known_logs = symbols_of(words, table), list(map(logs.get, words))
+                rest = [w for w, v in zip(words, known_logs) if v is None] if None in known_logs else []
+                unnamed = np.flatnonzero(own == 1).tolist()
+                found.append((len(own), len(unnamed), sum(filter(None, known_logs)), sum(known_logs[i] or 0.0 for i in unnamed), rest))
+                read.append(own)
+                size += len(own)
+                if size >= SCORE_SYMBOLS or row == b.num_rows:
+                    n_tokens, n_other, sums, others, rests = zip(*found)
+                    ids, held = (b.column(name).slice(row - len(read), len(read)) for name in ("doc_id", "held_out"))
+                    yield pa.RecordBatch.from_arrays(
+                        [ids, held, pa.array(n_tokens, pa.int64()), pa.array(n_other, pa.int64()), pa.array(sums, pa.float64()),
+                         pa.array(others, pa.float64()), pa.array(score_texts(net, read)), pa.array(rests, pa.list_(pa.binary()))],
+                        ["doc_id", "held_out", "n_tokens", "n_other", "logs", "other_logs", "network", "rest"],
+                    )
+                    read, found, size = [], [], 0
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = scratch.keep(texts.mapInArrow(
